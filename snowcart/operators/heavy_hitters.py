@@ -1,0 +1,69 @@
+"""Frequent items in one bounded-memory pass: a mergeable Misra-Gries summary.
+
+Each task keeps at most ``k`` counters.  It folds its input in Arrow batches:
+the batch's exact counts are added to the counters, and when more than ``k``
+items are tracked, the (k+1)-th largest count is subtracted from all of them
+and the non-positive ones are dropped.  An item's counter then undercounts its
+true frequency by at most n / (k + 1), where n is the task's row count.
+
+Summaries merge by adding counters: the per-task counters are summed per item
+by an ordinary (partially aggregated) group-by, and the merged undercount is at
+most N / (k + 1) over all N rows.  With k >= 1/eps the estimate of every item is
+within eps * N of the truth, and any item with frequency >= phi * N has an
+estimate >= (phi - eps) * N, so filtering at (phi - eps) * N misses none.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _fold(counters: dict, items: np.ndarray, counts: np.ndarray, k: int) -> dict:
+    for item, c in zip(items.tolist(), counts.tolist()):
+        counters[item] = counters.get(item, 0) + c
+    if len(counters) > k:
+        cut = sorted(counters.values(), reverse=True)[k]
+        counters = {item: c - cut for item, c in counters.items() if c > cut}
+    return counters
+
+
+def _summaries(k: int, value_type: T.DataType):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        seen = 0
+        for pdf in batches:
+            values = pdf["value"].dropna()
+            seen += len(values)
+            if len(values):
+                vc = values.value_counts(sort=False)
+                counters = _fold(counters, vc.index.to_numpy(), vc.to_numpy(), k)
+        items = list(counters)
+        yield pd.DataFrame({
+            "value": pd.Series(items + [None], dtype="object"),
+            "count": pd.Series([counters[i] for i in items] + [seen], dtype="int64"),
+            "is_total": pd.Series([False] * len(items) + [True], dtype="bool"),
+        })
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, phi: float, eps: float) -> DataFrame:
+    """Items of ``column`` (non-NULL) holding at least ``phi`` of the rows.
+
+    Returns (value, rows_estimate, total): every item with frequency >= phi*N,
+    possibly items with frequency >= (phi - eps)*N, none below; each estimate
+    is within eps*N of the true count.  Memory per task is O(1/eps)."""
+    k = int(np.ceil(1.0 / eps))
+    value_type = df.schema[column].dataType
+    schema = T.StructType([T.StructField("value", value_type), T.StructField("count", T.LongType()),
+                           T.StructField("is_total", T.BooleanType())])
+    summaries = df.select(F.col(column).alias("value")).mapInPandas(_summaries(k, value_type), schema)
+    merged = (summaries.groupBy("is_total", "value").agg(F.sum("count").alias("rows_estimate")))
+    total = merged.where(F.col("is_total")).select(F.sum("rows_estimate")).scalar()
+    return (merged.where(~F.col("is_total") & (F.col("rows_estimate") >= (phi - eps) * total))
+            .select("value", F.col("rows_estimate").cast("bigint"), total.cast("bigint").alias("total")))

@@ -1,0 +1,76 @@
+"""The product report in the keyed lookup store: upsert, full refresh, and the
+stale rows an upsert leaves behind.
+
+The store's primary key is (category_name, sales_rank, product_name).  An
+append to such a store is an upsert: a new row replaces the old row with the
+same key, and old rows with other keys stay, even when the same product now has
+another rank.  A full refresh empties the table and reloads it.  New versions
+are written to a new folder and then switched to (see ``VersionedTable``), so
+the table being read is never the one being overwritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snowcart.schemas import MART_SCHEMAS, PRODUCT_REPORT_KEY
+from snowcart.sources.tables import VersionedTable
+
+COLUMNS = MART_SCHEMAS["report_product_sales"].fieldNames()
+
+
+def _keyed(fresh: DataFrame) -> DataFrame:
+    """Rows the store accepts: every key column non-NULL."""
+    ok = F.lit(True)
+    for k in PRODUCT_REPORT_KEY:
+        ok = ok & F.col(k).isNotNull()
+    return fresh.where(ok).select(*COLUMNS)
+
+
+def upserted(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The table after upserting ``fresh`` into ``current`` by primary key."""
+    new = _keyed(fresh)
+    kept = current.join(new.select(*PRODUCT_REPORT_KEY), PRODUCT_REPORT_KEY, "left_anti")
+    return new.unionByName(kept.select(*COLUMNS))
+
+
+def refreshed(fresh: DataFrame) -> DataFrame:
+    """The table after a full refresh with ``fresh``: nothing old remains."""
+    return _keyed(fresh)
+
+
+def stale_rows(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Rows of ``current`` whose key the fresh report lacks, with the reason:
+    'rank_changed' when the product (name, category) is in the fresh report
+    under another rank, else 'not_in_report'."""
+    fresh_keys = fresh.select(*PRODUCT_REPORT_KEY)
+    fresh_products = (fresh.select(F.col("product_name").alias("_pn"), F.col("category_name").alias("_cn"))
+                      .distinct().withColumn("_present", F.lit(True)))
+    stale = current.join(fresh_keys, PRODUCT_REPORT_KEY, "left_anti")
+    reason = F.when(F.col("_present"), "rank_changed").otherwise("not_in_report")
+    return (stale.join(fresh_products, (F.col("product_name") == F.col("_pn"))
+                       & (F.col("category_name") == F.col("_cn")), "left")
+            .select(*COLUMNS, reason.alias("reason")))
+
+
+class KeyedProductReport:
+    """The product report table of the keyed store, kept as versioned Parquet."""
+
+    def __init__(self, spark, root: str):
+        self.table = VersionedTable(spark, root)
+
+    def current(self) -> DataFrame | None:
+        return self.table.read(MART_SCHEMAS["report_product_sales"])
+
+    def load(self, rows: DataFrame) -> DataFrame:
+        """Set the table's contents (for a new store or a restore)."""
+        return self.table.replace(rows.select(*COLUMNS))
+
+    def upsert(self, fresh: DataFrame) -> DataFrame:
+        current = self.current()
+        result = _keyed(fresh) if current is None else upserted(current, fresh)
+        return self.table.replace(result)
+
+    def full_refresh(self, fresh: DataFrame) -> DataFrame:
+        return self.table.replace(refreshed(fresh))
