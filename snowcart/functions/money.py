@@ -43,5 +43,7 @@ def exact_avg(total: str | Column, count: str | Column) -> Column:
 
     NULL when the count is zero (all values NULL)."""
     total, count = _col(total), _col(count)
-    return F.when(count > 0, (total.cast("decimal(38,2)") / count.cast("decimal(20,0)"))
+    # DECIMAL(24,2) / DECIMAL(12,0) keeps 15 decimal places in the quotient
+    # (wider operands would make Spark cut the scale to 6).
+    return F.when(count > 0, (total.cast("decimal(24,2)") / count.cast("decimal(12,0)"))
                   .cast("double"))

@@ -2,10 +2,20 @@
 
 Each entry computes what the job of the same name returns, written directly in
 DuckDB SQL over the raw tables (``mock_data`` and friends registered as views).
+Jobs whose answer is approximate, model-based or a side effect (publishing,
+streaming) have no entry; they are tested by their laws instead.
 """
 
 from __future__ import annotations
 
+from snowcart.plans import marts_sql, profiling_sql, warehouse_sql
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Job name -> DuckDB SQL."""
+    out: dict[str, str] = {}
+    for module in (warehouse_sql, marts_sql, profiling_sql):
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.endswith("CTES_SQL") and isinstance(value, str):
+                out[attr[: -len("_SQL")].lower()] = value
+    return out
