@@ -15,14 +15,20 @@ estimate >= (phi - eps) * N, so filtering at (phi - eps) * N misses none.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's task code by value, so executors need not have the
+# package installed to run the per-partition summaries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fold(counters: dict, items: np.ndarray, counts: np.ndarray, k: int) -> dict:
     for item, c in zip(items.tolist(), counts.tolist()):
@@ -33,7 +39,7 @@ def _fold(counters: dict, items: np.ndarray, counts: np.ndarray, k: int) -> dict
     return counters
 
 
-def _summaries(k: int, value_type: T.DataType):
+def _summaries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict = {}
         seen = 0
@@ -62,7 +68,7 @@ def heavy_hitters(df: DataFrame, column: str, phi: float, eps: float) -> DataFra
     value_type = df.schema[column].dataType
     schema = T.StructType([T.StructField("value", value_type), T.StructField("count", T.LongType()),
                            T.StructField("is_total", T.BooleanType())])
-    summaries = df.select(F.col(column).alias("value")).mapInPandas(_summaries(k, value_type), schema)
+    summaries = df.select(F.col(column).alias("value")).mapInPandas(_summaries(k), schema)
     merged = (summaries.groupBy("is_total", "value").agg(F.sum("count").alias("rows_estimate")))
     total = merged.where(F.col("is_total")).select(F.sum("rows_estimate")).scalar()
     return (merged.where(~F.col("is_total") & (F.col("rows_estimate") >= (phi - eps) * total))
