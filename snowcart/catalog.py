@@ -19,7 +19,7 @@ from snowcart.plans.product_store import KeyedProductReport, stale_rows
 from snowcart.plans.warehouse import warehouse_counts
 from snowcart.schemas import MART_NAMES
 from snowcart.sources import csv_files
-from snowcart.sources.report_stores import publish_mart, read_lookup, read_sorted
+from snowcart.sources.report_stores import lookup_partition, publish_mart, read_lookup, read_sorted
 from snowcart.sources.tables import TableStore
 
 
@@ -259,6 +259,43 @@ def check_mart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_mart_counts(spark, _read_back(spark, locations))
 
 
+def _first_value(df: DataFrame, column: str, *order) -> object:
+    row = df.orderBy(*order).select(column).first()
+    return None if row is None else row[0]
+
+
+def customer_report_lookup(spark: SparkSession, data_dir: str, customer_id: int | None = None) -> DataFrame:
+    """One customer's mart row read from the keyed lookup store (default: the top spender)."""
+    locations = _published(spark, data_dir)
+    if customer_id is None:
+        customer_id = _first_value(_ctx(spark, data_dir).mart("report_customer_sales"), "customer_id",
+                                   "spending_rank", "customer_id")
+    return lookup_partition(spark, f"{locations.lookup_store}/report_customer_sales",
+                            "report_customer_sales", customer_id)
+
+
+def store_report_for_country(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
+    """Store mart rows of one country from the keyed lookup store, in clustering
+    order (default: the country of the top store)."""
+    locations = _published(spark, data_dir)
+    if country is None:
+        country = _first_value(_ctx(spark, data_dir).mart("report_store_sales"), "country",
+                               "revenue_rank", "store_name", "city", "country")
+    return lookup_partition(spark, f"{locations.lookup_store}/report_store_sales", "report_store_sales",
+                            country)
+
+
+def product_report_for_category(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+    """Product mart rows of one category from the keyed lookup store, in
+    clustering order (default: the category of the top product)."""
+    locations = _published(spark, data_dir)
+    if category is None:
+        category = _first_value(_ctx(spark, data_dir).mart("report_product_sales"), "category_name",
+                                "sales_rank", "product_name", "category_name")
+    return lookup_partition(spark, f"{locations.lookup_store}/report_product_sales",
+                            "report_product_sales", category)
+
+
 def run_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job into fresh locations: (metric, value) row counts."""
     ctx = _ctx(spark, data_dir)

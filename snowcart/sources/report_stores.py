@@ -71,9 +71,21 @@ def read_lookup(spark: SparkSession, path: str, mart: str) -> DataFrame:
 
 
 def lookup_partition(spark: SparkSession, path: str, mart: str, value) -> DataFrame:
-    """Rows of one partition-key value, read with partition pruning."""
+    """Rows of one partition-key value, read with partition pruning (for a
+    hashed key, only the value's bucket folder is read)."""
     partition_key, clustering = LOOKUP_LAYOUT[mart]
-    df = read_lookup(spark, path, mart).where(F.col(partition_key) == value)
+    schema = MART_SCHEMAS[mart]
+    key_type = schema[partition_key].dataType
+    if partition_key in HASHED_KEYS:
+        bucket = bucket_column(partition_key)
+        full = T.StructType([*schema.fields, T.StructField(bucket, T.IntegerType())])
+        key = F.lit(value).cast(key_type)
+        df = (spark.read.schema(full).parquet(path)
+              .where((F.col(bucket) == F.pmod(F.xxhash64(key), F.lit(LOOKUP_BUCKETS)).cast("int"))
+                     & (F.col(partition_key) == key))
+              .select(*schema.fieldNames()))
+    else:
+        df = read_lookup(spark, path, mart).where(F.col(partition_key) == F.lit(value).cast(key_type))
     return df.orderBy(*_order(clustering)) if clustering else df
 
 

@@ -119,3 +119,16 @@ def test_marts_recompute_identically(spark, data_root):
         a = sorted(map(tuple, ctx.mart(name).collect()), key=str)
         b = sorted(map(tuple, again[name].collect()), key=str)
         assert a == b
+
+
+def test_lookup_store_queries_equal_mart_filters(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    ctx = catalog._ctx(spark, data_dir)
+    cust = ctx.mart("report_customer_sales").orderBy("spending_rank", "customer_id").first()
+    got = catalog.customer_report_lookup(spark, data_dir, cust.customer_id).collect()
+    assert [tuple(r) for r in got] == [tuple(cust)]
+    country = ctx.mart("report_store_sales").first().country
+    got = [tuple(r) for r in catalog.store_report_for_country(spark, data_dir, country).collect()]
+    want = ctx.mart("report_store_sales").where(F.col("country") == country)
+    assert sorted(got, key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert [r[6] for r in got] == sorted(r[6] for r in got)
