@@ -19,7 +19,7 @@ from snowcart.plans.product_store import KeyedProductReport, stale_rows
 from snowcart.plans.warehouse import warehouse_counts
 from snowcart.schemas import MART_NAMES
 from snowcart.sources import csv_files
-from snowcart.sources.report_stores import lookup_partition, publish_mart, read_lookup, read_sorted
+from snowcart.sources.report_stores import lookup_partition, read_lookup, read_sorted
 from snowcart.sources.tables import TableStore
 
 
@@ -230,10 +230,8 @@ def _published(spark: SparkSession, data_dir: str) -> etl.JobLocations:
     with ctx._lock:
         locations = getattr(ctx, "_published_at", None)
     if locations is None:
-        marts = ctx.marts()
         locations = etl.JobLocations.under(ctx.root)
-        for name in MART_NAMES:
-            publish_mart(marts[name], name, locations.sorted_store, locations.lookup_store)
+        etl.publish_marts(ctx.marts(), locations)
         ctx._published_at = locations
     return locations
 

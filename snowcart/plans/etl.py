@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from snowcart.operators.literal import literal_rows
 from snowcart.plans.marts import compute_marts
-from snowcart.plans.warehouse import Warehouse, build_warehouse
+from snowcart.plans.warehouse import Warehouse, build_warehouse, run_together
 from snowcart.schemas import MART_NAMES, STAGING_SCHEMA
 from snowcart.sources import csv_files
 from snowcart.sources.report_stores import publish_mart, read_lookup, read_sorted
@@ -59,15 +59,20 @@ def marts_publish(wh: Warehouse, locations: JobLocations) -> tuple[dict[str, Dat
     row counts per (mart, store)."""
     spark = wh.store.spark
     marts = compute_marts(wh, TableStore(spark, locations.marts))
+    publish_marts(marts, locations)
     rows = []
-    for name in MART_NAMES:
-        publish_mart(marts[name], name, locations.sorted_store, locations.lookup_store)
     for name in MART_NAMES:
         rows.append((name, "sorted", read_sorted(spark, f"{locations.sorted_store}/{name}", name).count()))
         rows.append((name, "lookup", read_lookup(spark, f"{locations.lookup_store}/{name}", name).count()))
     return marts, literal_rows(spark, rows, PUBLISH_SCHEMA)
 
 
+def publish_marts(marts: dict[str, DataFrame], locations: JobLocations) -> None:
+    """Write every stored mart to both report stores, marts in parallel."""
+    run_together(*[(lambda n=name: publish_mart(marts[n], n, locations.sorted_store, locations.lookup_store))
+                   for name in MART_NAMES])
+
+
 def run_etl_job(staging: DataFrame, locations: JobLocations) -> DataFrame:
     """Run the whole job and return (metric, value) rows: source_rows, one row
     per mart with its row count, and fact_rows of the stored fact."""

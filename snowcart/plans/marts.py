@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from snowcart.functions import cents, exact_avg
 from snowcart.operators import rank_desc
-from snowcart.plans.warehouse import Warehouse
+from snowcart.plans.warehouse import Warehouse, run_together
 from snowcart.schemas import MART_NAMES, MART_SCHEMAS
 from snowcart.sources.tables import TableStore
 
@@ -191,5 +191,7 @@ def compute_mart(wh: Warehouse, store: TableStore, name: str) -> DataFrame:
 
 
 def compute_marts(wh: Warehouse, store: TableStore) -> dict[str, DataFrame]:
-    """Compute all six marts once and store them; returns the stored marts."""
-    return {name: compute_mart(wh, store, name) for name in MART_NAMES}
+    """Compute all six marts once (as concurrent jobs) and store them; returns
+    the stored marts."""
+    stored = run_together(*[(lambda n=name: compute_mart(wh, store, n)) for name in MART_NAMES])
+    return dict(zip(MART_NAMES, stored))

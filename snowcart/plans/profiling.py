@@ -26,22 +26,19 @@ def _pairs(df: DataFrame, columns: list[str], value: callable) -> DataFrame:
 
 def staging_column_profile(staging: DataFrame) -> DataFrame:
     """Per staging column: NULL count, '' count (text columns only) and exact
-    distinct non-NULL values."""
+    distinct non-NULL values, from one scan: every (column, value) pair is
+    counted by a partially aggregated group-by, then summarized per column."""
     text = {f.name for f in STAGING_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
     names = [f.name for f in STAGING_SCHEMA.fields]
-    counts = staging.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{i}") for i, c in enumerate(names)],
-                         *[F.count(F.when(F.col(c) == "", 1)).alias(f"b_{i}") for i, c in enumerate(names)
-                           if c in text])
-    long = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("null_count"),
-                 (F.col(f"b_{i}") if c in text else F.lit(0).cast("bigint")).alias("blank_count"))
-        for i, c in enumerate(names)])))
-    distinct = (_pairs(staging, names, lambda c: F.col(c).cast("string"))
-                .where(F.col("value").isNotNull()).distinct()
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
-    return (long.join(distinct, "column_name", "left")
-            .select("column_name", "null_count", "blank_count",
-                    F.coalesce("distinct_count", F.lit(0)).alias("distinct_count")))
+    pairs = _pairs(staging, names, lambda c: F.col(c).cast("string"))
+    counted = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    is_text = F.col("column_name").isin(*sorted(text))
+    return (counted.groupBy("column_name")
+            .agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0))
+                 .cast("bigint").alias("null_count"),
+                 F.coalesce(F.sum(F.when(is_text & (F.col("value") == ""), F.col("_n"))), F.lit(0))
+                 .cast("bigint").alias("blank_count"),
+                 F.count(F.col("value")).alias("distinct_count")))
 
 
 def _row_groups(staging: DataFrame) -> DataFrame:

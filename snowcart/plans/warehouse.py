@@ -22,6 +22,8 @@ Plan shape, chosen for very large staging tables:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -96,6 +98,16 @@ def _single_value_dim(values: DataFrame, kind: str, name: str, id_col: str,
     return store.write(numbered.select(id_col, name), table)
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent build steps as concurrent Spark jobs (one driver thread
+    each) and return their results; the first failure is raised."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 @dataclass
 class Warehouse:
     """The stored warehouse: a table store holding the 16 tables by name."""
@@ -118,38 +130,51 @@ def build_lookup_dims(staging: DataFrame, store: TableStore) -> None:
     # Distinct values per kind: one small row per kind, and the size check that
     # decides how each dimension is numbered.
     counts = {k: n for k, n in values.groupBy("kind").count().collect()}
-    for kind, name, id_col, table in (
-            ("country", "country", "country_id", "dim_country"),
-            ("pet_type", "type", "pet_type_id", "dim_pet_type"),
-            ("pet_breed", "breed", "pet_breed_id", "dim_pet_breed"),
-            ("category", "category_name", "category_id", "dim_category"),
-            ("pet_category", "category_name", "pet_category_id", "dim_pet_category"),
-            ("brand", "brand_name", "brand_id", "dim_brand")):
-        _single_value_dim(values, kind, name, id_col, store, table, counts.get(kind, 0))
-
-    city = values.where(F.col("kind") == "city").select(F.col("a").alias("city"),
-                                                        F.col("b").alias("state"))
-    city = number_rows(city, [F.col("city").asc(), F.col("state").asc()], "city_id",
-                       store.scratch("dim_city"), rows=counts.get("city", 0))
-    store.write(city.select("city_id", "city", "state"), "dim_city")
-
-    dates = values.where(F.col("kind") == "date").select(F.col("d").alias("full_date"))
-    dates = number_rows(dates, [F.col("full_date").asc()], "date_id", store.scratch("dim_date"),
-                        rows=counts.get("date", 0))
-    store.write(dates.select("date_id", "full_date", F.year("full_date").alias("year"),
-                             F.month("full_date").alias("month"),
-                             F.dayofweek("full_date").alias("day_of_week")), "dim_date")
 
+    def single(kind: str, name: str, id_col: str, table: str) -> Callable[[], object]:
+        return lambda: _single_value_dim(values, kind, name, id_col, store, table, counts.get(kind, 0))
+
+    def cities() -> None:
+        city = values.where(F.col("kind") == "city").select(F.col("a").alias("city"),
+                                                            F.col("b").alias("state"))
+        city = number_rows(city, [F.col("city").asc(), F.col("state").asc()], "city_id",
+                           store.scratch("dim_city"), rows=counts.get("city", 0))
+        store.write(city.select("city_id", "city", "state"), "dim_city")
+
+    def dates() -> None:
+        days = values.where(F.col("kind") == "date").select(F.col("d").alias("full_date"))
+        days = number_rows(days, [F.col("full_date").asc()], "date_id", store.scratch("dim_date"),
+                           rows=counts.get("date", 0))
+        store.write(days.select("date_id", "full_date", F.year("full_date").alias("year"),
+                                F.month("full_date").alias("month"),
+                                F.dayofweek("full_date").alias("day_of_week")), "dim_date")
+
+    run_together(single("country", "country", "country_id", "dim_country"),
+                 single("pet_type", "type", "pet_type_id", "dim_pet_type"),
+                 single("pet_breed", "breed", "pet_breed_id", "dim_pet_breed"),
+                 single("category", "category_name", "category_id", "dim_category"),
+                 single("pet_category", "category_name", "pet_category_id", "dim_pet_category"),
+                 single("brand", "brand_name", "brand_id", "dim_brand"),
+                 cities, dates)
     wh = Warehouse(store)
+    run_together(lambda: _build_pets(values, wh, counts.get("pet", 0)),
+                 lambda: _build_locations(values, wh))
+
+
+def _build_pets(values: DataFrame, wh: Warehouse, rows: int) -> None:
+    store = wh.store
     pet_type, pet_breed = wh.small("dim_pet_type"), wh.small("dim_pet_breed")
     pets = (values.where(F.col("kind") == "pet")
             .join(pet_type, F.col("a") == pet_type["type"])
             .join(pet_breed, F.col("b") == pet_breed["breed"])
             .select("pet_type_id", "pet_breed_id").distinct())
     pets = number_rows(pets, [F.col("pet_type_id").asc(), F.col("pet_breed_id").asc()], "pet_id",
-                       store.scratch("dim_pet"), rows=counts.get("pet", 0))
+                       store.scratch("dim_pet"), rows=rows)
     store.write(pets.select("pet_id", "pet_type_id", "pet_breed_id"), "dim_pet")
 
+
+def _build_locations(values: DataFrame, wh: Warehouse) -> None:
+    store = wh.store
     country, city = wh.small("dim_country"), wh.small("dim_city")
     places = values.where(F.col("kind").startswith("loc_")).join(country, F.col("a") == country["country"])
     people = (places.where(F.col("kind").isin("loc_customer", "loc_seller"))
@@ -368,8 +393,13 @@ def build_fact(staging: DataFrame, wh: Warehouse, scratch: str) -> DataFrame:
         col("sale_quantity").alias("quantity"), two_decimals("sale_total_price").alias("total_price"))
     order = ["id", "sale_date", "sale_customer_id", "sale_seller_id", "product_name",
              *FACT_COLUMNS[1:]]
-    numbered = number_rows(rows, [col(c).asc() for c in order], "sale_id", scratch,
-                           id_type="long", split_ties=True)
+    # Store the resolved rows first: the numbering then samples and shuffles
+    # these narrow rows instead of re-running the staging scan and joins, and
+    # their stored count decides how they are numbered.
+    store = TableStore(staging.sparkSession, scratch)
+    resolved = store.write(rows, "resolved")
+    numbered = number_rows(resolved, [col(c).asc() for c in order], "sale_id", store.scratch("numbering"),
+                           id_type="long", split_ties=True, rows=store.count("resolved"))
     return numbered.select(*FACT_COLUMNS)
 
 
@@ -377,11 +407,11 @@ def build_warehouse(staging: DataFrame, store: TableStore) -> Warehouse:
     """Build and store all 16 warehouse tables, replacing earlier contents."""
     build_lookup_dims(staging, store)
     wh = Warehouse(store)
-    store.write(build_customer_dim(staging, wh), "dim_customer")
-    store.write(build_seller_dim(staging, wh), "dim_seller")
-    store.write(build_store_dim(staging, wh), "dim_store")
-    store.write(build_supplier_dim(staging, wh), "dim_supplier")
-    store.write(build_product_dim(staging, wh), "dim_product")
+    run_together(lambda: store.write(build_customer_dim(staging, wh), "dim_customer"),
+                 lambda: store.write(build_seller_dim(staging, wh), "dim_seller"),
+                 lambda: store.write(build_store_dim(staging, wh), "dim_store"),
+                 lambda: store.write(build_supplier_dim(staging, wh), "dim_supplier"),
+                 lambda: store.write(build_product_dim(staging, wh), "dim_product"))
     store.write(build_fact(staging, wh, store.scratch("fact_sales")), "fact_sales")
     return wh
 
