@@ -10,18 +10,27 @@ Sink: ``foreachBatch``.  Each micro-batch is parsed and validated exactly as a
 batch load (``snowcart.sources.csv_files``) and its results are written to
 folders partitioned by ``batch_id``:
 
-* ``files``    per-file report (accepted or rejected, first bad line),
-* ``records``  accepted records with their file name and arrival time,
-* ``distinct`` records seen for the first time (dedup against earlier batches),
-* ``monthly``  per-batch sale count and exact revenue by sale month,
-* ``stores``   per-batch sale count, revenue and latest arrival by store.
+* ``files``       per-file report (accepted or rejected, first bad line),
+* ``records``     accepted records with their file name and arrival time,
+* ``batch_first`` each distinct record of the batch once, credited to the
+  batch's first file holding it (by arrival, then name),
+* ``monthly``     per-batch sale count and exact revenue by sale month,
+* ``stores``      per-batch sale count, revenue and latest arrival by store.
 
 A replayed batch (after a stop between writing and committing) overwrites its
-own ``batch_id`` partition, and every "seen before" test looks only at earlier
-batches, so results are exactly-once.  A file name processed in an earlier
-batch is skipped; a resent copy under another name is new.  Running totals are
-the sum of the per-batch rows, so late records simply add to old months, and
-nothing is dropped for lateness.
+own ``batch_id`` partition, and the "file seen before" test looks only at
+earlier batches, so results are exactly-once.  A file name processed in an
+earlier batch is skipped; a resent copy under another name is new.  Running
+totals are the sum of the per-batch rows, so late records simply add to old
+months, and nothing is dropped for lateness.
+
+Deduplication across batches is a second streaming query over
+``batch_first``: ``dropDuplicates`` keeps every record key seen so far in the
+checkpointed state store (no watermark, since no record is ever too late), so
+each batch costs work in proportion to its own size, not to the history.  With
+one batch file per trigger the first occurrence in stream order wins; a
+replayed batch file only repeats keys already in the state.  On a cluster, use
+the RocksDB state store provider for large key sets.
 """
 
 from __future__ import annotations
@@ -32,10 +41,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snowcart.functions import cents, parse_mdy
-from snowcart.schemas import CSV_LINES_SCHEMA, STAGING_NAMES
+from snowcart.schemas import CSV_LINES_SCHEMA, STAGING_NAMES, STAGING_SCHEMA
 from snowcart.sources import csv_files
 
-OUTPUTS = ("files", "records", "distinct", "monthly", "stores")
+OUTPUTS = ("files", "records", "batch_first", "distinct", "monthly", "stores")
 
 
 def lines_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -62,6 +71,10 @@ class DeliveredFileStream:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def dedup_checkpoint(self) -> str:
+        return f"{self.root}/checkpoint_dedup"
+
     # -- reading results ------------------------------------------------------------
 
     def _earlier(self, output: str, batch_id: int) -> DataFrame | None:
@@ -88,7 +101,7 @@ class DeliveredFileStream:
             accepted = csv_files.accepted_records(parsed)
             self._write(report, "files", batch_id)
             self._write(accepted, "records", batch_id)
-            self._write(self._first_seen(accepted, batch_id), "distinct", batch_id)
+            self._write(batch_first(accepted).coalesce(1), "batch_first", batch_id)
             self._write(monthly_totals(accepted), "monthly", batch_id)
             self._write(store_totals(accepted), "stores", batch_id)
         finally:
@@ -97,21 +110,6 @@ class DeliveredFileStream:
     def _write(self, df: DataFrame, output: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(output)}/batch_id={batch_id}")
 
-    def _first_seen(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """Records of this batch not seen in earlier batches, each once, credited
-        to the first file (by arrival, then name) of this batch holding it."""
-        first = (accepted.groupBy(*STAGING_NAMES)
-                 .agg(F.min(F.struct("arrived_at", "file_name")).alias("_first"))
-                 .select(*STAGING_NAMES, "_first.file_name", "_first.arrived_at"))
-        earlier = self._earlier("distinct", batch_id)
-        if earlier is None:
-            return first
-        cond = None
-        for c in STAGING_NAMES:
-            eq = first[c].eqNullSafe(earlier[c])
-            cond = eq if cond is None else cond & eq
-        return first.join(earlier.select(*STAGING_NAMES), cond, "left_anti")
-
     # -- running ---------------------------------------------------------------------
 
     def start(self, available_now: bool = True) -> StreamingQuery:
@@ -122,12 +120,34 @@ class DeliveredFileStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
+    def start_dedup(self, available_now: bool = True) -> StreamingQuery:
+        """Start the deduplicating query over the per-batch first records."""
+        schema = T.StructType([*STAGING_SCHEMA.fields, T.StructField("file_name", T.StringType()),
+                               T.StructField("arrived_at", T.TimestampType()),
+                               T.StructField("batch_id", T.IntegerType())])
+        first = (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                 .parquet(self.path("batch_first")))
+        writer = (first.dropDuplicates(STAGING_NAMES).drop("batch_id").writeStream
+                  .format("parquet").outputMode("append")
+                  .option("checkpointLocation", self.dedup_checkpoint)
+                  .option("path", self.path("distinct")))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+        return writer.start()
+
     def run_available(self) -> None:
         """Process every landed file not processed yet, then return."""
-        query = self.start(available_now=True)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        for start in (self.start, self.start_dedup):
+            query = start(available_now=True)
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+
+
+def batch_first(accepted: DataFrame) -> DataFrame:
+    """Each distinct record of a batch once, with the first file holding it."""
+    return (accepted.groupBy(*STAGING_NAMES)
+            .agg(F.min(F.struct("arrived_at", "file_name")).alias("_first"))
+            .select(*STAGING_NAMES, "_first.file_name", "_first.arrived_at"))
 
 
 def monthly_totals(accepted: DataFrame) -> DataFrame:
