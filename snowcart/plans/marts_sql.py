@@ -251,3 +251,21 @@ SELECT 'both' AS level, category_name, brand_name, CAST(count(*) AS BIGINT) AS o
 UNION ALL SELECT 'category', category_name, NULL, count(*), CAST(sum(money) AS DOUBLE) FROM j GROUP BY category_name
 UNION ALL SELECT 'brand', NULL, brand_name, count(*), CAST(sum(money) AS DOUBLE) FROM j GROUP BY brand_name
 UNION ALL SELECT 'all', NULL, NULL, count(*), CAST(sum(money) AS DOUBLE) FROM j"""
+
+MONTHLY_REVENUE_TREND_FIT_SQL = _on_marts("""SELECT CAST(count(*) AS BIGINT) AS months,
+  CASE WHEN count(DISTINCT x) >= 2 THEN regr_slope(y, x) END AS slope,
+  CASE WHEN count(DISTINCT x) >= 2 THEN regr_intercept(y, x) ELSE avg(y) END AS intercept,
+  CASE WHEN count(DISTINCT x) >= 2 THEN regr_r2(y, x) END AS r_squared
+FROM (SELECT CAST(year * 12 + month - (SELECT min(year * 12 + month) FROM report_time_sales
+                                       WHERE total_revenue IS NOT NULL) AS DOUBLE) AS x,
+             total_revenue AS y
+      FROM report_time_sales WHERE total_revenue IS NOT NULL) t""")
+
+RATING_SALES_CORRELATION_SQL = _on_marts(""", q AS (SELECT category_name, rating, CAST(total_sold AS DOUBLE) AS sold
+                FROM report_product_quality WHERE rating IS NOT NULL AND total_sold IS NOT NULL)
+SELECT CASE WHEN GROUPING(category_name) = 0 THEN category_name END AS category_name,
+  CAST(count(*) AS BIGINT) AS products,
+  CASE WHEN count(*) >= 2 AND min(rating) < max(rating) AND min(sold) < max(sold)
+       THEN greatest(least(covar_pop(rating, sold) / (stddev_pop(rating) * stddev_pop(sold)), 1.0), -1.0)
+       ELSE 0.0 END AS correlation
+FROM q GROUP BY GROUPING SETS ((category_name), ())""")

@@ -114,9 +114,13 @@ def file_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """Rows of files without any malformed record, typed as staging plus
-    ``file_name`` and ``arrived_at``."""
-    rejected = parsed.where(F.col("malformed")).select("file_name").distinct()
-    return (parsed.join(rejected, "file_name", "left_anti")
+    ``file_name`` and ``arrived_at``.
+
+    The records are already partitioned by file (from the line grouping), so
+    the per-file test is a window over that partitioning: no second parse and
+    no extra shuffle."""
+    bad_in_file = F.max(F.col("malformed").cast("int")).over(Window.partitionBy("file_name"))
+    return (parsed.withColumn("_bad_in_file", bad_in_file).where(F.col("_bad_in_file") == 0)
             .select(*[f.name for f in STAGING_SCHEMA.fields], "file_name", "arrived_at"))
 
 
