@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowcart.context import context_for
 from snowcart.operators import rank_desc
-from snowcart.plans import approx, checks, insights, modeling, profiling, questions
+from snowcart.plans import approx, blocks, checks, insights, modeling, profiling, questions
 from snowcart.plans import etl
 from snowcart.plans.product_store import KeyedProductReport, stale_rows
+from snowcart.plans.warehouse import load_warehouse as _load_warehouse
 from snowcart.plans.warehouse import warehouse_counts
 from snowcart.schemas import MART_NAMES
 from snowcart.sources import csv_files
@@ -333,3 +334,67 @@ def stale_lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior product rows an upsert of the fresh report would leave stale, with the reason."""
     ctx = _ctx(spark, data_dir)
     return stale_rows(ctx.table("prior_product_report"), ctx.mart("report_product_sales"))
+
+
+# --- building blocks on the real tables ------------------------------------------------------
+
+project_rename = _on_staging(blocks.project_rename)
+filter_non_blank = _on_staging(blocks.filter_non_blank)
+cast_types = _on_staging(blocks.cast_types)
+parse_date = _on_staging(blocks.parse_date)
+date_parts = _on_staging(blocks.date_parts)
+agg_distinct = _on_staging(blocks.agg_distinct)
+agg_table_count = _on_staging(blocks.agg_table_count)
+union_distinct = _on_staging(blocks.union_distinct)
+coalesce_default = _on_warehouse(blocks.coalesce_default)
+join_left_outer = _on_warehouse(blocks.join_left_outer)
+agg_sum = _on_warehouse(blocks.agg_sum)
+agg_avg = _on_warehouse(blocks.agg_avg)
+agg_count = _on_warehouse(blocks.agg_count)
+agg_max = _on_warehouse(blocks.agg_max)
+agg_corr = _on_warehouse(blocks.agg_corr)
+union_all = _on_warehouse(blocks.union_all)
+order_by = _on_mart("report_time_sales", blocks.order_by)
+
+
+def _on_staging_and_warehouse(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        ctx = _ctx(spark, data_dir)
+        return fn(ctx.staging(), ctx.warehouse)
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+join_inner_lookup = _on_staging_and_warehouse(blocks.join_inner_lookup)
+join_composite_key = _on_staging_and_warehouse(blocks.join_composite_key)
+join_null_safe = _on_staging_and_warehouse(blocks.join_null_safe)
+join_blank_fallback = _on_staging_and_warehouse(blocks.join_blank_fallback)
+join_role_playing_date = _on_staging_and_warehouse(blocks.join_role_playing_date)
+
+
+def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mart stored as a named table and registered as a view of that name."""
+    ctx = _ctx(spark, data_dir)
+    store = TableStore(spark, ctx.work_dir("views"))
+    store.materialize(ctx.mart("report_time_sales"), "monthly_sales")
+    return spark.table("monthly_sales")
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reopen the stored warehouse as 16 named views; row counts read through the views."""
+    ctx = _ctx(spark, data_dir)
+    _load_warehouse(spark, ctx.warehouse.store.root)
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in etl_tables()))
+
+
+def etl_tables() -> list[str]:
+    from snowcart.schemas import WAREHOUSE_TABLES
+    return list(WAREHOUSE_TABLES)
+
+
+def sorted_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mart as read back from the sorted report store (stored in key order)."""
+    locations = _published(spark, data_dir)
+    return read_sorted(spark, f"{locations.sorted_store}/report_time_sales", "report_time_sales")

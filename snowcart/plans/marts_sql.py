@@ -269,3 +269,22 @@ SELECT CASE WHEN GROUPING(category_name) = 0 THEN category_name END AS category_
        THEN greatest(least(covar_pop(rating, sold) / (stddev_pop(rating) * stddev_pop(sold)), 1.0), -1.0)
        ELSE 0.0 END AS correlation
 FROM q GROUP BY GROUPING SETS ((category_name), ())""")
+
+FACT_SALES_WIDE_SQL = WAREHOUSE_CTES_SQL + """SELECT f.sale_id, d.full_date, d.year, d.month, f.customer_id,
+  cco.country AS customer_country, f.seller_id, f.product_id, p.product_name, cat.category_name, b.brand_name,
+  pc.category_name AS pet_category, s.store_name, sci.city AS store_city, sco.country AS store_country,
+  su.name AS supplier_name, uco.country AS supplier_country, f.quantity, f.total_price
+FROM fact_sales f
+JOIN dim_date d ON f.date_id = d.date_id
+JOIN dim_customer c ON f.customer_id = c.customer_id
+JOIN dim_location cl ON c.location_id = cl.location_id JOIN dim_country cco ON cl.country_id = cco.country_id
+JOIN dim_product p ON f.product_id = p.product_id
+JOIN dim_category cat ON p.category_id = cat.category_id JOIN dim_brand b ON p.brand_id = b.brand_id
+JOIN dim_pet_category pc ON p.pet_category_id = pc.pet_category_id
+JOIN dim_store s ON f.store_id = s.store_id
+JOIN dim_location sl ON s.location_id = sl.location_id LEFT JOIN dim_city sci ON sl.city_id = sci.city_id
+JOIN dim_country sco ON sl.country_id = sco.country_id
+JOIN dim_supplier su ON f.supplier_id = su.supplier_id
+JOIN dim_location ul ON su.location_id = ul.location_id JOIN dim_country uco ON ul.country_id = uco.country_id"""
+
+ORDER_BY_SQL = _on_marts("SELECT * FROM report_time_sales ORDER BY year, month")

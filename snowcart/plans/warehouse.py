@@ -416,6 +416,15 @@ def build_warehouse(staging: DataFrame, store: TableStore) -> Warehouse:
     return wh
 
 
+def load_warehouse(spark, root: str) -> Warehouse:
+    """Reopen a stored warehouse and register its 16 tables as temporary views
+    under their names, for SQL over the stored tables."""
+    wh = Warehouse(TableStore(spark, root))
+    for name in WAREHOUSE_TABLES:
+        wh.table(name).createOrReplaceTempView(name)
+    return wh
+
+
 def warehouse_counts(wh: Warehouse) -> DataFrame:
     """One row per stored warehouse table: table_name, row_count."""
     rows = [(name, wh.count(name)) for name in WAREHOUSE_TABLES]

@@ -8,14 +8,29 @@ streaming) have no entry; they are tested by their laws instead.
 
 from __future__ import annotations
 
-from snowcart.plans import marts_sql, profiling_sql, warehouse_sql
+from snowcart.plans import blocks_sql, marts_sql, profiling_sql, warehouse_sql
+
+
+# Operator names whose job is one of the named jobs above.
+SAME_AS = {
+    "filter_partition_key": "time_report_for_year",
+    "surrogate_key": "fact_sales",
+    "first_row_per_key": "dim_customer",
+    "global_rank": "report_customer_sales",
+    "running_total": "report_time_sales",
+    "top_k": "top_products",
+    "join_snowflake_chain": "fact_sales_wide",
+    "join_anti_orphans": "check_foreign_keys",
+}
 
 
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     out: dict[str, str] = {}
-    for module in (warehouse_sql, marts_sql, profiling_sql):
+    for module in (warehouse_sql, marts_sql, profiling_sql, blocks_sql):
         for attr, value in vars(module).items():
             if attr.endswith("_SQL") and not attr.endswith("CTES_SQL") and isinstance(value, str):
                 out[attr[: -len("_SQL")].lower()] = value
+    for alias, name in SAME_AS.items():
+        out[alias] = out[name]
     return out

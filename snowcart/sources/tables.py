@@ -40,6 +40,13 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` under ``name``, read it back and register it as the
+        temporary view ``name`` so later SQL steps can refer to it."""
+        stored = self.write(df, name)
+        stored.createOrReplaceTempView(name)
+        return stored
+
     def count(self, name: str) -> int:
         """Row count of a stored table (Parquet footers make this cheap); memoized."""
         if name not in self._counts:
