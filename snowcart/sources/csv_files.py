@@ -52,31 +52,55 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "arrived_at", "line")
 
 
-def split_records(lines: DataFrame) -> DataFrame:
+# Lines per chunk when finding record boundaries: running sums are computed
+# inside chunks of this many lines and then shifted by the totals of the
+# file's earlier chunks, so even a file holding most of all lines is spread
+# over many tasks and no window ever spans more than one chunk.
+CHUNK_LINES = 10_000
+
+
+def split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Group physical lines into CSV records.
 
-    Returns (file_name, arrived_at, record_no, start_line, text); record 1 is
-    the header.  The running quote count is computed per file in line order:
-    a file is parsed as one unit, as its format requires."""
-    line = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
-    quotes = (F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2
-    by_file = Window.partitionBy("file_name").orderBy("line_no")
-    open_before = F.coalesce(F.sum("_odd").over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0)) % 2
-    marked = (lines.select("file_name", "line_no", "arrived_at", line.alias("line"),
-                           quotes.alias("_odd"))
-              .withColumn("_start", (open_before == 0).cast("int"))
-              .withColumn("record_no", F.sum("_start").over(by_file.rowsBetween(Window.unboundedPreceding, 0))))
+    Returns (file_name, start_line, arrived_at, text, is_header); the record
+    starting at line 1 is the header.  A line starts a record when the quotes
+    on the file's earlier lines are balanced: a prefix sum of per-line quote
+    parities, computed per chunk of ``chunk_lines`` lines plus the sum of the
+    earlier chunks of the same file."""
+    col = F.col
+    line = F.when(col("line_no") == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(col("line"))
+    odd = (F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2
+    marked = lines.select("file_name", "line_no", "arrived_at", line.alias("line"), odd.alias("_odd"),
+                          F.floor((col("line_no") - 1) / chunk_lines).alias("_chunk"))
+    # Quote parity before each chunk: one small row per (file, chunk).
+    chunk_odd = marked.groupBy("file_name", "_chunk").agg(F.sum("_odd").alias("_chunk_odd"))
+    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_base = chunk_odd.select("file_name", "_chunk",
+                                  F.coalesce(F.sum("_chunk_odd").over(earlier), F.lit(0)).alias("_base"))
+    in_chunk = (Window.partitionBy("file_name", "_chunk").orderBy("line_no")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    starts = (marked.join(chunk_base, ["file_name", "_chunk"])
+              .withColumn("_open", (col("_base") + F.coalesce(F.sum("_odd").over(in_chunk), F.lit(0))) % 2)
+              .withColumn("_start_here", F.when(col("_open") == 0, col("line_no"))))
+    # The record a line belongs to starts at the latest start line at or before
+    # it: a running maximum, again per chunk plus the earlier chunks' maximum.
+    chunk_last = (starts.groupBy("file_name", "_chunk").agg(F.max("_start_here").alias("_chunk_last"))
+                  .select("file_name", "_chunk",
+                          F.max("_chunk_last").over(earlier).alias("_prev_start")))
+    upto = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    owned = (starts.join(chunk_last, ["file_name", "_chunk"])
+             .withColumn("start_line", F.coalesce(F.max("_start_here").over(upto), col("_prev_start"))))
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    return (marked.groupBy("file_name", "record_no")
-            .agg(F.first("arrived_at").alias("arrived_at"), F.min("line_no").alias("start_line"),
-                 F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("text")))
+    return (owned.groupBy("file_name", "start_line")
+            .agg(F.first("arrived_at").alias("arrived_at"),
+                 F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("text"))
+            .withColumn("is_header", col("start_line") == 1))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse data records (not the header, not empty lines) into typed staging
     columns plus ``file_name``, ``arrived_at``, ``start_line`` and ``malformed``."""
-    data = records.where((F.col("record_no") > 1) & (F.col("text") != ""))
+    data = records.where(~F.col("is_header") & (F.col("text") != ""))
     parsed = data.select("file_name", "arrived_at", "start_line",
                          F.from_csv("text", _TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("r"))
     bad = F.col(f"r.{_BAD}").isNotNull()
@@ -116,17 +140,17 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     """Rows of files without any malformed record, typed as staging plus
     ``file_name`` and ``arrived_at``.
 
-    The records are already partitioned by file (from the line grouping), so
-    the per-file test is a window over that partitioning: no second parse and
-    no extra shuffle."""
-    bad_in_file = F.max(F.col("malformed").cast("int")).over(Window.partitionBy("file_name"))
-    return (parsed.withColumn("_bad_in_file", bad_in_file).where(F.col("_bad_in_file") == 0)
+    Malformed flags are reduced per file by a partially aggregated group-by
+    (one small row per file) and the records of clean files kept by a
+    semi-join, so a very large file is never gathered into one task."""
+    bad_files = parsed.groupBy("file_name").agg(F.max(F.col("malformed").cast("int")).alias("_bad"))
+    return (parsed.join(bad_files.where(F.col("_bad") == 0), "file_name", "left_semi")
             .select(*[f.name for f in STAGING_SCHEMA.fields], "file_name", "arrived_at"))
 
 
-def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> tuple[DataFrame, DataFrame]:
     """(accepted rows with file_name, per-file report) of a set of delivered files."""
-    parsed = parse_records(split_records(lines))
+    parsed = parse_records(split_records(lines, chunk_lines))
     return accepted_records(parsed), file_report(lines, parsed)
 
 

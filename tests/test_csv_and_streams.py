@@ -102,3 +102,12 @@ def test_stream_with_restart_equals_batch_load(spark):
     assert monthly == {(2021, 1): (5, 50.0), (2024, 12): (1, 10.0)}
     stores = {r.store_name: r.orders_count for r in fs.running_store_revenue(stream).collect()}
     assert stores == {"Shop": 4, "Other": 2}
+
+
+def test_record_boundaries_do_not_depend_on_chunking(spark):
+    lines = spark.createDataFrame(_lines({"a.csv": CLEAN, "b.csv": BAD}), CSV_LINES_SCHEMA)
+    whole = csv_files.ingest_lines(lines)
+    for chunk in (1, 2, 3):
+        rows, report = csv_files.ingest_lines(lines, chunk_lines=chunk)
+        assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, whole[0].collect()))
+        assert sorted(map(tuple, report.collect())) == sorted(map(tuple, whole[1].collect()))
