@@ -167,11 +167,17 @@ def utc_date(ts: str) -> F.Column:
 
 def late_csv_records(lines: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Per accepted file: records, records with a parsable sale date, records
-    more than ``max_lag_days`` older than the file's arrival, and the largest lag."""
-    rows, _ = ingest_lines(lines)
+    more than ``max_lag_days`` older than the file's arrival, and the largest
+    lag (an accepted file without records reports zeros)."""
+    rows, report = ingest_lines(lines)
     lag = F.datediff(utc_date("arrived_at"), parse_mdy("sale_date"))
-    return (rows.groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count(lag).alias("dated_records"),
-                 F.count(F.when(lag > max_lag_days, 1)).alias("late_records"),
-                 F.max(lag).cast("int").alias("max_lag_days_seen")))
+    per_file = (rows.groupBy("file_name")
+                .agg(F.count(lag).alias("dated_records"),
+                     F.count(F.when(lag > max_lag_days, 1)).alias("late_records"),
+                     F.max(lag).cast("int").alias("max_lag_days_seen")))
+    accepted = report.where(F.col("accepted")).select("file_name", "records")
+    return (accepted.join(per_file, "file_name", "left")
+            .select("file_name", "records",
+                    F.coalesce("dated_records", F.lit(0)).alias("dated_records"),
+                    F.coalesce("late_records", F.lit(0)).alias("late_records"),
+                    "max_lag_days_seen"))
