@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from snowcart.schemas import CSV_LINES_SCHEMA, STAGING_NAMES
+from snowcart.schemas import CSV_LINES_SCHEMA, STAGING_NAMES, STAGING_SCHEMA
 from snowcart.sources import csv_files
 from snowcart.streaming import file_stream as fs
 from tests.staging_rows import BASE
@@ -111,3 +111,44 @@ def test_record_boundaries_do_not_depend_on_chunking(spark):
         rows, report = csv_files.ingest_lines(lines, chunk_lines=chunk)
         assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, whole[0].collect()))
         assert sorted(map(tuple, report.collect())) == sorted(map(tuple, whole[1].collect()))
+
+
+def _python_reference(rows):
+    """Per file (records, malformed records) by Python's csv module: a brute
+    force check of the Spark parser on real delivered files."""
+    import csv
+    import io
+    import re
+
+    kinds = [f.dataType.typeName() for f in STAGING_SCHEMA.fields]
+    files = {}
+    for name, n, line in sorted(rows, key=lambda r: (r[0], r[1])):
+        files.setdefault(name, []).append(line)
+    out = {}
+    for name, text_lines in files.items():
+        text = "\n".join(text_lines)
+        text = text[1:] if text.startswith("\ufeff") else text
+        reader = csv.reader(io.StringIO(text, newline=""))
+        next(reader)
+        records = bad = 0
+        for rec in reader:
+            if not rec:
+                continue
+            records += 1
+            ok = len(rec) == len(STAGING_NAMES)
+            for v, t in zip(rec, kinds) if ok else ():
+                if v and t == "integer" and not (re.fullmatch(r"-?[0-9]+", v) and -2**31 <= int(v) < 2**31):
+                    ok = False
+                if v and t == "float" and not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v):
+                    ok = False
+            bad += not ok
+        out[name] = (records, bad)
+    return out
+
+
+def test_file_report_matches_python_csv_on_odd_tables(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/mock_csv_lines.parquet")
+    want = _python_reference([tuple(r) for r in lines.select("file_name", "line_no", "line").collect()])
+    _, report = csv_files.ingest_lines(lines)
+    got = {r.file_name: (r.records, r.bad_records) for r in report.collect()}
+    assert got == want
