@@ -288,3 +288,16 @@ JOIN dim_supplier su ON f.supplier_id = su.supplier_id
 JOIN dim_location ul ON su.location_id = ul.location_id JOIN dim_country uco ON ul.country_id = uco.country_id"""
 
 ORDER_BY_SQL = _on_marts("SELECT * FROM report_time_sales ORDER BY year, month")
+
+CUSTOMER_REPORT_LOOKUP_SQL = _on_marts("""SELECT * FROM report_customer_sales
+ORDER BY spending_rank, customer_id LIMIT 1""")
+
+STORE_REPORT_FOR_COUNTRY_SQL = _on_marts("""SELECT * FROM report_store_sales WHERE country = (
+  SELECT country FROM report_store_sales ORDER BY revenue_rank, store_name NULLS FIRST, city NULLS FIRST,
+         country NULLS FIRST LIMIT 1)
+ORDER BY revenue_rank NULLS FIRST, city NULLS FIRST, store_name NULLS FIRST""")
+
+PRODUCT_REPORT_FOR_CATEGORY_SQL = _on_marts("""SELECT * FROM report_product_sales WHERE category_name = (
+  SELECT category_name FROM report_product_sales ORDER BY sales_rank, product_name NULLS FIRST,
+         category_name NULLS FIRST LIMIT 1)
+ORDER BY sales_rank NULLS FIRST, product_name NULLS FIRST""")
