@@ -40,16 +40,32 @@ _TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in STAG
                             + [T.StructField(_BAD, T.StringType())])
 
 
+def file_text_to_lines(files: DataFrame) -> DataFrame:
+    """(file_name, arrived_at, value = whole file text) to one row per physical
+    line.  A final line break ends the last line rather than starting an
+    empty one; CRLF line ends are accepted."""
+    text = F.regexp_replace(F.regexp_replace("value", "\r\n", "\n"), "\n$", "")
+    return (files.select("file_name", "arrived_at", F.posexplode(F.split(text, "\n")).alias("_pos", "line"))
+            .select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "arrived_at", "line"))
+
+
+def _whole_files(reader) -> DataFrame:
+    return reader.select(F.col("_metadata.file_name").alias("file_name"),
+                         F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value"))
+
+
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Physical lines of CSV files on disk, with file name and arrival (modification) time."""
-    files = (spark.read.option("wholetext", "true").text(paths)
-             .select(F.col("_metadata.file_name").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("arrived_at"),
-                     F.col("value")))
-    return files.select("file_name", "arrived_at",
-                        F.posexplode(F.split(F.regexp_replace("value", r"\r\n", "\n"), "\n"))
-                        .alias("_pos", "line")) \
-        .select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "arrived_at", "line")
+    """Physical lines of CSV files on disk, with file name and arrival
+    (modification) time; each file is read whole by one task."""
+    return file_text_to_lines(_whole_files(spark.read.option("wholetext", "true").text(paths)))
+
+
+def stream_csv_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Streaming physical lines of CSV files landing in ``landing_dir``,
+    oldest file first."""
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir))
+    return file_text_to_lines(_whole_files(reader))
 
 
 # Lines per chunk when finding record boundaries: running sums are computed

@@ -1,8 +1,10 @@
 """Continuous ingest of delivered CSV files with Structured Streaming.
 
-Source: a landing folder that receives delivered files as line records
-(file_name, line_no, arrived_at, line), each landed Parquet file holding whole
-CSV files.  The streaming file source discovers new files in arrival order and
+Source: a landing folder that receives either the CSV files themselves
+(``source="csv"``: each file is read whole, its name and modification time
+giving file_name and arrived_at) or line records (``source="lines"``:
+file_name, line_no, arrived_at, line, each landed Parquet file holding whole
+CSV files).  The streaming file source discovers new files in arrival order and
 records its progress in a checkpoint, so a stopped stream resumes where it
 left off.
 
@@ -58,11 +60,19 @@ class DeliveredFileStream:
     """Stream delivered files from ``landing_dir`` into tables under ``output_root``."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, output_root: str,
-                 files_per_trigger: int = 1):
+                 files_per_trigger: int = 1, source: str = "lines"):
+        if source not in ("lines", "csv"):
+            raise ValueError(f"unknown source {source!r}")
         self.spark = spark
         self.landing_dir = landing_dir
         self.root = output_root.rstrip("/")
         self.files_per_trigger = files_per_trigger
+        self.source = source
+
+    def _source_stream(self) -> DataFrame:
+        if self.source == "csv":
+            return csv_files.stream_csv_lines(self.spark, self.landing_dir, self.files_per_trigger)
+        return lines_stream(self.spark, self.landing_dir, self.files_per_trigger)
 
     def path(self, output: str) -> str:
         return f"{self.root}/{output}"
@@ -114,7 +124,7 @@ class DeliveredFileStream:
 
     def start(self, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with ``available_now`` it processes what has landed and stops."""
-        writer = (lines_stream(self.spark, self.landing_dir, self.files_per_trigger).writeStream
+        writer = (self._source_stream().writeStream
                   .foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

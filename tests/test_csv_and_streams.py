@@ -4,6 +4,7 @@ that ingests them (including a restart from its checkpoint)."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -152,3 +153,19 @@ def test_file_report_matches_python_csv_on_odd_tables(spark, data_root):
     _, report = csv_files.ingest_lines(lines)
     got = {r.file_name: (r.records, r.bad_records) for r in report.collect()}
     assert got == want
+
+
+def test_stream_reads_landed_csv_files(spark):
+    root = tempfile.mkdtemp(prefix="snowcart-csv-stream-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    files = {"d1.csv": [HEADER, _record(id=1), _record(id=2)], "d2.csv": BAD}
+    for name, text_lines in files.items():
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(text_lines) + "\n")
+    stream = fs.DeliveredFileStream(spark, landing, f"{root}/out", source="csv")
+    stream.run_available()
+    got = fs.ingested_records(stream).collect()
+    assert sorted(r.id for r in got) == [1, 2] and {r.file_name for r in got} == {"d1.csv"}
+    report = {r.file_name: r for r in stream.read("files").collect()}
+    assert report["d1.csv"].lines == 3 and report["d2.csv"].accepted is False
