@@ -228,13 +228,11 @@ def late_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str) -> etl.JobLocations:
     ctx = _ctx(spark, data_dir)
-    with ctx._lock:
-        locations = getattr(ctx, "_published_at", None)
-    if locations is None:
+    if ctx.published_at is None:
         locations = etl.JobLocations.under(ctx.root)
         etl.publish_marts(ctx.marts(), locations)
-        ctx._published_at = locations
-    return locations
+        ctx.published_at = locations
+    return ctx.published_at
 
 
 def marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:

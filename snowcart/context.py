@@ -28,6 +28,7 @@ class BuildContext:
     root: str
     _warehouse: Warehouse | None = None
     _marts: dict[str, DataFrame] | None = None
+    published_at: object | None = None  # JobLocations of the published stores, once published
     _lock: threading.Lock = field(default_factory=threading.Lock)
 
     def table(self, name: str) -> DataFrame:
