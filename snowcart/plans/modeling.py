@@ -40,7 +40,7 @@ SEGMENT_RULES = [
 
 def _score(c: str, cuts: list[float], higher_is_better: bool = True) -> F.Column:
     """Quartile score 1..4 of a column against three cut points."""
-    below = sum(F.when(F.col(c) > v, 1).otherwise(0) for v in cuts)
+    below = sum((F.when(F.col(c) > v, 1).otherwise(0) for v in cuts), F.lit(0))
     score = below + 1
     return score if higher_is_better else (5 - score)
 
@@ -80,6 +80,8 @@ def product_demand_forecast(wh: Warehouse, history_months: int = 12) -> DataFram
     trend over the window evaluated one month after the last month of the
     whole fact, floored at zero; ``baseline`` is the window's monthly mean.
     Each product's fit is a handful of sums, so this is one group-by."""
+    if history_months < 2:
+        raise ValueError("a trend needs a history of at least two months")
     units = product_monthly_units(wh)
     last = units.select(F.max("month_index")).scalar()
     window = units.where(F.col("month_index") > last - history_months)

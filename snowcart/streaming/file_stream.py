@@ -46,7 +46,30 @@ from snowcart.functions import cents, parse_mdy
 from snowcart.schemas import CSV_LINES_SCHEMA, STAGING_NAMES, STAGING_SCHEMA
 from snowcart.sources import csv_files
 
-OUTPUTS = ("files", "records", "batch_first", "distinct", "monthly", "stores")
+def output_schemas() -> dict[str, T.StructType]:
+    """Schemas of the stream's outputs as stored (batch outputs carry batch_id)."""
+    record = [*STAGING_SCHEMA.fields, T.StructField("file_name", T.StringType()),
+              T.StructField("arrived_at", T.TimestampType())]
+    batch = [T.StructField("batch_id", T.IntegerType())]
+    money = T.DecimalType(28, 2)
+    return {
+        "files": T.StructType([T.StructField("file_name", T.StringType()),
+                               T.StructField("arrived_at", T.TimestampType()),
+                               T.StructField("lines", T.LongType()), T.StructField("records", T.LongType()),
+                               T.StructField("bad_records", T.LongType()),
+                               T.StructField("first_bad_line", T.IntegerType()),
+                               T.StructField("accepted", T.BooleanType()), *batch]),
+        "records": T.StructType([*record, *batch]),
+        "batch_first": T.StructType([*record, *batch]),
+        "distinct": T.StructType(record),
+        "monthly": T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+                                 T.StructField("orders_count", T.LongType()), T.StructField("revenue", money),
+                                 *batch]),
+        "stores": T.StructType([T.StructField("store_name", T.StringType()),
+                                T.StructField("store_email", T.StringType()),
+                                T.StructField("orders_count", T.LongType()), T.StructField("revenue", money),
+                                T.StructField("last_arrival", T.TimestampType()), *batch]),
+    }
 
 
 def lines_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -97,7 +120,12 @@ class DeliveredFileStream:
         return df.where(F.col("batch_id") < batch_id)
 
     def read(self, output: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(output))
+        """Rows of one output so far (no rows before the first batch)."""
+        schema = output_schemas()[output]
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(output))
+        except Exception:
+            return self.spark.createDataFrame([], schema)
 
     # -- one micro-batch --------------------------------------------------------------
 
