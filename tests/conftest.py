@@ -54,21 +54,20 @@ def _norm(v):
 
 
 def canonical(rows) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in rows),
-                  key=lambda t: tuple((x is None, str(x)) for x in t))
+    """Rows sorted by a rounded key (so float noise cannot reorder them)."""
+    return [r for _, r in sorted(((tuple(_norm(x) for x in r), tuple(r)) for r in rows),
+                                 key=lambda kr: tuple((x is None, str(x)) for x in kr[0]))]
+
+
+def _close(p, q) -> bool:
+    if p == q:
+        return True
+    if isinstance(p, float) and isinstance(q, float):
+        return (math.isnan(p) and math.isnan(q)) or math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-9)
+    return False
 
 
 def same_rows(got, want) -> bool:
     a, b = canonical(got), canonical(want)
-    if len(a) != len(b):
-        return False
-    for x, y in zip(a, b):
-        if len(x) != len(y):
-            return False
-        for p, q in zip(x, y):
-            if p == q:
-                continue
-            if isinstance(p, float) and isinstance(q, float) and math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-9):
-                continue
-            return False
-    return True
+    return len(a) == len(b) and all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+                                    for x, y in zip(a, b))
