@@ -3,10 +3,15 @@ that ingests them (including a restart from its checkpoint)."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
+import re
 import tempfile
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from snowcart.schemas import CSV_LINES_SCHEMA, STAGING_NAMES, STAGING_SCHEMA
@@ -117,10 +122,6 @@ def test_record_boundaries_do_not_depend_on_chunking(spark):
 def _python_reference(rows):
     """Per file (records, malformed records) by Python's csv module: a brute
     force check of the Spark parser on real delivered files."""
-    import csv
-    import io
-    import re
-
     kinds = [f.dataType.typeName() for f in STAGING_SCHEMA.fields]
     files = {}
     for name, n, line in sorted(rows, key=lambda r: (r[0], r[1])):
@@ -169,3 +170,86 @@ def test_stream_reads_landed_csv_files(spark):
     assert sorted(r.id for r in got) == [1, 2] and {r.file_name for r in got} == {"d1.csv"}
     report = {r.file_name: r for r in stream.read("files").collect()}
     assert report["d1.csv"].lines == 3 and report["d2.csv"].accepted is False
+
+
+def _parse_text(text: str):
+    """Brute-force CSV reader: (start line, [(value, quoted)]) per record, a
+    quote doubled inside quotes, quoted fields may span lines."""
+    records, i, n, line = [], 0, len(text), 1
+    while i < n:
+        start, fields = line, []
+        while True:
+            if i < n and text[i] == '"':
+                i, buf = i + 1, []
+                while i < n:
+                    if text[i] == '"':
+                        if i + 1 < n and text[i + 1] == '"':
+                            buf.append('"')
+                            i += 2
+                            continue
+                        i += 1
+                        break
+                    line += text[i] == "\n"
+                    buf.append(text[i])
+                    i += 1
+                fields.append(("".join(buf), True))
+            else:
+                j = i
+                while j < n and text[j] not in ",\n":
+                    j += 1
+                fields.append((text[i:j], False))
+                i = j
+            if i < n and text[i] == ",":
+                i += 1
+                continue
+            break
+        records.append((start, fields))
+        if i < n and text[i] == "\n":
+            i += 1
+            line += 1
+    return records
+
+
+def _typed(fields):
+    """Typed staging row of a record, or None when the record is malformed."""
+    if len(fields) != len(STAGING_NAMES):
+        return None
+    out = []
+    for (v, quoted), f in zip(fields, STAGING_SCHEMA.fields):
+        kind = f.dataType.typeName()
+        if v == "" and not quoted:
+            out.append(None)
+        elif kind == "integer":
+            if not re.fullmatch(r"-?[0-9]+", v) or not -2**31 <= int(v) < 2**31:
+                return None
+            out.append(int(v))
+        elif kind == "float":
+            if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v):
+                return None
+            out.append(float(np.float32(v)))
+        else:
+            out.append(v)
+    return tuple(out)
+
+
+def test_ingested_values_match_brute_force_parser(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/odd/mock_csv_lines.parquet")
+    files = {}
+    for name, _, line in sorted(map(tuple, lines.select("file_name", "line_no", "line").collect()),
+                                key=lambda r: (r[0], r[1])):
+        files.setdefault(name, []).append(line)
+    want = []
+    for name, text_lines in files.items():
+        text = "\n".join(text_lines)
+        text = text[1:] if text.startswith("\ufeff") else text
+        records = [fields for _, fields in _parse_text(text)[1:] if fields != [("", False)]]
+        typed = [_typed(fields) for fields in records]
+        if all(t is not None for t in typed):
+            want += [(*t, name) for t in typed]
+    got = [tuple(r) for r in csv_files.csv_ingest(lines).collect()]
+    assert sorted(got, key=_row_key) == sorted(want, key=_row_key)
+
+
+def _row_key(row):
+    """Sort key that keeps NULLs apart from values of any type."""
+    return tuple((x is None, str(x)) for x in row)
