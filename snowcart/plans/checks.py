@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from snowcart.functions import cents
 from snowcart.operators import broadcast_if_small
 from snowcart.operators.literal import literal_rows
-from snowcart.plans.warehouse import Warehouse
+from snowcart.plans.warehouse import Warehouse, run_together
 from snowcart.schemas import NUMBERED_TABLES
 
 
@@ -103,8 +103,6 @@ COUNT_SCHEMA = T.StructType([
 
 def check_mart_counts(spark, read_back: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """Rows read back per (mart, store) and whether each is non-empty."""
-    rows = []
-    for (name, sink), df in read_back.items():
-        n = df.count()
-        rows.append((name, sink, n, n > 0))
+    counts = run_together(*[(lambda df=df: df.count()) for df in read_back.values()])
+    rows = [(name, sink, n, n > 0) for (name, sink), n in zip(read_back, counts)]
     return literal_rows(spark, rows, COUNT_SCHEMA)

@@ -60,10 +60,12 @@ def marts_publish(wh: Warehouse, locations: JobLocations) -> tuple[dict[str, Dat
     spark = wh.store.spark
     marts = compute_marts(wh, TableStore(spark, locations.marts))
     publish_marts(marts, locations)
-    rows = []
+    stored = {}
     for name in MART_NAMES:
-        rows.append((name, "sorted", read_sorted(spark, f"{locations.sorted_store}/{name}", name).count()))
-        rows.append((name, "lookup", read_lookup(spark, f"{locations.lookup_store}/{name}", name).count()))
+        stored[(name, "sorted")] = read_sorted(spark, f"{locations.sorted_store}/{name}", name)
+        stored[(name, "lookup")] = read_lookup(spark, f"{locations.lookup_store}/{name}", name)
+    counts = run_together(*[(lambda df=df: df.count()) for df in stored.values()])
+    rows = [(name, sink, n) for (name, sink), n in zip(stored, counts)]
     return marts, literal_rows(spark, rows, PUBLISH_SCHEMA)
 
 
@@ -83,8 +85,8 @@ def run_etl_job(staging: DataFrame, locations: JobLocations) -> DataFrame:
     wh = Warehouse(TableStore(spark, locations.warehouse))  # later steps read the stored tables
     marts, _ = marts_publish(wh, locations)
     metrics = [("source_rows", source_rows)]
-    for name in MART_NAMES:
-        n = marts[name].count()
+    mart_rows = run_together(*[(lambda n=name: marts[n].count()) for name in MART_NAMES])
+    for name, n in zip(MART_NAMES, mart_rows):
         log.info("%s rows: %d", name, n)
         metrics.append((name, n))
     fact_rows = wh.table("fact_sales").count()

@@ -427,5 +427,5 @@ def load_warehouse(spark, root: str) -> Warehouse:
 
 def warehouse_counts(wh: Warehouse) -> DataFrame:
     """One row per stored warehouse table: table_name, row_count."""
-    rows = [(name, wh.count(name)) for name in WAREHOUSE_TABLES]
-    return literal_rows(wh.store.spark, rows, COUNTS_SCHEMA)
+    counts = run_together(*[(lambda n=name: wh.count(n)) for name in WAREHOUSE_TABLES])
+    return literal_rows(wh.store.spark, list(zip(WAREHOUSE_TABLES, counts)), COUNTS_SCHEMA)
