@@ -261,6 +261,13 @@ def _first_value(df: DataFrame, column: str, *order) -> object:
     return None if row is None else row[0]
 
 
+def time_report_lookup(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """The monthly mart rows of one year read from the keyed lookup store, by
+    partition key (only that year's folder is read), ordered by month."""
+    locations = _published(spark, data_dir)
+    return lookup_partition(spark, f"{locations.lookup_store}/report_time_sales", "report_time_sales", year)
+
+
 def customer_report_lookup(spark: SparkSession, data_dir: str, customer_id: int | None = None) -> DataFrame:
     """One customer's mart row read from the keyed lookup store (default: the top spender)."""
     locations = _published(spark, data_dir)

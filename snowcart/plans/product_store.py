@@ -55,7 +55,11 @@ def stale_rows(current: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 class KeyedProductReport:
-    """The product report table of the keyed store, kept as versioned Parquet."""
+    """The product report table of the keyed store, kept as versioned Parquet
+    in the store's layout: partitioned by category, clustered by rank and name."""
+
+    PARTITION = "category_name"
+    CLUSTERING = ["category_name", "sales_rank", "product_name"]
 
     def __init__(self, spark, root: str):
         self.table = VersionedTable(spark, root)
@@ -63,14 +67,17 @@ class KeyedProductReport:
     def current(self) -> DataFrame | None:
         return self.table.read(MART_SCHEMAS["report_product_sales"])
 
+    def _replace(self, rows: DataFrame) -> DataFrame:
+        return self.table.replace(rows.select(*COLUMNS), partition_by=self.PARTITION,
+                                  order=[F.col(c).asc_nulls_first() for c in self.CLUSTERING])
+
     def load(self, rows: DataFrame) -> DataFrame:
         """Set the table's contents (for a new store or a restore)."""
-        return self.table.replace(rows.select(*COLUMNS))
+        return self._replace(rows)
 
     def upsert(self, fresh: DataFrame) -> DataFrame:
         current = self.current()
-        result = _keyed(fresh) if current is None else upserted(current, fresh)
-        return self.table.replace(result)
+        return self._replace(_keyed(fresh) if current is None else upserted(current, fresh))
 
     def full_refresh(self, fresh: DataFrame) -> DataFrame:
-        return self.table.replace(refreshed(fresh))
+        return self._replace(refreshed(fresh))

@@ -91,10 +91,19 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root}/{version}")
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version, switch the pointer, return the stored rows."""
+    def replace(self, df: DataFrame, partition_by: str | None = None,
+                order: list | None = None) -> DataFrame:
+        """Write ``df`` as a new version (optionally partitioned by one column
+        and range-sorted by ``order`` within it), switch the pointer, and
+        return the stored rows."""
         version = f"v-{uuid.uuid4().hex[:16]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        schema = df.schema
+        if order:
+            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.root}/{version}")
         (self.spark.createDataFrame([(version,)], "value string")
          .coalesce(1).write.mode("overwrite").text(f"{self.root}/{self.POINTER}"))
-        return self.spark.read.parquet(f"{self.root}/{version}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{version}").select(*schema.fieldNames())

@@ -18,7 +18,7 @@ FOLDERS = ["sf0.001", "odd"]
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
-    got = [tuple(r) for r in getattr(catalog, SAME_AS.get(name, name))(spark, data_dir).collect()]
+    got = [tuple(r) for r in getattr(catalog, name if hasattr(catalog, name) else SAME_AS[name])(spark, data_dir).collect()]
     want = duck(data_dir).sql(SQL[name]).fetchall()
     assert same_rows(got, want), f"{name} differs on {folder}: {len(got)} rows vs {len(want)}"
 
