@@ -301,3 +301,24 @@ PRODUCT_REPORT_FOR_CATEGORY_SQL = _on_marts("""SELECT * FROM report_product_sale
   SELECT category_name FROM report_product_sales ORDER BY sales_rank, product_name NULLS FIRST,
          category_name NULLS FIRST LIMIT 1)
 ORDER BY sales_rank NULLS FIRST, product_name NULLS FIRST""")
+
+_REPORT_COLUMNS = ("product_name, category_name, total_quantity_sold, total_revenue, avg_rating, "
+                   "reviews_count, sales_rank")
+_FRESH = f""", fresh AS (SELECT {_REPORT_COLUMNS} FROM report_product_sales
+  WHERE category_name IS NOT NULL AND sales_rank IS NOT NULL AND product_name IS NOT NULL)
+"""
+
+PRODUCT_REPORT_FULL_REFRESH_SQL = _on_marts(_FRESH + "SELECT * FROM fresh")
+
+PRODUCT_REPORT_UPSERT_SQL = _on_marts(_FRESH + f"""SELECT * FROM fresh
+UNION ALL
+SELECT {_REPORT_COLUMNS} FROM prior_product_report p WHERE NOT EXISTS (
+  SELECT 1 FROM fresh f WHERE f.category_name = p.category_name AND f.sales_rank = p.sales_rank
+                          AND f.product_name = p.product_name)""")
+
+STALE_LOOKUP_ROWS_SQL = _on_marts(f"""SELECT {_REPORT_COLUMNS},
+  CASE WHEN EXISTS (SELECT 1 FROM report_product_sales f WHERE f.product_name = p.product_name
+                    AND f.category_name = p.category_name) THEN 'rank_changed' ELSE 'not_in_report' END AS reason
+FROM prior_product_report p WHERE NOT EXISTS (
+  SELECT 1 FROM report_product_sales f WHERE f.category_name = p.category_name
+         AND f.sales_rank = p.sales_rank AND f.product_name = p.product_name)""")

@@ -21,6 +21,8 @@ SAME_AS = {
     "top_k": "top_products",
     "join_snowflake_chain": "fact_sales_wide",
     "join_anti_orphans": "check_foreign_keys",
+    "keyed_upsert_sink": "product_report_upsert",
+    "full_refresh": "product_report_full_refresh",
 }
 
 
