@@ -18,7 +18,7 @@ from snowcart.plans import etl
 from snowcart.plans.product_store import KeyedProductReport, stale_rows
 from snowcart.plans.warehouse import load_warehouse as _load_warehouse
 from snowcart.plans.warehouse import warehouse_counts
-from snowcart.schemas import MART_NAMES
+from snowcart.schemas import MART_NAMES, WAREHOUSE_TABLES
 from snowcart.sources import csv_files
 from snowcart.sources.report_stores import lookup_partition, read_lookup, read_sorted
 from snowcart.sources.tables import TableStore
@@ -391,12 +391,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     _load_warehouse(spark, ctx.warehouse.store.root)
     return spark.sql(" UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in etl_tables()))
-
-
-def etl_tables() -> list[str]:
-    from snowcart.schemas import WAREHOUSE_TABLES
-    return list(WAREHOUSE_TABLES)
+        f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in WAREHOUSE_TABLES))
 
 
 def sorted_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
