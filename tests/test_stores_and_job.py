@@ -19,6 +19,7 @@ SCHEMA = MART_SCHEMAS["report_product_sales"]
 
 
 def _report(spark, rows):
+    """Product report rows made up for the tests."""
     return spark.createDataFrame(rows, SCHEMA)
 
 
