@@ -16,23 +16,29 @@ folders partitioned by ``batch_id``:
 * ``records``     accepted records with their file name and arrival time,
 * ``batch_first`` each distinct record of the batch once, credited to the
   batch's first file holding it (by arrival, then name),
-* ``monthly``     per-batch sale count and exact revenue by sale month,
-* ``stores``      per-batch sale count, revenue and latest arrival by store.
-
-A replayed batch (after a stop between writing and committing) overwrites its
-own ``batch_id`` partition, and the "file seen before" test looks only at
-earlier batches, so results are exactly-once.  A file name processed in an
-earlier batch is skipped; a resent copy under another name is new.  Running
-totals are the sum of the per-batch rows, so late records simply add to old
-months, and nothing is dropped for lateness.
-
-Deduplication across batches is a second streaming query over
-``batch_first``: ``dropDuplicates`` keeps every record key seen so far in the
-checkpointed state store (no watermark, since no record is ever too late), so
-each batch costs work in proportion to its own size, not to the history.  With
-one batch file per trigger the first occurrence in stream order wins; a
-replayed batch file only repeats keys already in the state.  On a cluster, use
-the RocksDB state store provider for large key sets.
+
+and a one-row marker in ``commits`` records that batch ``batch_id`` is
+complete.  A replayed batch whose marker exists is skipped; one without a
+marker (a stop in the middle of writing) overwrites its own partitions before
+any downstream query runs again, so every output file is consumed once.  A
+file name processed in an earlier batch is skipped; a resent copy under
+another name is new.
+
+Three stateful streaming queries consume those outputs, each with its own
+checkpoint:
+
+* deduplication over ``batch_first``: ``dropDuplicates`` keeps every record
+  key seen so far in the state store (no watermark, since no record is ever
+  too late), so each batch costs work in proportion to its own size; with one
+  batch file per trigger the first occurrence in stream order wins;
+* running monthly totals over ``records``: a grouped aggregation by sale
+  month whose state absorbs late records into old months;
+* running store totals over ``records``: the same by (store name, e-mail).
+
+The aggregations run in complete mode and write the whole current result to
+``monthly_state`` / ``store_state`` on every trigger; both results are small
+(months, stores).  On a cluster, use the RocksDB state store provider for the
+large dedup key set.
 """
 
 from __future__ import annotations
@@ -62,13 +68,16 @@ def output_schemas() -> dict[str, T.StructType]:
         "records": T.StructType([*record, *batch]),
         "batch_first": T.StructType([*record, *batch]),
         "distinct": T.StructType(record),
-        "monthly": T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-                                 T.StructField("orders_count", T.LongType()), T.StructField("revenue", money),
-                                 *batch]),
-        "stores": T.StructType([T.StructField("store_name", T.StringType()),
-                                T.StructField("store_email", T.StringType()),
-                                T.StructField("orders_count", T.LongType()), T.StructField("revenue", money),
-                                T.StructField("last_arrival", T.TimestampType()), *batch]),
+        "monthly_state": T.StructType([T.StructField("year", T.IntegerType()),
+                                       T.StructField("month", T.IntegerType()),
+                                       T.StructField("orders_count", T.LongType()),
+                                       T.StructField("revenue", money)]),
+        "store_state": T.StructType([T.StructField("store_name", T.StringType()),
+                                     T.StructField("store_email", T.StringType()),
+                                     T.StructField("orders_count", T.LongType()),
+                                     T.StructField("revenue", money),
+                                     T.StructField("last_arrival", T.TimestampType())]),
+        "commits": T.StructType([T.StructField("files", T.LongType()), *batch]),
     }
 
 
@@ -129,7 +138,12 @@ class DeliveredFileStream:
 
     # -- one micro-batch --------------------------------------------------------------
 
+    def _committed(self, batch_id: int) -> bool:
+        return self.read("commits").where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
+        if self._committed(batch_id):
+            return
         seen_files = self._earlier("files", batch_id)
         if seen_files is not None:
             lines = lines.join(seen_files.select("file_name").distinct(), "file_name", "left_anti")
@@ -140,8 +154,7 @@ class DeliveredFileStream:
             self._write(report, "files", batch_id)
             self._write(accepted, "records", batch_id)
             self._write(batch_first(accepted).coalesce(1), "batch_first", batch_id)
-            self._write(monthly_totals(accepted), "monthly", batch_id)
-            self._write(store_totals(accepted), "stores", batch_id)
+            self._write(report.agg(F.count(F.lit(1)).alias("files")), "commits", batch_id)
         finally:
             parsed.unpersist()
 
@@ -172,9 +185,33 @@ class DeliveredFileStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
+    def _records_stream(self) -> DataFrame:
+        return self.spark.readStream.schema(output_schemas()["records"]).parquet(self.path("records"))
+
+    def _start_totals(self, name: str, totals: DataFrame, available_now: bool) -> StreamingQuery:
+        target = self.path(name)
+
+        def store(result: DataFrame, _: int) -> None:
+            result.write.mode("overwrite").parquet(target)
+
+        writer = (totals.writeStream.outputMode("complete").foreachBatch(store)
+                  .option("checkpointLocation", f"{self.root}/checkpoint_{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+        return writer.start()
+
+    def start_monthly(self, available_now: bool = True) -> StreamingQuery:
+        """Running sale count and revenue per sale month, kept in streaming state."""
+        return self._start_totals("monthly_state", monthly_totals(self._records_stream()), available_now)
+
+    def start_stores(self, available_now: bool = True) -> StreamingQuery:
+        """Running sale count, revenue and latest arrival per store, kept in streaming state."""
+        return self._start_totals("store_state", store_totals(self._records_stream()), available_now)
+
     def run_available(self) -> None:
         """Process every landed file not processed yet, then return."""
-        for start in (self.start, self.start_dedup):
+        for start in (self.start, self.start_dedup, self.start_monthly, self.start_stores):
+            if start != self.start and self.read("commits").limit(1).count() == 0:
+                break  # nothing ingested yet: the downstream queries have no input
             query = start(available_now=True)
             query.awaitTermination()
             if query.exception() is not None:
@@ -221,14 +258,12 @@ def rejected_files(stream: DeliveredFileStream) -> DataFrame:
 
 def running_monthly_revenue(stream: DeliveredFileStream) -> DataFrame:
     """Current sale count and revenue per sale month."""
-    return (stream.read("monthly").groupBy("year", "month")
-            .agg(F.sum("orders_count").cast("bigint").alias("orders_count"),
-                 F.sum("revenue").cast("double").alias("total_revenue")))
+    return stream.read("monthly_state").select(
+        "year", "month", "orders_count", F.col("revenue").cast("double").alias("total_revenue"))
 
 
 def running_store_revenue(stream: DeliveredFileStream) -> DataFrame:
     """Current sale count, revenue and latest contributing arrival per store."""
-    return (stream.read("stores").groupBy("store_name", "store_email")
-            .agg(F.sum("orders_count").cast("bigint").alias("orders_count"),
-                 F.sum("revenue").cast("double").alias("total_revenue"),
-                 F.max("last_arrival").cast(T.TimestampType()).alias("last_arrival")))
+    return stream.read("store_state").select(
+        "store_name", "store_email", "orders_count", F.col("revenue").cast("double").alias("total_revenue"),
+        "last_arrival")

@@ -253,3 +253,17 @@ def test_ingested_values_match_brute_force_parser(spark, data_root):
 def _row_key(row):
     """Sort key that keeps NULLs apart from values of any type."""
     return tuple((x is None, str(x)) for x in row)
+
+
+def test_replayed_batches_write_once(spark):
+    root = tempfile.mkdtemp(prefix="snowcart-replay-")
+    stream = fs.DeliveredFileStream(spark, f"{root}/landing", f"{root}/out")
+    batch = spark.createDataFrame(_lines({"r1.csv": [HEADER, _record(id=1), _record(id=2)]}), CSV_LINES_SCHEMA)
+    stream.process_batch(batch, 0)
+    stream.process_batch(batch, 0)  # a replay of a committed batch is skipped
+    assert stream.read("records").count() == 2
+    # A stop after writing records but before the commit marker: the replay rewrites the batch.
+    more = spark.createDataFrame(_lines({"r2.csv": [HEADER, _record(id=3)]}), CSV_LINES_SCHEMA)
+    stream._write(csv_files.csv_ingest(more).withColumn("arrived_at", F.current_timestamp()), "records", 1)
+    stream.process_batch(more, 1)
+    assert sorted(r.id for r in stream.read("records").collect()) == [1, 2, 3]
