@@ -211,17 +211,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every accepted delivered file, typed as staging, with file_name."""
-    return csv_files.csv_ingest(_lines(spark, data_dir))
+    rows, _ = _ctx(spark, data_dir).delivered()
+    return rows.drop("arrived_at")
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation report of every delivered file."""
-    return csv_files.ingest_lines(_lines(spark, data_dir))[1]
+    return _ctx(spark, data_dir).delivered()[1]
 
 
 def late_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted file, records whose sale date is long before the file arrived."""
-    return csv_files.late_csv_records(_lines(spark, data_dir))
+    return csv_files.late_records(*_ctx(spark, data_dir).delivered())
 
 
 # --- publishing and the whole job --------------------------------------------------------------

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowcart.plans.marts import compute_marts
 from snowcart.plans.warehouse import Warehouse, build_warehouse
 from snowcart.settings import new_work_dir
+from snowcart.sources.csv_files import ingest_lines
 from snowcart.sources.staging import read_staging_parquet, read_table
 from snowcart.sources.tables import TableStore
 
@@ -29,6 +30,7 @@ class BuildContext:
     _warehouse: Warehouse | None = None
     _marts: dict[str, DataFrame] | None = None
     published_at: object | None = None  # JobLocations of the published stores, once published
+    _delivered: tuple[DataFrame, DataFrame] | None = None
     _lock: threading.Lock = field(default_factory=threading.Lock)
 
     def table(self, name: str) -> DataFrame:
@@ -56,6 +58,16 @@ class BuildContext:
     def mart(self, name: str) -> DataFrame:
         return self.marts()[name]
 
+    def delivered(self) -> tuple[DataFrame, DataFrame]:
+        """The delivered CSV files of the folder, parsed and validated once:
+        (accepted rows with file_name and arrived_at, per-file report)."""
+        with self._lock:
+            if self._delivered is None:
+                store = TableStore(self.spark, f"{self.root}/delivered")
+                rows, report = ingest_lines(self.table("mock_csv_lines"))
+                self._delivered = (store.write(rows, "accepted_records"), store.write(report, "file_report"))
+            return self._delivered
+
     def work_dir(self, purpose: str) -> str:
         return new_work_dir(self.spark, purpose)
 

@@ -185,7 +185,11 @@ def late_csv_records(lines: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Per accepted file: records, records with a parsable sale date, records
     more than ``max_lag_days`` older than the file's arrival, and the largest
     lag (an accepted file without records reports zeros)."""
-    rows, report = ingest_lines(lines)
+    return late_records(*ingest_lines(lines), max_lag_days=max_lag_days)
+
+
+def late_records(rows: DataFrame, report: DataFrame, max_lag_days: int = 30) -> DataFrame:
+    """``late_csv_records`` from already parsed rows and their file report."""
     lag = F.datediff(utc_date("arrived_at"), parse_mdy("sale_date"))
     per_file = (rows.groupBy("file_name")
                 .agg(F.count(lag).alias("dated_records"),
