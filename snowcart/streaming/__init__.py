@@ -1,0 +1 @@
+"""Continuous ingest of delivered CSV files with Structured Streaming."""
