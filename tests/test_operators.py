@@ -103,3 +103,20 @@ def test_exact_avg_keeps_precision(spark):
     got = [r.a for r in df.select(exact_avg((F.col("cents") / 100).cast("decimal(18,2)"), "n").alias("a"))
            .collect()]
     assert got == [53.6671875, pytest.approx(1 / 300, rel=1e-15)]
+
+
+def test_distributed_numbering_with_a_huge_group_of_copies(spark):
+    """Two thirds of the rows are identical: the salt spreads them over
+    several ranges, ids stay gapless, and the copies stay consecutive."""
+    copies = [(7, "same")] * 4000
+    others = [(i, f"v{i}") for i in range(2000)]
+    df = spark.createDataFrame(copies + others, "k int, s string").repartition(8)
+    out = number_rows(df, [F.col("k").asc(), F.col("s").asc()], "n", tempfile.mkdtemp(),
+                      id_type="long", split_ties=True)
+    rows = sorted(out.collect(), key=lambda r: r.n)
+    assert [r.n for r in rows] == list(range(1, 6001))
+    keys = [(r.k, r.s) for r in rows]
+    assert keys == sorted(keys)
+    ranked = rank_desc(df, "k", "r", tempfile.mkdtemp())
+    ranks = {r.r for r in ranked.where(F.col("k") == 7).collect()}
+    assert ranks == {1 + len([1 for i, _ in others if i > 7])}
