@@ -133,3 +133,13 @@ def test_lookup_store_queries_equal_mart_filters(spark, data_root):
     want = ctx.mart("report_store_sales").where(F.col("country") == country)
     assert sorted(got, key=str) == sorted(map(tuple, want.collect()), key=str)
     assert [r[6] for r in got] == sorted(r[6] for r in got)
+
+
+def test_command_line_runs_the_job(spark, data_root, capsys):
+    from snowcart.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="snowcart-cli-")
+    assert main(["run", "--staging", f"{data_root}/sf0.001/mock_data.parquet", "--root", root]) == 0
+    printed = dict(line.split() for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == {"source_rows", "fact_rows", *MART_NAMES}
+    assert int(printed["source_rows"]) >= int(printed["fact_rows"]) > 0
