@@ -29,8 +29,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
-    DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, StringStartsWith,
-    WriterCommitMessage,
+    DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull,
+    StringStartsWith, WriterCommitMessage,
 )
 from pyspark.sql.window import Window
 
@@ -109,7 +109,7 @@ class WarcReader(DataSourceReader):
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for f in filters:
-            if isinstance(f, (EqualTo, In, StringStartsWith)) and len(f.attribute) == 1 and f.attribute[0] in FIELDS:
+            if isinstance(f, (EqualTo, In, IsNotNull, StringStartsWith)) and len(f.attribute) == 1 and f.attribute[0] in FIELDS:
                 self.wanted.append(f)
             else:
                 yield f
@@ -130,8 +130,11 @@ class WarcReader(DataSourceReader):
     def _passes(self, fields: dict[str, str]) -> bool:
         for f in self.wanted:
             value = _value(f.attribute[0], fields)
-            if value is None or not (value == f.value if isinstance(f, EqualTo) else value in f.value
-                                     if isinstance(f, In) else value.startswith(f.value)):
+            if value is None:
+                return False
+            if isinstance(f, EqualTo) and value != f.value or isinstance(f, In) and value not in f.value:
+                return False
+            if isinstance(f, StringStartsWith) and not value.startswith(f.value):
                 return False
         return True
 
