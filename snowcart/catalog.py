@@ -67,8 +67,10 @@ fact_sales = _wh_table("fact_sales")
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the 16 warehouse tables; one row per table with its row count."""
-    return warehouse_counts(_ctx(spark, data_dir).warehouse)
+    """Build and store the 16 warehouse tables; one row per table with its row count.
+
+    Always builds anew, whatever this session has built before."""
+    return warehouse_counts(_ctx(spark, data_dir).rebuild())
 
 
 # --- marts ----------------------------------------------------------------------
@@ -238,6 +240,7 @@ def _published(spark: SparkSession, data_dir: str) -> etl.JobLocations:
 
 def marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six marts to the sorted and the keyed store; rows stored per mart and store."""
+    _ctx(spark, data_dir).published_at = None  # publish again, also where an earlier job has
     locations = _published(spark, data_dir)
     counts = checks.check_mart_counts(spark, _read_back(spark, locations))
     return counts.select("table_name", "sink", "row_count")

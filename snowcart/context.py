@@ -2,7 +2,7 @@
 
 A data folder holds the raw tables (``mock_data.parquet`` and friends).  The
 warehouse and the marts built from it are stored once per Spark application and
-data folder, under the shared checkpoint root, and every question reuses the
+state of the data folder, under the shared checkpoint root, and every question reuses the
 stored tables instead of re-planning the build.
 """
 
@@ -19,7 +19,9 @@ from snowcart.plans.warehouse import Warehouse, build_warehouse
 from snowcart.settings import new_work_dir
 from snowcart.sources.csv_files import ingest_lines
 from snowcart.sources.staging import read_staging_parquet, read_table
-from snowcart.sources.tables import TableStore
+from snowcart.sources.tables import TableStore, if_present
+
+INPUTS = ["mock_data", "mock_csv_lines", "prior_product_report"]
 
 
 @dataclass
@@ -27,6 +29,7 @@ class BuildContext:
     spark: SparkSession
     data_dir: str
     root: str
+    files: frozenset = frozenset()
     _warehouse: Warehouse | None = None
     _marts: dict[str, DataFrame] | None = None
     published_at: object | None = None  # JobLocations of the published stores, once published
@@ -48,6 +51,13 @@ class BuildContext:
                 self._warehouse = build_warehouse(self.staging(), store)
             return self._warehouse
 
+    def rebuild(self) -> Warehouse:
+        """Build the warehouse anew, in a new folder, and forget what came from the old one."""
+        with self._lock:
+            self.root = new_work_dir(self.spark, "build")
+            self._warehouse = self._marts = self.published_at = None
+        return self.warehouse
+
     def marts(self) -> dict[str, DataFrame]:
         wh = self.warehouse
         with self._lock:
@@ -76,13 +86,25 @@ _CONTEXTS: dict[tuple[str, str], BuildContext] = {}
 _GUARD = threading.Lock()
 
 
+def _files(spark: SparkSession, data_dir: str) -> frozenset:
+    """Path, size and time of every input file; their contents aren't read."""
+    files = set()
+    for name in INPUTS:
+        found = if_present(lambda: spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                           .load(f"{data_dir}/{name}.parquet"))
+        if found is not None:
+            files |= {tuple(r) for r in found.select("path", "length", "modificationTime").collect()}
+    return frozenset(files)
+
+
 def context_for(spark: SparkSession, data_dir: str) -> BuildContext:
-    """The build context of this Spark application and data folder."""
+    """The build context of this Spark application and data folder: a new one
+    whenever an input file has changed."""
     data_dir = os.path.abspath(data_dir) if "://" not in data_dir else data_dir.rstrip("/")
     key = (spark.sparkContext.applicationId, data_dir)
     with _GUARD:
-        ctx = _CONTEXTS.get(key)
-        if ctx is None:
-            ctx = BuildContext(spark, data_dir, new_work_dir(spark, "build"))
+        ctx, files = _CONTEXTS.get(key), _files(spark, data_dir)
+        if ctx is None or ctx.files != files:
+            ctx = BuildContext(spark, data_dir, new_work_dir(spark, "build"), files)
             _CONTEXTS[key] = ctx
         return ctx

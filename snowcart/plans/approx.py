@@ -1,5 +1,5 @@
 """Approximate answers with bounded memory: HyperLogLog++ distinct counts,
-Greenwald-Khanna style percentiles and a mergeable frequent-items summary.
+Greenwald-Khanna style percentiles and frequent-items sketches.
 Each keeps a fixed-size sketch per group and task, so a group that holds a
 third of all rows costs the same memory as a small one."""
 
@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowcart.operators.heavy_hitters import heavy_hitters
 from snowcart.plans.warehouse import Warehouse
 
 # Relative standard deviation of the distinct-count sketches: 1.5% keeps the
@@ -42,9 +41,18 @@ def approx_distinct_products_by_month(wh: Warehouse) -> DataFrame:
             .agg(F.approx_count_distinct("product_id", DISTINCT_RSD).alias("products")))
 
 
-def approx_heavy_hitter_products(staging: DataFrame, phi: float = 0.01, eps: float = 0.0005) -> DataFrame:
-    """Products on at least ``phi`` of the staging rows with a product id,
-    found with a bounded-memory frequent-items summary."""
-    rows = staging.where(F.col("sale_product_id").isNotNull())
-    return (heavy_hitters(rows, "sale_product_id", phi, eps)
-            .select(F.col("value").cast("int").alias("product_id"), "rows_estimate"))
+def frequent_items(rows: DataFrame, column: str, phi: float) -> DataFrame:
+    """(value, rows_estimate) of the values on at least ``phi`` of the non-NULL
+    rows.  With 100 / phi counters, counts are off by less than phi / 25 of all
+    rows; values just below the limit may be included."""
+    top = F.expr(f"approx_top_k({column}, {int(1.25 / phi)}, {int(100 / phi)})")
+    return (rows.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+            .select("rows", F.inline("top"))
+            .where(F.col("count") >= 0.95 * phi * F.col("rows"))
+            .select(F.col("item").alias("value"), F.col("count").alias("rows_estimate")))
+
+
+def approx_heavy_hitter_products(staging: DataFrame, phi: float = 0.01) -> DataFrame:
+    """Products on at least ``phi`` of the staging rows with a product id, found
+    in one pass with a frequent-items sketch of fixed size."""
+    return frequent_items(staging, "sale_product_id", phi).select(F.col("value").cast("int").alias("product_id"), "rows_estimate")

@@ -48,7 +48,7 @@ SURROGATE_SCHEMA = T.StructType([
 
 def check_surrogate_keys(wh: Warehouse) -> DataFrame:
     """For each numbered table: row count, smallest and largest id, distinct ids,
-    and ok when the ids are exactly 1..N."""
+    and ok when the ids are exactly 1..N (an empty table has none, so it isn't ok)."""
     parts = []
     for table, key in NUMBERED_TABLES.items():
         parts.append(wh.table(table).agg(
@@ -58,9 +58,8 @@ def check_surrogate_keys(wh: Warehouse) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    ok = ((F.col("row_count") == 0) & F.col("min_id").isNull()) | (
-        (F.col("min_id") == 1) & (F.col("max_id") == F.col("row_count"))
-        & (F.col("distinct_ids") == F.col("row_count")))
+    ok = ((F.col("min_id") == 1) & (F.col("max_id") == F.col("row_count"))
+          & (F.col("distinct_ids") == F.col("row_count")))
     return out.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
 

@@ -74,9 +74,10 @@ def product_monthly_units(wh: Warehouse) -> DataFrame:
 
 
 def product_demand_forecast(wh: Warehouse, history_months: int = 12) -> DataFrame:
-    """Next-month units per product from its last ``history_months`` months.
+    """Next-month units of every product that ever sold, from its last
+    ``history_months`` months.
 
-    Months without sales count as zero.  The forecast is the least-squares
+    Months without sales count as zero, also where that is all of them.  The forecast is the least-squares
     trend over the window evaluated one month after the last month of the
     whole fact, floored at zero; ``baseline`` is the window's monthly mean.
     Each product's fit is a handful of sums, so this is one group-by."""
@@ -84,7 +85,7 @@ def product_demand_forecast(wh: Warehouse, history_months: int = 12) -> DataFram
         raise ValueError("a trend needs a history of at least two months")
     units = product_monthly_units(wh)
     last = units.select(F.max("month_index")).scalar()
-    window = units.where(F.col("month_index") > last - history_months)
+    recent = F.col("month_index") > last - history_months
     x = (F.col("month_index") - last).cast("double")
     y = F.coalesce(F.col("units"), F.lit(0)).cast("double")
     n = float(history_months)
@@ -92,8 +93,9 @@ def product_demand_forecast(wh: Warehouse, history_months: int = 12) -> DataFram
     # with y only over months with sales.
     xs = [float(i) for i in range(-history_months + 1, 1)]
     sx, sxx = sum(xs), sum(v * v for v in xs)
-    g = window.groupBy("product_id").agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
-                                         F.count(F.lit(1)).alias("months_with_sales"))
+    g = units.groupBy("product_id").agg(F.sum(F.when(recent, y).otherwise(0.0)).alias("sy"),
+                                        F.sum(F.when(recent, x * y).otherwise(0.0)).alias("sxy"),
+                                        F.count(F.when(recent, 1)).alias("months_with_sales"))
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
     forecast = F.greatest(intercept + slope * F.lit(1.0), F.lit(0.0))

@@ -33,7 +33,8 @@ def staging_column_profile(staging: DataFrame) -> DataFrame:
     pairs = _pairs(staging, names, lambda c: F.col(c).cast("string"))
     counted = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     is_text = F.col("column_name").isin(*sorted(text))
-    return (counted.groupBy("column_name")
+    every = staging.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return (F.broadcast(every).join(counted, "column_name", "left").groupBy("column_name")
             .agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0))
                  .cast("bigint").alias("null_count"),
                  F.coalesce(F.sum(F.when(is_text & (F.col("value") == ""), F.col("_n"))), F.lit(0))

@@ -10,6 +10,7 @@ no such folder (a laptop or a unit test) do we create one.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -20,11 +21,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data, read from the session.
 
     Sets a fresh local folder as the checkpoint directory only when the session
-    names none, which happens in local runs and tests.
+    names none in a local run; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="snowcart-ckpt-")
         spark.sparkContext.setCheckpointDir(root)

@@ -33,8 +33,8 @@ _BAD = "_corrupt_record"
 # field stays ''.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
                "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
-INT_TEXT = r"^-?[0-9]+$"
-FLOAT_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+INT_TEXT = r"^-?[0-9]+\z"
+FLOAT_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 _TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in STAGING_SCHEMA.fields]
                             + [T.StructField(_BAD, T.StringType())])

@@ -8,11 +8,26 @@ build, and a lost executor loses nothing that is already written.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None where the path doesn't exist yet.
+
+    Any other error is raised: unreadable data isn't missing data."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class TableStore:
     """Parquet tables ``<root>/<name>`` written with overwrite and read by name."""
 
@@ -54,33 +69,34 @@ class TableStore:
         return self._counts[name]
 
     def exists(self, name: str) -> bool:
-        try:
-            self.read(name).schema
-            return True
-        except Exception:
-            return False
+        return if_present(lambda: self.read(name)) is not None
 
 
 class VersionedTable:
     """A table that is replaced by writing a new version and then switching.
 
-    Readers follow a small pointer file to the current version, so a reader
-    never sees a half-written table, and a new version may be computed from the
-    current one (Parquet cannot be overwritten while it is being read).
+    A small log names every version in order, and readers follow its last entry,
+    so a reader never sees a half-written table, and a new version may be computed
+    from the current one (Parquet cannot be overwritten while it is being read).
+    Entries are only added: there is no moment without a current version.
     """
 
-    POINTER = "_current"
+    LOG = "_versions"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _last_entry(self) -> tuple[int, str] | None:
+        log = if_present(lambda: self.spark.read.schema("number long, version string").json(f"{self.root}/{self.LOG}"))
+        row = None if log is None else log.orderBy(F.desc("number")).first()
+        if log is not None and (row is None or row["version"] is None):
+            raise ValueError(f"the version log of {self.root} can't be read")
+        return None if row is None else (row["number"], row["version"])
+
     def current_version(self) -> str | None:
-        try:
-            row = self.spark.read.text(f"{self.root}/{self.POINTER}").first()
-        except Exception:
-            return None
-        return row[0] if row else None
+        entry = self._last_entry()
+        return None if entry is None else entry[1]
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         version = self.current_version()
@@ -94,9 +110,9 @@ class VersionedTable:
     def replace(self, df: DataFrame, partition_by: str | None = None,
                 order: list | None = None) -> DataFrame:
         """Write ``df`` as a new version (optionally partitioned by one column
-        and range-sorted by ``order`` within it), switch the pointer, and
+        and range-sorted by ``order`` within it), add it to the log, and
         return the stored rows."""
-        version = f"v-{uuid.uuid4().hex[:16]}"
+        version, last = f"v-{uuid.uuid4().hex[:16]}", self._last_entry()
         schema = df.schema
         if order:
             df = df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -104,6 +120,6 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{self.root}/{version}")
-        (self.spark.createDataFrame([(version,)], "value string")
-         .coalesce(1).write.mode("overwrite").text(f"{self.root}/{self.POINTER}"))
+        (self.spark.createDataFrame([(1 if last is None else last[0] + 1, version)], "number long, version string")
+         .coalesce(1).write.mode("append").json(f"{self.root}/{self.LOG}"))
         return self.spark.read.schema(schema).parquet(f"{self.root}/{version}").select(*schema.fieldNames())

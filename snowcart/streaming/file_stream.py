@@ -51,6 +51,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snowcart.functions import cents, parse_mdy
 from snowcart.schemas import CSV_LINES_SCHEMA, STAGING_NAMES, STAGING_SCHEMA
 from snowcart.sources import csv_files
+from snowcart.sources.tables import if_present
 
 def output_schemas() -> dict[str, T.StructType]:
     """Schemas of the stream's outputs as stored (batch outputs carry batch_id)."""
@@ -122,19 +123,14 @@ class DeliveredFileStream:
     def _earlier(self, output: str, batch_id: int) -> DataFrame | None:
         if batch_id == 0:
             return None
-        try:
-            df = self.spark.read.parquet(self.path(output))
-        except Exception:
-            return None
-        return df.where(F.col("batch_id") < batch_id)
+        df = if_present(lambda: self.spark.read.parquet(self.path(output)))
+        return None if df is None else df.where(F.col("batch_id") < batch_id)
 
     def read(self, output: str) -> DataFrame:
         """Rows of one output so far (no rows before the first batch)."""
         schema = output_schemas()[output]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(output))
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        stored = if_present(lambda: self.spark.read.schema(schema).parquet(self.path(output)))
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     # -- one micro-batch --------------------------------------------------------------
 
@@ -153,7 +149,7 @@ class DeliveredFileStream:
             accepted = csv_files.accepted_records(parsed)
             self._write(report, "files", batch_id)
             self._write(accepted, "records", batch_id)
-            self._write(batch_first(accepted).coalesce(1), "batch_first", batch_id)
+            self._write(batch_first(accepted), "batch_first", batch_id)
             self._write(report.agg(F.count(F.lit(1)).alias("files")), "commits", batch_id)
         finally:
             parsed.unpersist()

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from snowcart.functions import exact_avg, parse_mdy
 from snowcart.operators import first_rows, number_rows, rank_desc, safe_corr
-from snowcart.operators.heavy_hitters import heavy_hitters
+from snowcart.plans.approx import frequent_items
 
 
 def _values(n, seed):
@@ -73,11 +73,11 @@ def test_safe_corr_matches_numpy_and_degenerates_to_zero(spark):
 
 def test_heavy_hitters_finds_all_frequent_items(spark):
     rng = random.Random(5)
-    values = [7] * 3000 + [11] * 150 + [rng.randint(100, 5000) for _ in range(9000)]
+    values = [7] * 9000 + [11] * 900 + [rng.randint(100, 40_000) for _ in range(60_000)] + [13] * 900
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "p int").repartition(6)
     n = len(values)
-    got = {r.value: r.rows_estimate for r in heavy_hitters(df, "p", 0.01, 0.001).collect()}
+    got = {r.value: r.rows_estimate for r in frequent_items(df, "p", 0.01).collect()}
     counts = {}
     for v in values:
         counts[v] = counts.get(v, 0) + 1

@@ -143,3 +143,50 @@ def test_command_line_runs_the_job(spark, data_root, capsys):
     printed = dict(line.split() for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == {"source_rows", "fact_rows", *MART_NAMES}
     assert int(printed["source_rows"]) >= int(printed["fact_rows"]) > 0
+
+
+def test_unreadable_version_log_is_no_empty_table(spark, tmp_path):
+    from snowcart.sources.tables import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    assert table.read() is None
+    table.replace(spark.range(3))
+    table.replace(table.read().where("id > 0"))
+    assert sorted(r.id for r in table.read().collect()) == [1, 2]
+    for part in (tmp_path / "t" / VersionedTable.LOG).glob("part-*"):
+        part.write_text("damaged\n")
+    with pytest.raises(Exception, match="can't be read|error while reading"):
+        table.read()
+
+
+def test_replaced_input_is_built_again(spark, data_root, tmp_path):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/mock_data.parquet")
+    path = str(tmp_path / "mock_data.parquet")
+    raw.write.parquet(path)
+    assert catalog.check_row_counts(spark, str(tmp_path)).first().source_rows == raw.count()
+    raw.limit(100).write.mode("overwrite").parquet(path)
+    counts = catalog.check_row_counts(spark, str(tmp_path)).first()
+    assert counts.source_rows == 100 and 0 < counts.fact_rows <= 100
+    built = {r.table_name: r.row_count for r in catalog.warehouse_build(spark, str(tmp_path)).collect()}
+    assert built["fact_sales"] == counts.fact_rows
+    raw.limit(0).write.mode("overwrite").parquet(path)
+    assert catalog.staging_column_profile(spark, str(tmp_path)).count() == 50
+    assert not any(r.ok for r in catalog.check_surrogate_keys(spark, str(tmp_path)).collect())
+
+
+def test_every_sold_product_gets_a_forecast(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    sold = {r.product_id for r in catalog.fact_sales(spark, folder).select("product_id").distinct().collect()}
+    rows = catalog.product_demand_forecast(spark, folder).collect()
+    assert {r.product_id for r in rows} == sold
+    assert all(r.forecast_units == r.baseline == 0 for r in rows if not r.months_with_sales)
+
+
+def test_number_with_a_line_break_is_malformed(spark):
+    from pyspark.sql import functions as F
+
+    from snowcart.sources.csv_files import FLOAT_TEXT, INT_TEXT
+
+    df = spark.createDataFrame([("7",), ("7\n",), ("-7",)], "x string")
+    assert [tuple(r) for r in df.select(F.col("x").rlike(INT_TEXT), F.col("x").rlike(FLOAT_TEXT)).collect()] == [
+        (True, True), (False, False), (True, True)]
