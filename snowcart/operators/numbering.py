@@ -9,10 +9,10 @@ partition gives one small row per partition; their running totals are the
 offsets that turn local positions into global ids.  Everything stays in the JVM
 and the only shuffle is the range partitioning itself.
 
-Ranks pre-aggregate: ties are collapsed to their first global position by a
-partially aggregated ``min`` and joined back, so one measure value that holds a
-third of all rows neither lands in one task nor gets sorted there (a salt column
-spreads equal values over several ranges).
+Ranks are taken inside each range.  A salt column spreads equal values over
+several ranges, so one measure value that holds a third of all rows doesn't land
+in one task; the rank of a value that continues from the range before is carried
+over from one small row per range.
 """
 
 from __future__ import annotations
@@ -87,10 +87,32 @@ def rank_desc(df: DataFrame, measure: str, rank_col: str, scratch_dir: str,
     if rows is not None and rows <= SINGLE_TASK_ROWS:
         return df.withColumn(rank_col, F.rank().over(
             Window.orderBy(F.col(measure).desc_nulls_last())).cast("int"))
-    gpos = "_rk_gpos"
-    numbered = number_rows(df, [F.col(measure).desc_nulls_last()], gpos, scratch_dir,
-                           id_type="long", split_ties=True)
-    firsts = (numbered.groupBy(F.col(measure).alias("_rk_value"))
-              .agg(F.min(gpos).cast("int").alias(rank_col)))
-    return (numbered.join(firsts, numbered[measure].eqNullSafe(firsts["_rk_value"]))
-            .drop("_rk_value", gpos))
+    order = F.col(measure).desc_nulls_last()
+    pinned = _pinned_positions(df, [order], scratch_dir, split_ties=True)
+    before, first_rank = _range_ranks(pinned, measure)
+    part = F.col(_PART) + 1
+    inside = F.rank().over(Window.partitionBy(_PART).orderBy(order))
+    rank = F.when(inside == 1, F.element_at(F.lit(first_rank).cast("array<bigint>"), part)).otherwise(
+        F.element_at(F.lit(before).cast("array<bigint>"), part) + inside)
+    return pinned.withColumn(rank_col, rank.cast("int")).drop(_PART, _POS, _SALT)
+
+
+def _range_ranks(pinned: DataFrame, measure: str) -> tuple[list[int], list[int]]:
+    """Per range: the rows in earlier ranges, and the rank of its first value,
+    which may have begun in an earlier range.  One small row per range is collected."""
+    values = pinned.groupBy(_PART, measure).agg(F.min(_POS).alias("at"), F.count(F.lit(1)).alias("n"))
+    value = F.struct("at", F.col(measure).alias("value"))
+    ranges = values.groupBy(_PART).agg(F.sum("n").alias("n"), F.min(value).alias("first"), F.max(value).alias("last"))
+    continued = F.col("first.value").eqNullSafe(F.lag("last.value").over(Window.orderBy(_PART)))
+    rows = ranges.select(_PART, "n", F.col("last.at").alias("last_at"), continued.alias("continued")).collect()
+    by_part = {r[_PART]: r for r in rows}
+    before, first_rank = [], []
+    total, last_rank = 0, None
+    for part in range(max(by_part, default=-1) + 1):
+        row = by_part.get(part)
+        before.append(total)
+        first_rank.append(last_rank if row and row["continued"] and last_rank else total + 1)
+        if row:
+            last_rank = total + row["last_at"] + 1 if row["last_at"] else first_rank[-1]
+            total += row["n"]
+    return before or [0], first_rank or [1]

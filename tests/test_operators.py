@@ -53,6 +53,18 @@ def test_rank_desc_matches_window_rank(spark, rows_known):
     assert got == want
 
 
+@pytest.mark.parametrize("common", [None, 0.5, 99.5])
+def test_rank_of_a_value_that_fills_several_ranges(spark, common):
+    """Most rows tie, at the top, in the middle or as NULLs at the end."""
+    values = [common] * 3000 + [float(i % 90) for i in range(300)]
+    df = spark.createDataFrame(list(enumerate(values)), "k int, v double").repartition(8)
+    ranked = rank_desc(df, "v", "r", tempfile.mkdtemp()).collect()
+    order = sorted(values, key=lambda v: (v is None, -(v or 0.0)))
+    first = {v: order.index(v) + 1 for v in set(values)}
+    assert len(ranked) == len(values)
+    assert all(r.r == first[r.v] for r in ranked)
+
+
 def test_first_rows_takes_smallest_with_nulls_first(spark):
     data = [(1, None, "z"), (1, 3, "a"), (1, None, "b"), (2, 5, None), (2, 5, "x"), (None, 9, "n"), (None, 8, "m")]
     df = spark.createDataFrame(data, "k int, id int, v string")
