@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowcart.plans.marts import compute_marts
 from snowcart.plans.warehouse import Warehouse, build_warehouse
 from snowcart.settings import new_work_dir
-from snowcart.sources.csv_files import ingest_lines
+from snowcart.sources.csv_files import accepted_records, file_report, parse_records, split_records
 from snowcart.sources.staging import read_staging_parquet, read_table
 from snowcart.sources.tables import TableStore, if_present
 
@@ -74,8 +74,9 @@ class BuildContext:
         with self._lock:
             if self._delivered is None:
                 store = TableStore(self.spark, f"{self.root}/delivered")
-                rows, report = ingest_lines(self.table("mock_csv_lines"))
-                self._delivered = (store.write(rows, "accepted_records"), store.write(report, "file_report"))
+                lines = self.table("mock_csv_lines")
+                parsed = store.write(parse_records(split_records(lines)), "parsed_records")
+                self._delivered = (accepted_records(parsed), store.write(file_report(lines, parsed), "file_report"))
             return self._delivered
 
     def work_dir(self, purpose: str) -> str:

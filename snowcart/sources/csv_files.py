@@ -4,9 +4,9 @@ Input is one row per physical line (file_name, line_no, arrived_at, line), as
 kept in the lines table, or as produced by :func:`read_csv_lines` from files on
 disk.  Parsing stays in the JVM:
 
-1. A line continues the previous record when the quotes before it are
-   unbalanced; a running sum of quote counts per file (in line order) finds
-   record starts, so a quoted field may span lines.
+1. A line continues the previous record when a quoted field is still open
+   before it, so a quoted field may span lines.  A quote inside an unquoted
+   field is text and opens nothing.
 2. Each record's lines are joined back with line breaks and parsed by
    ``from_csv`` against a declared all-text schema with a corrupt-record
    column, which flags records with the wrong number of fields.
@@ -19,7 +19,7 @@ disk.  Parsing stays in the JVM:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -75,28 +75,60 @@ def stream_csv_lines(spark: SparkSession, landing_dir: str, files_per_trigger: i
 CHUNK_LINES = 10_000
 
 
+def _ends_quoted(line: Column, quoted: bool) -> Column:
+    """1 if a line that begins inside (or outside) a quoted field ends inside one, else 0.
+
+    A quote opens a field only at its start; elsewhere in an unquoted field,
+    as in ``12" bowl``, it is text."""
+    unquoted, open_, closed, line_start = range(4)
+
+    def at_quote(state: Column, before: Column) -> Column:
+        opens = before.endswith(",") | ((state >= closed) & (before == ""))
+        return F.when(state == open_, closed).when(opens, open_).otherwise(unquoted)
+
+    parts = F.split(F.coalesce(line, F.lit("")), '"')
+    start = F.lit(open_ if quoted else line_start)
+    return (F.aggregate(F.slice(parts, F.lit(1), F.size(parts) - 1), start, at_quote) == open_).cast("int")
+
+
+def _running_state(rows: DataFrame, keys: list[str], order: str) -> tuple[DataFrame, Column]:
+    """``rows`` with ``_flips`` and ``_known``, and the state before each row that
+    its earlier rows in the group fix (NULL if none does).
+
+    A row either sets the state (``_sets``) or turns it over ``_flip`` times."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    running = (rows.withColumn("_flips", F.coalesce(F.sum("_flip").over(earlier), F.lit(0)))
+               .withColumn("_known", (F.col("_sets") + F.col("_flips")) % 2))
+    return running, F.last("_known", ignorenulls=True).over(earlier)
+
+
 def split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Group physical lines into CSV records.
 
     Returns (file_name, start_line, arrived_at, text, is_header); the record
-    starting at line 1 is the header.  A line starts a record when the quotes
-    on the file's earlier lines are balanced: a prefix sum of per-line quote
-    parities, computed per chunk of ``chunk_lines`` lines plus the sum of the
-    earlier chunks of the same file."""
+    starting at line 1 is the header.  A line starts a record unless a quoted
+    field is open where the line before it ends.  What a line does to that state
+    doesn't depend on other lines, so states follow from running sums per chunk
+    of ``chunk_lines`` lines and one row per earlier chunk of the same file."""
     col = F.col
     line = F.when(col("line_no") == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(col("line"))
-    odd = (F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2
-    marked = lines.select("file_name", "line_no", "arrived_at", line.alias("line"), odd.alias("_odd"),
-                          F.floor((col("line_no") - 1) / chunk_lines).alias("_chunk"))
-    # Quote parity before each chunk: one small row per (file, chunk).
-    chunk_odd = marked.groupBy("file_name", "_chunk").agg(F.sum("_odd").alias("_chunk_odd"))
+    marked = (lines.select("file_name", "line_no", "arrived_at", line.alias("line"),
+                           F.floor((col("line_no") - 1) / chunk_lines).alias("_chunk"))
+              .withColumn("_out", _ends_quoted(col("line"), False)).withColumn("_in", _ends_quoted(col("line"), True))
+              .withColumn("_sets", F.when(col("_out") == col("_in"), col("_out")))
+              .withColumn("_flip", F.when(col("_out") > col("_in"), 1).otherwise(0)).drop("_out", "_in"))
+    running, state = _running_state(marked, ["file_name", "_chunk"], "line_no")
+    # What each chunk as a whole does to the state: one small row per (file, chunk).
+    last = F.max_by("_known", F.when(col("_known").isNotNull(), col("line_no")))
+    chunks = (running.groupBy("file_name", "_chunk").agg(F.sum("_flip").alias("_total"), last.alias("_last"))
+              .withColumn("_sets", (col("_last") + col("_total")) % 2)
+              .withColumn("_flip", F.when(col("_last").isNull(), col("_total") % 2).otherwise(0)))
+    chunk_running, chunk_state = _running_state(chunks, ["file_name"], "_chunk")
+    chunk_base = chunk_running.select("file_name", "_chunk", (
+        (F.coalesce(chunk_state, F.lit(0)) + col("_flips")) % 2).alias("_base"))
     earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_base = chunk_odd.select("file_name", "_chunk",
-                                  F.coalesce(F.sum("_chunk_odd").over(earlier), F.lit(0)).alias("_base"))
-    in_chunk = (Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    starts = (marked.join(chunk_base, ["file_name", "_chunk"])
-              .withColumn("_open", (col("_base") + F.coalesce(F.sum("_odd").over(in_chunk), F.lit(0))) % 2)
+    starts = (running.join(chunk_base, ["file_name", "_chunk"])
+              .withColumn("_open", (F.coalesce(state, col("_base")) + col("_flips")) % 2)
               .withColumn("_start_here", F.when(col("_open") == 0, col("line_no"))))
     # The record a line belongs to starts at the latest start line at or before
     # it: a running maximum, again per chunk plus the earlier chunks' maximum.

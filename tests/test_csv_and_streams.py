@@ -70,6 +70,25 @@ def test_parse_keeps_quoting_and_rejects_bad_files(spark):
     assert (rep["b.csv"].bad_records, rep["b.csv"].first_bad_line, rep["b.csv"].accepted) == (1, 3, False)
 
 
+def test_stray_quotes_open_no_field(spark):
+    """Inch marks inside unquoted fields (made up for the test) are text; real
+    quoted line breaks around them still join lines."""
+    sizes = ['12" bowl', 'bowl 12"', '7" by 9"', 'a""b']
+    stray = [_record(id=i).replace("," + str(BASE["store_name"]) + ",", f",{size},", 1) for i, size in enumerate(sizes)]
+    joined = _record(id=9, product_description='Two lines, 5" wide\n"second", and more')
+    number = _record(id=8).replace(",30,", ',"30\n",', 1)
+    good = [HEADER, stray[0], *_split(joined), *stray[1:], *_split(joined), stray[0]]
+    files = {"good.csv": good, "number.csv": [HEADER, stray[0], *_split(number), stray[1]]}
+    lines = spark.createDataFrame(_lines(files), CSV_LINES_SCHEMA)
+    for chunk in (1, 2, 3, 100):
+        rows, report = csv_files.ingest_lines(lines, chunk_lines=chunk)
+        got = sorted((r.id, r.store_name, r.product_description) for r in rows.collect())
+        want = [(i, size, BASE["product_description"]) for i, size in [*enumerate(sizes), (0, sizes[0])]]
+        want += [(9, BASE["store_name"], 'Two lines, 5" wide\n"second", and more')] * 2
+        assert got == sorted(want)
+        assert {r.file_name: (r.records, r.bad_records) for r in report.collect()} == {"good.csv": (7, 0), "number.csv": (3, 1)}
+
+
 def test_wrong_field_count_is_malformed(spark):
     short = _record(id=4).rsplit(",", 1)[0]
     lines = spark.createDataFrame(_lines({"c.csv": [HEADER, short]}), CSV_LINES_SCHEMA)
