@@ -239,14 +239,17 @@ def page_records(pages: DataFrame) -> DataFrame:
     repeated rows of that page one is stored.  A NULL html is an empty payload.
     Payloads move once, dealt by digest and page, so copies don't pile up."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    keys = rows.where(F.length("payload") >= REVISIT_BYTES).select("digest", "page_id").groupBy("digest", "page_id").count()
+    # A key that is never NULL, so that numbering and join need the same dealing of the rows.
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit("none"))
+    rows = (pages.select("page_id", "url", payload.alias("payload"))
+            .withColumn("digest", F.sha1("payload")).withColumn("page", page))
+    keys = rows.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest", "page", "page_id").count()
     stored_at = keys.groupBy("digest").agg(F.max("page_id").alias("_holder"), F.sum("count").alias("_copies"))
     known = (keys.join(stored_at.where("_copies > 1"), "digest")
-             .select(F.col("digest").alias("_digest"), F.col("page_id").alias("_page"), "_holder"))
-    turn = F.row_number().over(Window.partitionBy("digest", "page_id").orderBy("url"))
-    joined = (rows.join(known, (F.col("digest") == F.col("_digest")) & F.col("page_id").eqNullSafe(F.col("_page")), "left")
-              .withColumn("_turn", turn))
+             .select(F.col("digest").alias("_digest"), F.col("page").alias("_page"), "_holder"))
+    turn = F.row_number().over(Window.partitionBy("digest", "page").orderBy("url"))
+    joined = rows.withColumn("_turn", turn).join(
+        known, (F.col("digest") == F.col("_digest")) & (F.col("page") == F.col("_page")), "left")
     again = F.col("_digest").isNotNull() & ~(F.col("page_id").eqNullSafe(F.col("_holder")) & (F.col("_turn") == 1))
 
     def urn(page: str, row: Column) -> Column:
