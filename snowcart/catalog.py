@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snowcart.context import context_for
 from snowcart.operators import rank_desc
-from snowcart.plans import approx, blocks, checks, insights, modeling, profiling, questions
+from snowcart.plans import approx, baskets, blocks, checks, cleansing, insights, modeling, profiling, questions
 from snowcart.plans import etl
-from snowcart.plans.product_store import KeyedProductReport, stale_rows
+from snowcart.plans.keyed_marts import KeyedMart, stale_rows, upsert_marts
+from snowcart.plans.marts import compute_marts
 from snowcart.plans.warehouse import load_warehouse as _load_warehouse
 from snowcart.plans.warehouse import warehouse_counts
 from snowcart.schemas import MART_NAMES, WAREHOUSE_TABLES
@@ -126,6 +127,8 @@ quality_report_for_category = _on_mart("report_product_quality", questions.quali
 report_any_rows = _on_mart("report_customer_sales", questions.report_any_rows)
 monthly_revenue_trend_fit = _on_mart("report_time_sales", modeling.monthly_revenue_trend_fit)
 
+revenue_seasonality = _on_mart("report_time_sales", modeling.revenue_seasonality)
+
 
 # --- analyses over the warehouse ------------------------------------------------------
 
@@ -142,6 +145,7 @@ sales_by_day_of_week = _on_warehouse(insights.sales_by_day_of_week)
 customer_age_bands = _on_warehouse(insights.customer_age_bands)
 customer_rfm = _on_warehouse(insights.customer_rfm)
 new_vs_returning_by_month = _on_warehouse(insights.new_vs_returning_by_month)
+customer_cohort_retention = _on_warehouse(insights.customer_cohort_retention)
 category_monthly_revenue = _on_warehouse(insights.category_monthly_revenue)
 supplier_product_mix = _on_warehouse(insights.supplier_product_mix)
 category_brand_cube = _on_warehouse(insights.category_brand_cube)
@@ -166,6 +170,18 @@ def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(spark, data_dir, df, "total_revenue", "revenue_rank", "seller_performance")
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that customers buy on the same day, with confidence and lift."""
+    ctx = _ctx(spark, data_dir)
+    return baskets.products_bought_together(ctx.warehouse, TableStore(spark, ctx.work_dir("baskets")))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each buying customer that they haven't bought yet."""
+    ctx = _ctx(spark, data_dir)
+    return baskets.product_recommendations(ctx.warehouse, TableStore(spark, ctx.work_dir("recommendations")))
+
+
 def unresolved_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows that never reach the fact, by the first lookup that fails."""
     ctx = _ctx(spark, data_dir)
@@ -201,10 +217,18 @@ invalid_date_values = _on_staging(profiling.invalid_date_values)
 country_spelling_variants = _on_staging(profiling.country_spelling_variants)
 product_attribute_conflicts = _on_staging(profiling.product_attribute_conflicts)
 customer_attribute_conflicts = _on_staging(profiling.customer_attribute_conflicts)
+product_price_history = _on_staging(insights.product_price_history)
 approx_customers_by_country = _on_staging(approx.approx_customers_by_country)
 approx_heavy_hitter_products = _on_staging(approx.approx_heavy_hitter_products)
 
 
+def staging_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging rows fit for a warehouse load, unified and without repeats;
+    rejected rows are stored beside them with a reason."""
+    ctx = _ctx(spark, data_dir)
+    return cleansing.cleanse_staging(ctx.staging(), TableStore(spark, ctx.work_dir("cleansed")))[0]
+
+
 # --- delivered CSV files ------------------------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,11 +342,21 @@ def append_batch_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
                                         etl.JobLocations.under(root))
 
 
+def marts_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the marts of staging plus the delivered records into a keyed store
+    that holds the marts of staging alone; what changed, per mart."""
+    ctx = _ctx(spark, data_dir)
+    root = ctx.work_dir("grown")
+    grown = ctx.staging().unionByName(ctx.delivered()[0].drop("file_name", "arrived_at"))
+    marts = compute_marts(etl.warehouse_build(grown, f"{root}/warehouse"), TableStore(spark, f"{root}/marts"))
+    return upsert_marts(spark, f"{root}/lookup_store", ctx.marts(), marts)
+
+
 # --- the keyed product report ------------------------------------------------------------------
 
-def _product_store(spark: SparkSession, data_dir: str) -> KeyedProductReport:
+def _product_store(spark: SparkSession, data_dir: str) -> KeyedMart:
     ctx = _ctx(spark, data_dir)
-    store = KeyedProductReport(spark, ctx.work_dir("product-report"))
+    store = KeyedMart(spark, ctx.work_dir("product-report"))
     store.load(ctx.table("prior_product_report"))
     return store
 

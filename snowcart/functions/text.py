@@ -20,3 +20,8 @@ def non_blank(c: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """True when the value is NULL or ''."""
     return ~non_blank(c)
+
+
+def trimmed(c: str | Column) -> Column:
+    """The text without leading and trailing white space (any Unicode space)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")

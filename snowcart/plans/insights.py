@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from snowcart.functions import cents, exact_avg, parse_mdy
+from snowcart.functions import cents, exact_avg, parse_mdy, two_decimals
 from snowcart.operators import broadcast_if_small
 from snowcart.plans.warehouse import Warehouse
 
@@ -143,6 +144,26 @@ def new_vs_returning_by_month(wh: Warehouse) -> DataFrame:
                  F.sum(F.when(~is_new, F.col("revenue"))).cast("double").alias("returning_revenue")))
 
 
+def customer_cohort_retention(wh: Warehouse) -> DataFrame:
+    """How many customers first seen in a month buy again in each later month,
+    and what they spend; months without buyers are included up to the fact's last."""
+    per_month = (_customer_days(wh)
+                 .groupBy("customer_id", (F.col("year") * 12 + F.col("month") - 1).alias("_month"))
+                 .agg(F.sum("revenue").alias("revenue")))
+    cohorts = per_month.groupBy("customer_id").agg(F.min("_month").alias("_cohort"))
+    active = (per_month.join(cohorts, "customer_id").groupBy("_cohort", "_month")
+              .agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue")))
+    last = per_month.select(F.max("_month")).scalar()
+    grid = (cohorts.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size")).withColumn("_last", last)
+            .select("_cohort", "cohort_size", F.explode(F.sequence("_cohort", "_last")).alias("_month")))
+    buyers = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["_cohort", "_month"], "left").select(
+        F.make_date(F.floor(F.col("_cohort") / 12).cast("int"), F.col("_cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("_month") - F.col("_cohort")).alias("months_since"), "cohort_size",
+        buyers.alias("active_customers"), (buyers / F.col("cohort_size")).alias("retention"),
+        F.coalesce(_money("revenue"), F.lit(0.0)).alias("revenue"))
+
+
 def category_monthly_revenue(wh: Warehouse) -> DataFrame:
     """Revenue, units and sale count per product category and month."""
     pairs = fact_by(wh, "product_id", "date_id")
@@ -221,41 +242,57 @@ def fact_sales_wide(wh: Warehouse) -> DataFrame:
                          "supplier_country", "quantity", "total_price")
 
 
-def unresolved_sales(staging: DataFrame, wh: Warehouse) -> DataFrame:
-    """Staging rows that never reach the fact, counted by the first lookup
-    that fails: sale_date, customer, seller, product, store, supplier."""
+def product_price_history(staging: DataFrame) -> DataFrame:
+    """Periods of unchanged price per product.
+
+    A day's price is the one most of its rows carry (the lowest of ties).  The
+    windows run over one row per product and day, however often it sold."""
+    price = two_decimals("product_price")
+    daily = (staging.select(F.col("sale_product_id").alias("product_id"), parse_mdy("sale_date").alias("day"),
+                            price.alias("price"))
+             .dropna().groupBy("product_id", "day", "price").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy("product_id", "day").agg(F.min(F.struct(-F.col("rows"), "price")).alias("usual"))
+             .select("product_id", "day", "usual.price"))
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    changes = (daily.withColumn("previous_price", F.lag("price").over(by_day))
+               .where(~F.col("price").eqNullSafe(F.col("previous_price"))))
+    return changes.select("product_id", F.col("day").alias("valid_from"),
+                          F.date_sub(F.lead("day").over(by_day), 1).alias("valid_to"), "price", "previous_price")
+
+
+def resolve_sales(staging: DataFrame, wh: Warehouse) -> DataFrame:
+    """``staging`` with date_id, store_id, supplier_id and ``reason``: the first
+    lookup that fails (sale_date, customer, seller, product, store, supplier),
+    NULL for rows that belong in the fact.  Also works on a stream of rows."""
     col = F.col
-    flags = [
-        ("customer", wh.table("dim_customer").select(col("customer_id").alias("_k1")),
-         [col("sale_customer_id") == col("_k1")], "dim_customer"),
-        ("seller", wh.table("dim_seller").select(col("seller_id").alias("_k2")),
-         [col("sale_seller_id") == col("_k2")], "dim_seller"),
-        ("product", wh.table("dim_product").select(col("product_id").alias("_k3")),
-         [col("sale_product_id") == col("_k3")], "dim_product"),
-        ("store", wh.table("dim_store").select(col("store_name").alias("_k4a"), col("email").alias("_k4b")),
-         [col("store_name") == col("_k4a"), col("store_email") == col("_k4b")], "dim_store"),
-        ("supplier", wh.table("dim_supplier").select(col("name").alias("_k5a"), col("email").alias("_k5b")),
-         [col("supplier_name") == col("_k5a"), col("supplier_email") == col("_k5b")], "dim_supplier"),
-    ]
-    rows = staging.select("sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id",
-                          "store_name", "store_email", "supplier_name", "supplier_email")
-    dates = wh.small("dim_date").select(col("full_date").alias("_d"))
-    rows = rows.join(dates.withColumn("_has_date", F.lit(True)), parse_mdy("sale_date") == col("_d"), "left")
-    for name, keys, cond, table in flags:
-        marked = keys.distinct().withColumn(f"_has_{name}", F.lit(True))
-        cond_all = cond[0]
-        for c in cond[1:]:
-            cond_all = cond_all & c
-        rows = rows.join(broadcast_if_small(marked, rows=wh.count(table)), cond_all, "left")
-    reason = F.lit(None).cast("string")
-    for name in reversed(["date", "customer", "seller", "product", "store", "supplier"]):
-        label = "sale_date" if name == "date" else name
-        reason = F.when(col(f"_has_{name}").isNull(), F.lit(label)).otherwise(reason)
-    return (rows.select(reason.alias("reason")).where(col("reason").isNotNull())
+
+    def keys(table: str, *columns: F.Column) -> DataFrame:
+        return broadcast_if_small(wh.table(table).select(*columns), rows=wh.count(table))
+
+    rows = staging.join(keys("dim_date", "date_id", col("full_date").alias("_day")),
+                        parse_mdy("sale_date") == col("_day"), "left")
+    for name in ("customer", "seller", "product"):
+        rows = rows.join(keys(f"dim_{name}", col(f"{name}_id").alias(f"_{name}")),
+                         col(f"sale_{name}_id") == col(f"_{name}"), "left")
+    rows = (rows.join(keys("dim_store", "store_id", col("store_name").alias("_s1"), col("email").alias("_s2")),
+                      (col("store_name") == col("_s1")) & (col("store_email") == col("_s2")), "left")
+            .join(keys("dim_supplier", "supplier_id", col("name").alias("_u1"), col("email").alias("_u2")),
+                  (col("supplier_name") == col("_u1")) & (col("supplier_email") == col("_u2")), "left"))
+    reason = F.when(col("date_id").isNull(), "sale_date")
+    for name, found in (("customer", "_customer"), ("seller", "_seller"), ("product", "_product"),
+                        ("store", "store_id"), ("supplier", "supplier_id")):
+        reason = reason.when(col(found).isNull(), name)
+    return rows.select(*staging.columns, "date_id", "store_id", "supplier_id", reason.alias("reason"))
+
+
+def unresolved_sales(staging: DataFrame, wh: Warehouse) -> DataFrame:
+    """Staging rows that never reach the fact, counted by the first lookup that fails."""
+    return (resolve_sales(staging, wh).where(F.col("reason").isNotNull())
             .groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
 
 
 __all__ = ["fact_by", "sales_by_pet_type", "sales_by_brand", "seller_performance",
            "sales_by_day_of_week", "customer_age_bands", "age_band", "customer_rfm",
            "new_vs_returning_by_month", "category_monthly_revenue", "supplier_product_mix",
-           "category_brand_cube", "fact_sales_wide", "unresolved_sales"]
+           "category_brand_cube", "fact_sales_wide", "unresolved_sales", "resolve_sales", "customer_cohort_retention",
+           "product_price_history"]

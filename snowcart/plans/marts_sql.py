@@ -185,6 +185,41 @@ FROM (SELECT CAST(year * 12 + month - (SELECT min(year * 12 + month) FROM report
              total_revenue AS y
       FROM report_time_sales WHERE total_revenue IS NOT NULL) t""")
 
+REVENUE_SEASONALITY_SQL = """WITH sold AS (SELECT year * 12 + month - 1 AS m, coalesce(total_revenue, 0) AS revenue FROM report_time_sales),
+months AS (SELECT g.m, coalesce(s.revenue, 0) AS revenue
+  FROM (SELECT unnest(range((SELECT min(m) FROM sold), (SELECT max(m) FROM sold) + 1)) AS m) g LEFT JOIN sold s ON s.m = g.m),
+trends AS (SELECT m, revenue, CASE WHEN count(*) OVER near = 13
+    THEN (sum(revenue) OVER near - (lag(revenue, 6) OVER (ORDER BY m) + lead(revenue, 6) OVER (ORDER BY m)) / 2) / 12 END AS trend
+  FROM months WINDOW near AS (ORDER BY m ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING)),
+raw AS (SELECT m % 12 AS part, avg(revenue / trend) AS ratio FROM trends WHERE trend > 0 GROUP BY part),
+indexes AS (SELECT part, ratio / (SELECT nullif(avg(ratio), 0) FROM raw) AS seasonal_index FROM raw)
+SELECT CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month, revenue, trend, seasonal_index,
+  revenue / nullif(seasonal_index, 0) AS adjusted_revenue
+FROM trends LEFT JOIN indexes ON part = m % 12"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH sales AS (
+  SELECT f.customer_id, date_trunc('month', d.full_date) AS sold_in, {_MONEY} AS money
+  FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id),
+members AS (SELECT customer_id, min(sold_in) AS joined FROM sales GROUP BY customer_id),
+grid AS (SELECT joined, count(*) AS members, unnest(generate_series(CAST(joined AS TIMESTAMP),
+    CAST((SELECT max(sold_in) FROM sales) AS TIMESTAMP), INTERVAL 1 MONTH)) AS sold_in FROM members GROUP BY joined),
+bought AS (SELECT joined, sold_in, count(DISTINCT customer_id) AS buyers, sum(money) AS money
+  FROM sales JOIN members USING (customer_id) GROUP BY joined, sold_in)
+SELECT CAST(g.joined AS DATE) AS cohort_month, CAST(date_diff('month', g.joined, g.sold_in) AS INTEGER) AS months_since,
+  g.members AS cohort_size, coalesce(b.buyers, 0) AS active_customers, coalesce(b.buyers, 0) / g.members AS retention,
+  CAST(coalesce(b.money, 0) AS DOUBLE) AS revenue
+FROM grid g LEFT JOIN bought b ON b.joined = g.joined AND b.sold_in = g.sold_in"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH lines AS (SELECT DISTINCT customer_id, date_id, product_id FROM fact_sales),
+single AS (SELECT product_id, count(*) AS n FROM lines GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets_together,
+  any_value(sa.n) AS baskets_a, any_value(sb.n) AS baskets_b, count(*) / any_value(sa.n) AS confidence_ab,
+  count(*) / any_value(sb.n) AS confidence_ba,
+  count(*) * (SELECT count(DISTINCT (customer_id, date_id)) FROM lines) / (any_value(sa.n) * any_value(sb.n)) AS lift
+FROM lines a JOIN lines b ON a.customer_id = b.customer_id AND a.date_id = b.date_id AND a.product_id < b.product_id
+JOIN single sa ON sa.product_id = a.product_id JOIN single sb ON sb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""
+
 RATING_SALES_CORRELATION_SQL = ("""WITH q AS (SELECT category_name, rating, CAST(total_sold AS DOUBLE) AS sold
                 FROM report_product_quality WHERE rating IS NOT NULL AND total_sold IS NOT NULL)
 SELECT CASE WHEN GROUPING(category_name) = 0 THEN category_name END AS category_name,

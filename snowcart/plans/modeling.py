@@ -28,6 +28,35 @@ def monthly_revenue_trend_fit(time_sales: DataFrame) -> DataFrame:
                   F.when(enough, F.regr_r2("y", "x")).alias("r_squared"))
 
 
+def revenue_seasonality(time_sales: DataFrame) -> DataFrame:
+    """Monthly revenue split into its trend and the season.
+
+    The trend is a centred twelve-month mean (both end months count half).  A
+    month of the year's index is its mean ratio to the trend, scaled so that
+    all indexes average 1.  Months without sales count as 0."""
+    month = (F.col("year") * 12 + F.col("month") - 1).alias("m")
+    sold = time_sales.select(month, F.coalesce("total_revenue", F.lit(0.0)).cast("decimal(18,2)").alias("sold"))
+    every = sold.agg(F.min("m").alias("a"), F.max("m").alias("z")).where(F.col("a").isNotNull())
+    months = (every.select(F.explode(F.sequence("a", "z")).alias("m")).join(sold, "m", "left")
+              .withColumn("sold", F.coalesce("sold", F.lit(0).cast("decimal(18,2)"))))
+    # Each month adds to the trend of the six months before and after it.
+    weight = F.when(F.abs("away") == 6, 1).otherwise(2)
+    trend = (months.withColumn("away", F.explode(F.sequence(F.lit(-6), F.lit(6))))
+             .groupBy((F.col("m") + F.col("away")).alias("m"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("sold") * weight).alias("total"))
+             .where(F.col("n") == 13).select("m", (F.col("total").cast("double") / 24).alias("trend")))
+    months = months.join(trend, "m", "left").withColumn("of_year", F.col("m") % 12)
+    raw = (months.where(F.col("trend") > 0).groupBy("of_year")
+           .agg(F.avg(F.col("sold").cast("double") / F.col("trend")).alias("raw")))
+    level = raw.select(F.avg("raw")).scalar()
+    index = raw.select("of_year", (F.col("raw") / F.nullif(level, F.lit(0.0))).alias("seasonal_index"))
+    revenue = F.col("sold").cast("double")
+    return months.join(index, "of_year", "left").select(
+        F.floor(F.col("m") / 12).cast("int").alias("year"), (F.col("of_year") + 1).cast("int").alias("month"),
+        revenue.alias("total_revenue"), "trend", "seasonal_index",
+        (revenue / F.nullif("seasonal_index", F.lit(0.0))).alias("adjusted_revenue"))
+
+
 # Segment rules over RFM scores 1..4 (4 = best): (segment, condition on r, f, m).
 SEGMENT_RULES = [
     ("champions", lambda r, f, m: (r >= 4) & (f >= 3) & (m >= 3)),

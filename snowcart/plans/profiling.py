@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snowcart.functions import non_blank, parse_mdy
+from snowcart.functions.text import trimmed
 from snowcart.schemas import STAGING_SCHEMA
 
 
@@ -81,7 +82,7 @@ COUNTRY_COLUMNS = ["customer_country", "seller_country", "store_country", "suppl
 
 def normalize_spelling(c: F.Column) -> F.Column:
     """Surrounding white space (any Unicode space) removed, Unicode lower case."""
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.lower(trimmed(c))
 
 
 def country_spelling_variants(staging: DataFrame) -> DataFrame:

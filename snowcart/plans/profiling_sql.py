@@ -53,3 +53,13 @@ CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = """SELECT * FROM (
     CAST(count(DISTINCT customer_pet_breed) AS BIGINT) AS breeds
   FROM mock_data WHERE sale_customer_id IS NOT NULL GROUP BY sale_customer_id) t
 WHERE emails > 1 OR first_names > 1 OR last_names > 1 OR countries > 1 OR breeds > 1"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""WITH days AS (
+  SELECT product_id, day, first(price ORDER BY n DESC, price) AS price
+  FROM (SELECT sale_product_id AS product_id, {parse_date_sql("sale_date")} AS day,
+          round(CAST(product_price AS DOUBLE), 2) AS price, count(*) AS n FROM mock_data GROUP BY ALL)
+  WHERE product_id IS NOT NULL AND day IS NOT NULL AND price IS NOT NULL GROUP BY product_id, day),
+steps AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY day) AS previous_price FROM days)
+SELECT product_id, day AS valid_from,
+  CAST(lead(day) OVER (PARTITION BY product_id ORDER BY day) - INTERVAL 1 DAY AS DATE) AS valid_to, price, previous_price
+FROM steps WHERE price IS DISTINCT FROM previous_price"""

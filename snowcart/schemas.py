@@ -166,6 +166,3 @@ LOOKUP_LAYOUT: dict[str, tuple[str, list[str]]] = {
     "report_supplier_sales": ("supplier_country", ["revenue_rank", "supplier_name"]),
     "report_product_quality": ("category_name", ["-rating", "product_id"]),
 }
-
-# Key of the product report in the keyed store.
-PRODUCT_REPORT_KEY = ["category_name", "sales_rank", "product_name"]

@@ -42,13 +42,18 @@ def bucket_column(key: str) -> str:
     return f"{key}_bucket"
 
 
+def key_bucket(key: F.Column) -> F.Column:
+    """The bucket that holds a hashed partition key."""
+    return F.pmod(F.xxhash64(key), F.lit(LOOKUP_BUCKETS)).cast("int")
+
+
 def write_lookup(df: DataFrame, path: str, partition_key: str, clustering: list[str]) -> None:
     """Replace the table at ``path`` with ``df`` partitioned by ``partition_key``
     and clustered by ``clustering`` within each partition."""
     part_col = partition_key
     if partition_key in HASHED_KEYS:
         part_col = bucket_column(partition_key)
-        df = df.withColumn(part_col, F.pmod(F.xxhash64(partition_key), F.lit(LOOKUP_BUCKETS)).cast("int"))
+        df = df.withColumn(part_col, key_bucket(F.col(partition_key)))
         clustering = [partition_key, *clustering]
     order = [F.col(part_col).asc_nulls_first(), *_order(clustering)]
     (df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -81,7 +86,7 @@ def lookup_partition(spark: SparkSession, path: str, mart: str, value) -> DataFr
         full = T.StructType([*schema.fields, T.StructField(bucket, T.IntegerType())])
         key = F.lit(value).cast(key_type)
         df = (spark.read.schema(full).parquet(path)
-              .where((F.col(bucket) == F.pmod(F.xxhash64(key), F.lit(LOOKUP_BUCKETS)).cast("int"))
+              .where((F.col(bucket) == key_bucket(key))
                      & (F.col(partition_key) == key))
               .select(*schema.fieldNames()))
     else:

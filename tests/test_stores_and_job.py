@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snowcart import catalog
 from snowcart.plans import etl
 from snowcart.plans.marts import compute_marts
-from snowcart.plans.product_store import KeyedProductReport, refreshed, stale_rows, upserted
+from snowcart.plans.keyed_marts import KeyedMart, refreshed, stale_rows, upserted
 from snowcart.schemas import LOOKUP_LAYOUT, MART_NAMES, MART_SCHEMAS
 from snowcart.sources.report_stores import lookup_partition, publish_mart, read_lookup, read_sorted
 from snowcart.sources.staging import read_staging_parquet
@@ -36,7 +36,7 @@ def test_upsert_replaces_same_key_and_keeps_stale_rows(spark):
 
 
 def test_keyed_table_switches_versions(spark):
-    store = KeyedProductReport(spark, tempfile.mkdtemp(prefix="snowcart-keyed-"))
+    store = KeyedMart(spark, tempfile.mkdtemp(prefix="snowcart-keyed-"))
     store.load(_report(spark, [("A", "Toys", 1, 1.0, 1.0, 1, 1)]))
     store.upsert(_report(spark, [("B", "Toys", 2, 2.0, 2.0, 2, 1)]))
     assert store.current().count() == 2
