@@ -24,8 +24,11 @@ def test_fact_numbering_has_no_single_partition_window(spark):
     out = number_rows(df, [F.col("a").asc(), F.col("b").asc()], "n", tempfile.mkdtemp())
     plan = _plan(out)
     assert "Window" not in plan and "SinglePartition" not in plan
-    ranked = rank_desc(df, "a", "r", tempfile.mkdtemp())
-    assert "Window" not in _plan(ranked)
+    # Ranks are taken inside ranges: every window is partitioned by range.
+    plan = _plan(rank_desc(df, "a", "r", tempfile.mkdtemp()))
+    assert "SinglePartition" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("], [_nr_part#" in line for line in windows)
 
 
 def test_warehouse_and_marts_stay_in_the_jvm(spark, data_root):
