@@ -3,9 +3,11 @@
 Each document gets a few measures (symbols per word, mean word length, share of
 repeated lines and of repeated phrases).  A mergeable quantile sketch of each
 measure is built per language and source, and a document is an outlier where it
-lies far outside the middle half of its own group, so one cutoff need not fit
-both dense prose and tables.  Groups too small for stable quantiles use the
-merged sketches of their language, and small languages those of all documents.
+lies far beyond the values usual in its own group, so one cutoff need not fit
+both dense prose and tables.  Usual is what lies between the group's lowest and
+highest tenth, and the distance of these from the median says how much further a
+value may lie.  Groups too small for stable quantiles use the merged sketches of
+their language, and small languages those of all documents.
 
 NULL texts count as empty.  A NULL language or source is a group of its own.
 Documents without words have no measures and aren't outliers.  The caller
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 
 from snowcart.llm.storage import stored
 
-#: Measures where large values are bad, with the deviation always allowed
+#: Measures where large values are bad, with the small deviation always allowed
 #: (a group of identical values would otherwise reject any other value).
-UPPER = {"symbols_per_word": 0.2, "dup_line_share": 0.2, "repeat_share": 0.3, "mean_word_chars": 3.0}
+UPPER = {"symbols_per_word": 0.01, "dup_line_share": 0.01, "repeat_share": 0.01, "mean_word_chars": 0.1}
 #: Measures where small values are bad.
-LOWER = {"mean_word_chars": 3.0}
-#: Widths of the middle half beyond its edges that are still normal.
-REACH = 4.0
+LOWER = {"mean_word_chars": 0.1}
+#: Share of a group's documents below its upper edge, and above its lower one.
+EDGE = 0.9
+#: Distances from the median to an edge that are still normal beyond the edge.
+REACH = 2.0
 #: Documents a group needs for thresholds of its own.
 MIN_GROUP = 200
 
@@ -57,9 +61,9 @@ def _covered_words(positions: str, window: int) -> Column:
 
 def measure(docs: DataFrame, window: int = 3) -> DataFrame:
     """doc_id, lang, source and the counts of every document: n_words,
-    word_chars, n_symbols, n_dup_lines (lines equal to an earlier one) and
-    n_repeat_words (words in ``window``-word runs that the text holds twice or
-    more, the first one included)."""
+    word_chars, n_symbols, n_lines (lines with a word), n_dup_lines (those equal
+    to an earlier one) and n_repeat_words (words in ``window``-word runs that the
+    text holds twice or more, the first one included)."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, _SPACE, "")) > 0)
     counted = docs.select(
@@ -68,6 +72,7 @@ def measure(docs: DataFrame, window: int = 3) -> DataFrame:
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"))
     keyed = counted.select(
         "doc_id", "lang", "source", F.size("_words").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         _window_keys("_words", window).alias("_keys"))
     return (keyed.withColumn("_repeats", _repeated_positions("_keys"))
@@ -78,12 +83,12 @@ def measure(docs: DataFrame, window: int = 3) -> DataFrame:
 def _ratios(measured: DataFrame) -> DataFrame:
     words = F.nullif(F.col("n_words"), F.lit(0))
     return (measured.withColumn("symbols_per_word", F.col("n_symbols") / words)
-            .withColumn("dup_line_share", F.col("n_dup_lines") / words)
+            .withColumn("dup_line_share", F.col("n_dup_lines") / F.nullif(F.col("n_lines"), F.lit(0)))
             .withColumn("repeat_share", F.col("n_repeat_words") / words)
             .withColumn("mean_word_chars", F.col("word_chars") / words))
 
 
-def _quartile(sketch: str, rank: float) -> Column:
+def _quantile(sketch: str, rank: float) -> Column:
     return F.expr(f"kll_sketch_get_quantile_double({sketch}, {rank}D)")
 
 
@@ -110,10 +115,10 @@ def adaptive_bounds(ratios: DataFrame, where: Column) -> DataFrame:
         chosen = (F.when(F.col("docs") >= MIN_GROUP, F.col(m))
                   .when(F.col("l_docs") >= MIN_GROUP, F.col(f"l_{m}")).otherwise(F.col(f"t_{m}")))
         wide = wide.withColumn(f"_{m}", chosen)
-        low, high = _quartile(f"_{m}", 0.25), _quartile(f"_{m}", 0.75)
-        bounds.append((high + F.greatest(REACH * (high - low), F.lit(UPPER[m]))).alias(f"{m}_max"))
+        low, middle, high = (_quantile(f"_{m}", rank) for rank in (round(1 - EDGE, 9), 0.5, EDGE))
+        bounds.append((high + F.greatest(REACH * (high - middle), F.lit(UPPER[m]))).alias(f"{m}_max"))
         if m in LOWER:
-            bounds.append((low - F.greatest(REACH * (high - low), F.lit(LOWER[m]))).alias(f"{m}_min"))
+            bounds.append((low - F.greatest(REACH * (middle - low), F.lit(LOWER[m]))).alias(f"{m}_min"))
     return wide.select("lang", "source", *bounds)
 
 

@@ -77,6 +77,18 @@ def test_thresholds_follow_each_group(spark):
     assert judged.count() == len(rows)
 
 
+def test_limits_come_from_the_group_and_lines_count_as_lines(spark):
+    def lines(seed, repeated):
+        own = [prose(seed * 100 + k, 10, 4000) for k in range(12 - repeated)]
+        return "\n".join(own + own[:repeated])
+
+    texts = [lines(i, 0) for i in range(300)] + [lines(300, 4), lines(301, 0).replace(" ", " # ", 10)]
+    songs = [lines(i, 4) for i in range(400, 700)]  # a third of the lines is a refrain: normal there
+    rows = [(i, t, "en", "prose" if i < 302 else "songs", 0) for i, t in enumerate(texts + songs)]
+    judged = quality_rules.judge(quality_rules.measure(spark.createDataFrame(rows, DOCS)), F.lit(True))
+    assert sorted(r.doc_id for r in judged.where("not typical").collect()) == [300, 301]
+
+
 def test_licence_phrases_and_notices(spark):
     mit = dict(license_scan.NOTICES[::-1])["mit"]
     texts = [prose(1, 33) + "\nReleased under\nthe MIT License.", "Released under the Apache thing", None, "",
