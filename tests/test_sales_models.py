@@ -31,6 +31,16 @@ def test_recommendations_follow_shared_baskets(spark, tmp_path):
     assert lists == {1: [12], 2: [12], 3: [11, 12], 4: [10, 11], 5: [10, 11], 6: [10, 11], 7: [10, 11]}
 
 
+def test_recommendations_count_every_companion(spark, tmp_path):
+    # Products 1 and 2 each have 25 companions of their own; 3 goes with both, but less closely.
+    baskets = [(1, 100 + n) for n in range(25)] + [(2, 200 + n) for n in range(25)] + [(1, 3), (2, 3)]
+    sold = [(10 + c, p) for c, basket in enumerate(baskets) for p in basket] + [(1, 1), (1, 2)]
+    rows = [sale(id=n, sale_customer_id=c, sale_product_id=p) for n, (c, p) in enumerate(sold)]
+    wh = build_warehouse(staging_frame(spark, rows), TableStore(spark, str(tmp_path / "warehouse")))
+    got = product_recommendations(wh, TableStore(spark, str(tmp_path / "work")))
+    assert [r.product_id for r in got.where("customer_id = 1 and position = 1").collect()] == [3]
+
+
 def test_cleansing_unifies_deduplicates_and_sets_aside(spark, tmp_path):
     rows = [sale(customer_country="peru "), sale(), sale(customer_email=" ANN@example.test "),
             sale(seller_country=None), sale(seller_country=" "), sale(sale_date="2/30/2021"), sale(store_email=None)]
