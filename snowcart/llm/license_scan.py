@@ -30,18 +30,37 @@ CONTAINED = 0.9
 #: Phrases whose words stand one after another, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices as their licences, or common practice, word them.
+#: Notices as their licences, or common practice, word them.  Short ones leave out words
+#: that vary, such as "released", "licensed" or "version", since all of theirs must be there.
 NOTICES = [
-    ("mit", "Released under the MIT License"),
+    ("mit", "under the MIT License"),
+    ("mit", "under MIT License"),
+    ("mit", "MIT License Copyright (c)"),
+    ("mit", "SPDX-License-Identifier: MIT"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software"),
+    ("apache-2.0", "Apache License 2.0"),
+    ("apache-2.0", "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("gpl-3.0", "GNU General Public License 3"),
+    ("gpl-3.0", "SPDX-License-Identifier: GPL-3.0"),
+    ("gpl-3.0", "General Public License, Free Software Foundation, either version 3"),
+    ("cc-by-nc-4.0", "CC BY-NC 4.0"),
+    ("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("cc-by-nc-4.0", "creativecommons.org/licenses/by-nc/4.0"),
+    ("cc-by-sa-4.0", "CC BY-SA 4.0"),
+    ("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    ("cc-by-sa-4.0", "creativecommons.org/licenses/by-sa/4.0"),
+    ("mpl-2.0", "Mozilla Public License 2.0"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("bsd", "under the BSD License"),
+    ("bsd", "BSD 2-Clause License"),
+    ("bsd", "BSD 3-Clause License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and "
+            "the following disclaimer"),
 ]
 
 RESULT = ("doc_id {id}, n_words long, phrases array<struct<label:string,word:long>>, "

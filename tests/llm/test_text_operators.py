@@ -102,6 +102,24 @@ def test_licence_phrases_and_notices(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_licence_notices_in_other_common_words(spark):
+    cases = [("mit", "Licensed under the MIT License."), ("mit", "Distributed under the MIT license"),
+             ("mit", "available under MIT License"), ("mit", "The MIT License (MIT)\n\nCopyright (c) 2020"),
+             ("mit", "SPDX-License-Identifier: MIT"),
+             ("apache-2.0", "Released under the Apache License 2.0"), ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+             ("gpl-3.0", "Released under the GNU General Public License v. 3"),
+             ("gpl-3.0", "the terms of the GNU General Public License as published by the Free Software Foundation, "
+                         "either version 3 of the License, or (at your option) any later version"),
+             ("cc-by-nc-4.0", "This work is shared under CC BY-NC 4.0"),
+             ("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+             ("mpl-2.0", "Released under the Mozilla Public License 2.0"), ("bsd", "the BSD 3-Clause License"),
+             (None, "GNU General Public License as published by the Free Software Foundation, either version 2"),
+             (None, "Alle fahren mit dem Zug"), (None, "the license of the press office at MIT")]
+    texts = [prose(i, i) + " " + text + " " + prose(i + 50, 20) for i, (_, text) in enumerate(cases)]
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
+    assert [sorted({n.label for n in rows[i].notices}) for i in range(len(cases))] == [[x] if x else [] for x, _ in cases]
+
+
 def test_every_block_above_the_share_is_found():
     import numpy as np
     import pyarrow as pa
