@@ -6,8 +6,7 @@ whatever its line breaks.  A block matches when it holds at least ``CONTAINED``
 of the notice's different words.  Blocks are found as in a prefix-filtered set
 join: a notice's words are ordered by how rare they are in the whole corpus;
 a matching block must hold one of the rarest, so only blocks around those are
-counted, and a block whose rarest word comes too late in that order, or that
-has too few words, is left out.  No matching block is missed.
+counted.  No matching block is missed.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
 lower-cased.  NULL texts have none.  Every row gets its own result.
