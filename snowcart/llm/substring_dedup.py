@@ -1,16 +1,13 @@
 """Removing long passages that occur more than once, in any documents.
 
-This is a relative Lempel-Ziv parse of every document against all the others:
-the corpus is the reference, cut into an index of its ``MIN_WORDS``-word
-phrases that Spark spreads by hash, and a document's factors are the longest
-stretches whose phrases the index also holds at another place.  Phrases that
-straddle two factors are looked up like all others, so a passage that ends one
-factor and begins the next isn't missed.
-
-Few phrases need the index.  Equal phrases contain equal anchors (the smallest
+A phrase is a run of ``MIN_WORDS`` words.  Phrases are counted by hash over the whole
+corpus, and every word in a phrase that occurs twice goes.  Such phrases
+cover every longer passage that repeats, so none has to be compared word by word.
+
+Few phrases need counting.  Equal phrases contain equal anchors (the smallest
 hash among their shorter runs of words), so anchors, about one word in fifteen,
 are counted first, and only phrases around an anchor that occurs twice are
-looked up.  Nothing depends on how many documents share a passage: counts are
+counted.  Nothing depends on how many documents share a passage: counts are
 summed before they are shuffled.
 
 Words are runs of anything but ASCII white space, as written.  NULL texts have
