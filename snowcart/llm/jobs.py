@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snowcart.llm import (
     chat_snapshots, decontaminate, jaccard_join, license_scan, quality_rules, source_mix, substring_dedup, toxicity,
-    virtual_slots, warc,
+    vector_groups, virtual_slots, warc, whitening,
 )
 from snowcart.llm.storage import read_table, stored
 from snowcart.settings import new_work_dir
@@ -111,3 +111,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 35 words or more that occur twice."""
     cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest components of each embedding, decorrelated and of equal variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), "vec_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that links of a cosine of at least 0.98 connect within a label."""
+    return (vector_groups.similar_vectors(read_table(spark, folder, "embeddings"), "vec_id")
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
