@@ -20,6 +20,7 @@ id is its smallest row id.  An empty table gives no rows.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,11 +38,19 @@ from snowcart.llm.vectors import blocks, matrix
 MISSED = 1e-4
 #: Vectors in a block of a crowded bucket, on average.
 BLOCK_VECTORS = 2048
+#: Vectors of small buckets that are compared in one go, on average.
+POOL_VECTORS = 256
 #: Memory of the table of shared buckets when it is broadcast.
 BROADCAST_BYTES = 32 << 20
 _SEED = 20_011
 
 
+@functools.lru_cache(maxsize=4)
+def _planes(dimensions: int, count: int) -> np.ndarray:
+    """Random planes in columns; more dimensions only add rows."""
+    return np.random.default_rng(_SEED).integers(-512, 513, (dimensions, count)).astype(np.float64)
+
+
 @dataclass(frozen=True)
 class Hashing:
     """``tables`` bucket numbers of ``bits`` bits each."""
@@ -51,8 +60,8 @@ class Hashing:
 
     @classmethod
     def for_vectors(cls, count: int, cosine: float) -> Hashing:
-        """About one vector per bucket, and enough tables for ``MISSED``."""
-        bits = min(40, max(4, math.ceil(math.log2(max(count, 1)))))
+        """Few strangers per bucket, and enough tables for ``MISSED``."""
+        bits = min(40, max(4, math.ceil(math.log2(max(count, 1))) + 2))
         agree = (1 - math.acos(cosine) / math.pi) ** bits
         return cls(bits, math.ceil(math.log(MISSED) / math.log(1 - agree)))
 
@@ -61,10 +70,9 @@ class Hashing:
 
         Vectors and planes are rounded to whole numbers, so that products are exact
         and a vector gets the same buckets wherever it is hashed."""
-        planes = np.random.default_rng(_SEED).integers(-512, 513, (x.shape[1], self.bits * self.tables))
         largest = np.abs(x).max(axis=1, initial=0, keepdims=True)
         whole = np.rint(x / np.where(largest > 0, largest, 1) * (1 << 20))
-        above = (whole @ planes.astype(np.float64) > 0).reshape(len(x), self.tables, self.bits)
+        above = (whole @ _planes(x.shape[1], self.bits * self.tables) > 0).reshape(len(x), self.tables, self.bits)
         return above @ (1 << np.arange(self.bits, dtype=np.int64))
 
 
@@ -113,16 +121,17 @@ def _linked(link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare(table: pa.Table, hashing: Hashing, cosine: float) -> pa.Table:
-    """(key, root, links) of the vectors that link within one pair of blocks."""
+    """(key, root, links) of the vectors that link within one pair of blocks of a
+    crowded bucket, or within each of some small buckets."""
     low, high, at = (table[c][0].as_py() for c in ("low", "high", "table"))
-    keys, copies, block = (table[c].to_numpy() for c in ("key", "copies", "block"))
+    keys, copies, bucket, block = (table[c].to_numpy() for c in ("key", "copies", "bucket", "block"))
     lists = table["vector"].combine_chunks()
     x, _ = matrix(lists, max(map(len, lists)))
-    earlier = hashing.buckets(x)[:, :at]
+    earlier = hashing.buckets(x)[:, :at] if at else None
     x /= np.abs(x).max(axis=1, keepdims=True)  # keeps squares of extreme entries finite
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    link = x[a] @ x[b].T >= cosine
+    link = (x[a] @ x[b].T >= cosine) & (bucket[a][:, None] == bucket[b][None, :])
     for t in range(at):
         link &= earlier[a, t][:, None] != earlier[b, t][None, :]
     if low == high:
@@ -139,16 +148,19 @@ def _compare(table: pa.Table, hashing: Hashing, cosine: float) -> pa.Table:
 
 def _links(marked: DataFrame, places: DataFrame, hashing: Hashing, cosine: float) -> DataFrame:
     """(key, root, links) from every pair of blocks of every shared bucket."""
-    size = places.agg(F.sum(F.size("places") * 24 + 64)).first()[0] or 0
+    rows, shared = places.agg(F.count(F.lit(1)), F.sum(F.size("places"))).first()
+    size = rows * 64 + (shared or 0) * 24
+    pools = 1 + (shared or 0) // (POOL_VECTORS * hashing.tables)
     once = (marked.join(F.broadcast(places) if size <= BROADCAST_BYTES else places, "key")
             .where(F.col("id").eqNullSafe(F.col("lowest"))).dropDuplicates(["key"]))
     dealt = (once.select("key", "copies", "vector", F.explode("places").alias("p"))
              .select("key", "copies", "vector", "p.table", "p.bucket", "p.blocks")
              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-             .drop("blocks", "other"))
-    return dealt.groupBy("bucket", "low", "high").applyInArrow(
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other"),
+                           "pool": F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(pools)))})
+             .drop("other"))
+    return dealt.groupBy("table", "blocks", "pool", "low", "high").applyInArrow(
         lambda table: _compare(table, hashing, cosine), "key long, root long, links long")
 
 

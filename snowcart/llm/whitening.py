@@ -35,6 +35,9 @@ from snowcart.llm.vectors import blocks
 
 #: Grid steps per unit, and the largest grid value.
 STEPS, LARGEST = 256, 1 << 31
+#: Eigenvalues closer than this, the largest entry being 1, are solved as a cluster:
+#: rounding would dominate a correction that divides by their distance.
+CLOSE = 1e-8
 #: Groups that partial matrices are added up in before the last sum.
 PARTS = 64
 
@@ -93,7 +96,7 @@ def eigenvectors(a: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.ndarra
         value = np.diag(s) / (1 - np.diag(r))
         order = np.argsort(value, kind="stable")
         x, value, r, s = x[:, order], value[order], r[np.ix_(order, order)], s[np.ix_(order, order)]
-        unsolved = 2 * (np.linalg.norm(s - np.diag(value)) + np.linalg.norm(a) * np.linalg.norm(r))
+        unsolved = max(CLOSE, 2 * (np.linalg.norm(s - np.diag(value)) + np.linalg.norm(a) * np.linalg.norm(r)))
         distance = value[None, :] - value[:, None]
         apart = np.abs(distance) > unsolved
         change = np.where(apart, (s + value[None, :] * r) / np.where(apart, distance, 1), r / 2)
