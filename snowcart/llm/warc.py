@@ -23,6 +23,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -50,6 +51,8 @@ FIELDS = {
 }
 _NUMBERS = {"payload_bytes", "source_id", "refers_to_source_id"}
 _MANIFEST = "manifest-"
+#: Says that a revisit has the same payload as the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -66,13 +69,17 @@ class Written(WriterCommitMessage):
     files: list[str]
 
 
-def encode_record(row: dict) -> bytes:
-    """One record as a gzip member of its own."""
+def encode_record(row: dict, date: str) -> bytes:
+    """One record, made at ``date``, as a gzip member of its own.
+
+    Line breaks in a value are percent-encoded, as addresses need; all else stays."""
     payload = row["payload"] or b""
-    lines = ["WARC/1.1", "Content-Type: application/octet-stream"]
+    lines = ["WARC/1.1", "Content-Type: application/octet-stream", f"WARC-Date: {date}"]
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
     for column, field in FIELDS.items():
         if row.get(column) is not None:
-            value = str(row[column]).replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
+            value = str(row[column]).replace("\r", "%0D").replace("\n", "%0A")
             lines.append(f"{field}: {value}")
     head = "\r\n".join([*lines, f"Content-Length: {len(payload)}", "", ""]).encode()
     return gzip.compress(head + payload + b"\r\n\r\n", compresslevel=4, mtime=0)
@@ -98,9 +105,7 @@ def _header(stream: io.BufferedIOBase) -> dict[str, str] | None:
 
 def _value(column: str, fields: dict[str, str]) -> str | int | None:
     text = fields.get(FIELDS[column].lower())
-    if text is None or column in _NUMBERS:
-        return None if text is None else int(text)
-    return text.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+    return int(text) if text is not None and column in _NUMBERS else text
 
 
 class WarcReader(DataSourceReader):
@@ -138,7 +143,9 @@ class WarcReader(DataSourceReader):
                 return False
         return True
 
-    def read(self, partition: WarcFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: WarcFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # a folder without archives
+            return
         system, path = _open(partition.path)
         columns: dict[str, list] = {name: [] for name in [*FIELDS, "payload"]}
         kinds = [pa.int64() if name in _NUMBERS else pa.string() for name in FIELDS] + [pa.binary()]
@@ -176,6 +183,7 @@ class WarcReader(DataSourceReader):
 class WarcWriter(DataSourceArrowWriter):
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         system, root = _open(self.path)
@@ -186,7 +194,7 @@ class WarcWriter(DataSourceArrowWriter):
                 if out is None:
                     files.append(f"records-{uuid.uuid4().hex}.warc.gz")
                     out, size = system.open_output_stream(f"{root}/{files[-1]}", compression=None), 0
-                record = encode_record({n: c[i].as_py() for n, c in zip(batch.schema.names, batch.columns)})
+                record = encode_record({n: c[i].as_py() for n, c in zip(batch.schema.names, batch.columns)}, self.date)
                 out.write(record)
                 size += len(record)
                 if size >= FILE_BYTES:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
@@ -74,7 +75,8 @@ def test_archive_round_trip(spark, tmp_path):
     records.repartition(3).write.format("warc").mode("append").save(str(tmp_path / "w"))
     read = spark.read.format("warc").load(str(tmp_path / "w"))
     rows = read.collect()
-    assert sorted((r.source_id or 0, r.target_uri or "") for r in rows) == sorted((p or 0, u or "") for p, u, _ in pages)
+    uris = sorted((p or 0, (u or "").replace("\n", "%0A")) for p, u, _ in pages)  # a header is one line
+    assert sorted((r.source_id or 0, r.target_uri or "") for r in rows) == uris
     kinds = sorted((r.source_id or 0, r.record_type, r.refers_to_source_id) for r in rows if r.payload_bytes >= 1000)
     assert kinds == [(0, "revisit", 7), (1, "revisit", 5), (3, "revisit", 5), (5, "response", None), (5, "revisit", 5),
                      (7, "response", None)]
@@ -89,6 +91,25 @@ def test_archive_round_trip(spark, tmp_path):
     assert spark.read.format("warc").option("payload", "false").load(str(tmp_path / "w")).where("payload IS NOT NULL").count() == 0
 
 
+def test_archive_headers(spark, tmp_path):
+    warc.register(spark)
+    pages = [(1, "https://example.org/a%20b?c=100%25", "x" * 1000), (2, None, "x" * 1000)]
+    records = warc.page_records(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    records.coalesce(1).write.format("warc").mode("append").save(str(tmp_path))
+    text = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("*.warc.gz")).decode()
+    assert len(re.findall(r"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", text)) == 2
+    assert text.count("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest") == 1
+    assert "WARC-Target-URI: https://example.org/a%20b?c=100%25\r\n" in text
+    assert spark.read.format("warc").load(str(tmp_path)).where("source_id = 1").first().target_uri == pages[0][1]
+
+
+def test_archive_without_pages(spark, tmp_path):
+    warc.register(spark)
+    records = warc.page_records(spark.createDataFrame([], "page_id long, url string, html string"))
+    records.write.format("warc").mode("append").save(str(tmp_path))
+    assert spark.read.format("warc").load(str(tmp_path)).collect() == []
+
+
 def test_plain_archives_and_damage(spark, tmp_path):
     warc.register(spark)
     record = b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
