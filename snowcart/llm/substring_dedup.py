@@ -7,8 +7,8 @@ cover every longer passage that repeats, so none has to be compared word by word
 Few phrases need counting.  Equal phrases contain equal anchors (the smallest
 hash among their shorter runs of words), so anchors, about one word in fifteen,
 are counted first, and only phrases around an anchor that occurs twice are
-counted.  Nothing depends on how many documents share a passage: counts are
-summed before they are shuffled.
+counted, once for all copies of a text.  Counts are summed before they are shuffled, and
+the few phrases frequent enough to burden one task are looked up in every task instead.
 
 Words are runs of anything but ASCII white space, as written.  NULL texts have
 none.  Documents shorter than ``MIN_WORDS`` words are never touched.  All copies
@@ -33,8 +33,9 @@ from snowcart.llm.words import PLAIN, small_batches, split_words, window_hashes
 MIN_WORDS = 35
 #: Words of an anchor.
 ANCHOR_WORDS = 8
-#: Memory of a table of passages when it is broadcast.
-BROADCAST_BYTES = 32 << 20
+#: A value is common if it makes up more than one in so many rows.  No more values than
+#: this can be, so a table of them has a bounded size.
+COMMON = 100_000
 
 
 def _sliding(pick: Callable, x: np.ndarray, width: int) -> np.ndarray:
@@ -93,36 +94,40 @@ def _anchors(texts: DataFrame, size: int) -> DataFrame:
 def _lookups(texts: DataFrame, size: int) -> DataFrame:
     """(text_key, position, phrase, found) of the phrases around ``anchors``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, keys, copies in _batches(batches):
+        for batch in small_batches(batches, "text"):
             at, position, phrase, anchor, *_ = _phrases(batch.column("text"), size)
             known = np.unique(batch.column("anchors").flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
             near = np.isin(anchor, known)
+            keys, copies = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("text_key", "copies"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[at[near]]), pa.array(position[near].astype(np.int32)),
-                 pa.array(phrase[near].view(np.int64)), pa.array(copies[at[near]].astype(np.int64))],
+                 pa.array(phrase[near].view(np.int64)), pa.array(copies[at[near]])],
                 names=["text_key", "position", "phrase", "found"])
 
-    return texts.mapInArrow(rows, "text_key long, position int, phrase long, found long")
+    return texts.select("text_key", "text", "copies", "anchors").mapInArrow(
+        rows, "text_key long, position int, phrase long, found long")
 
 
-def _beside(texts: DataFrame, found: DataFrame, items: str, how: str) -> DataFrame:
-    """``texts`` with the lists of ``found``, which is broadcast if small."""
-    size = found.agg(F.sum(F.size(items) * 8 + 64)).first()[0] or 0
-    return texts.join(F.broadcast(found) if size <= BROADCAST_BYTES else found, "text_key", how)
+def _found_again(rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` (stored ones) whose ``key`` was found more than once in all."""
+    counts = stored(rows.groupBy(key).agg(F.sum("found").alias("times")).where("times > 1"), f"repeated-{key}s")
+    limit = (rows.agg(F.sum("found")).first()[0] or 0) / COMMON
+    common = counts.where(F.col("times") > limit).select(key, F.lit(True).alias("common"))
+    marked = rows.join(F.broadcast(common), key, "left")
+    rest = marked.where("common IS NULL").join(counts.where(F.col("times") <= limit), key, "left_semi")
+    return marked.where("common").unionByName(rest).drop("common")
 
 
 def repeated_phrases(docs: DataFrame, size: int = MIN_WORDS) -> DataFrame:
     """(text_key, starts): first words of the phrases of ``size`` words that also
     begin at another place, per text that has any."""
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
-    anchors = stored(_anchors(texts, size), "anchors")
-    twice = anchors.groupBy("anchor").agg(F.sum("found").alias("found")).where("found > 1").select("anchor")
-    near = stored(anchors.join(twice, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")),
-                  "texts-with-repeats")
-    phrases = stored(_lookups(_beside(texts, near, "anchors", "inner"), size), "phrases")
-    again = phrases.groupBy("phrase").agg(F.sum("found").alias("found")).where("found > 1").select("phrase")
-    return stored(phrases.join(again, "phrase").groupBy("text_key").agg(F.collect_set("position").alias("starts")),
-                  "repeats")
+    near = (_found_again(stored(_anchors(texts, size), "anchors"), "anchor")
+            .groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")))
+    once = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    phrases = stored(_lookups(once.join(near, "text_key"), size), "phrases")
+    return (_found_again(phrases, "phrase")
+            .groupBy("text_key").agg(F.collect_set("position").alias("starts")))
 
 
 def remove_repeats(docs: DataFrame, size: int = MIN_WORDS) -> DataFrame:
@@ -130,7 +135,7 @@ def remove_repeats(docs: DataFrame, size: int = MIN_WORDS) -> DataFrame:
     are joined by single spaces, and ``n_words`` and ``n_removed`` (columns of
     those names are replaced)."""
     kept = docs.drop("n_words", "n_removed", "text_key", "starts")
-    marked = _beside(kept.withColumn("text_key", F.xxhash64("text")), repeated_phrases(docs, size), "starts", "left")
+    marked = kept.withColumn("text_key", F.xxhash64("text")).join(repeated_phrases(docs, size), "text_key", "left")
     names = kept.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

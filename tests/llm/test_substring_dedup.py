@@ -36,6 +36,13 @@ def test_matches_a_count_of_all_phrases(spark):
     assert result(documents(spark, texts)) == brute_force(texts)
 
 
+def test_common_passages_are_looked_up_everywhere(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "COMMON", 20)
+    passage = prose(1, 50)
+    texts = [f"{prose(100 + i, 20)} {passage} {prose(200 + i, 20)}" for i in range(30)] + [prose(2, 90)] * 2 + [prose(3, 90)]
+    assert result(documents(spark, texts)) == brute_force(texts)
+
+
 def test_other_columns_stay(spark):
     df = documents(spark, ["a b", None], [1, 2]).selectExpr("*", "'mine' AS n_words", "7 AS starts", "8 AS text_key")
     out = substring_dedup.remove_repeats(df)
