@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowcart.context import context_for
 from snowcart.operators import rank_desc
 from snowcart.plans import approx, baskets, blocks, checks, cleansing, insights, modeling, profiling, questions
-from snowcart.plans import etl
+from snowcart.plans import etl, incremental
 from snowcart.plans.keyed_marts import KeyedMart, stale_rows, upsert_marts
 from snowcart.plans.marts import compute_marts
 from snowcart.plans.warehouse import load_warehouse as _load_warehouse
@@ -342,6 +342,18 @@ def append_batch_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
                                         etl.JobLocations.under(root))
 
 
+def warehouse_incremental_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored warehouse and marts up to date with the delivered files, keeping
+    ids and untouched tables; one row per table on what changed."""
+    ctx = _ctx(spark, data_dir)
+    root = ctx.work_dir("incremental")
+    locations = etl.JobLocations.under(root)
+    etl.publish_marts(ctx.marts(), locations)
+    incremental.link_tables(spark, f"{root}/state", ctx.warehouse, f"{ctx.root}/marts")
+    return incremental.append_batch_and_update(ctx.staging(), ctx.table("mock_csv_lines"), f"{root}/appended",
+                                               f"{root}/state", locations)
+
+
 def marts_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the marts of staging plus the delivered records into a keyed store
     that holds the marts of staging alone; what changed, per mart."""

@@ -161,33 +161,41 @@ def build_lookup_dims(staging: DataFrame, store: TableStore) -> None:
                  lambda: _build_locations(values, wh))
 
 
-def _build_pets(values: DataFrame, wh: Warehouse, rows: int) -> None:
-    store = wh.store
+def pet_pairs(values: DataFrame, wh: Warehouse) -> DataFrame:
+    """The distinct (pet_type_id, pet_breed_id) among ``values``."""
     pet_type, pet_breed = wh.small("dim_pet_type"), wh.small("dim_pet_breed")
-    pets = (values.where(F.col("kind") == "pet")
+    return (values.where(F.col("kind") == "pet")
             .join(pet_type, F.col("a") == pet_type["type"])
             .join(pet_breed, F.col("b") == pet_breed["breed"])
             .select("pet_type_id", "pet_breed_id").distinct())
-    pets = number_rows(pets, [F.col("pet_type_id").asc(), F.col("pet_breed_id").asc()], "pet_id",
+
+
+def _build_pets(values: DataFrame, wh: Warehouse, rows: int) -> None:
+    store = wh.store
+    pets = number_rows(pet_pairs(values, wh), [F.col("pet_type_id").asc(), F.col("pet_breed_id").asc()], "pet_id",
                        store.scratch("dim_pet"), rows=rows)
     store.write(pets.select("pet_id", "pet_type_id", "pet_breed_id"), "dim_pet")
 
 
-def _build_locations(values: DataFrame, wh: Warehouse) -> None:
-    store = wh.store
+def places(values: DataFrame, wh: Warehouse) -> DataFrame:
+    """The distinct (country_id, city_id, postal_code, address) among ``values``."""
     country, city = wh.small("dim_country"), wh.small("dim_city")
-    places = values.where(F.col("kind").startswith("loc_")).join(country, F.col("a") == country["country"])
-    people = (places.where(F.col("kind").isin("loc_customer", "loc_seller"))
+    located = values.where(F.col("kind").startswith("loc_")).join(country, F.col("a") == country["country"])
+    people = (located.where(F.col("kind").isin("loc_customer", "loc_seller"))
               .select("country_id", F.lit(None).cast("int").alias("city_id"),
                       F.col("c").alias("postal_code"), _null_s().alias("address")))
-    stores = (places.where(F.col("kind") == "loc_store")
+    stores = (located.where(F.col("kind") == "loc_store")
               .join(city, (F.col("b") == city["city"]) & F.col("c").eqNullSafe(city["state"]))
               .select("country_id", "city_id", _null_s().alias("postal_code"), F.col("e").alias("address")))
-    suppliers = (places.where(F.col("kind") == "loc_supplier")
+    suppliers = (located.where(F.col("kind") == "loc_supplier")
                  .join(city, F.col("b") == city["city"])
                  .select("country_id", "city_id", _null_s().alias("postal_code"), F.col("e").alias("address")))
-    locations = store.write(people.unionByName(stores).unionByName(suppliers).distinct(),
-                            "stage_locations")
+    return people.unionByName(stores).unionByName(suppliers).distinct()
+
+
+def _build_locations(values: DataFrame, wh: Warehouse) -> None:
+    store = wh.store
+    locations = store.write(places(values, wh), "stage_locations")
     locations = number_rows(locations, [F.col(c).asc() for c in
                                         ("country_id", "city_id", "postal_code", "address")],
                             "location_id", store.scratch("dim_location"),
@@ -269,7 +277,8 @@ def build_seller_dim(staging: DataFrame, wh: Warehouse) -> DataFrame:
                           "email", "location_id")
 
 
-def build_store_dim(staging: DataFrame, wh: Warehouse) -> DataFrame:
+def store_rows(staging: DataFrame, wh: Warehouse) -> DataFrame:
+    """``dim_store`` without its ids."""
     col = F.col
     candidates = staging.where(non_blank("store_country") & non_blank("store_city"))
     winners = first_rows(candidates, ["store_name", "store_email"], [
@@ -281,14 +290,18 @@ def build_store_dim(staging: DataFrame, wh: Warehouse) -> DataFrame:
         ("phone", col("store_phone")),
     ])
     located = _place_location(wh, winners, "_country", "_city", col("_state"), "_address")
-    rows = wh.store.write(located.select("store_name", "location_id", "phone",
-                                         col("store_email").alias("email")), "stage_store_rows")
-    numbered = number_rows(rows, [col("store_name").asc(), col("email").asc()], "store_id",
+    return located.select("store_name", "location_id", "phone", col("store_email").alias("email"))
+
+
+def build_store_dim(staging: DataFrame, wh: Warehouse) -> DataFrame:
+    rows = wh.store.write(store_rows(staging, wh), "stage_store_rows")
+    numbered = number_rows(rows, [F.col("store_name").asc(), F.col("email").asc()], "store_id",
                            wh.store.scratch("dim_store"), rows=wh.count("stage_store_rows"))
     return numbered.select("store_id", "store_name", "location_id", "phone", "email")
 
 
-def build_supplier_dim(staging: DataFrame, wh: Warehouse) -> DataFrame:
+def supplier_rows(staging: DataFrame, wh: Warehouse) -> DataFrame:
+    """``dim_supplier`` without its ids."""
     col = F.col
     candidates = staging.where(non_blank("supplier_country") & non_blank("supplier_city"))
     winners = first_rows(candidates, ["supplier_name", "supplier_email"], [
@@ -300,10 +313,13 @@ def build_supplier_dim(staging: DataFrame, wh: Warehouse) -> DataFrame:
         ("_address", col("supplier_address")),
     ])
     located = _place_location(wh, winners, "_country", "_city", None, "_address")
-    rows = wh.store.write(located.select(col("supplier_name").alias("name"), "contact",
-                                         col("supplier_email").alias("email"), "phone", "location_id"),
-                          "stage_supplier_rows")
-    numbered = number_rows(rows, [col("name").asc(), col("email").asc()], "supplier_id",
+    return located.select(col("supplier_name").alias("name"), "contact", col("supplier_email").alias("email"),
+                          "phone", "location_id")
+
+
+def build_supplier_dim(staging: DataFrame, wh: Warehouse) -> DataFrame:
+    rows = wh.store.write(supplier_rows(staging, wh), "stage_supplier_rows")
+    numbered = number_rows(rows, [F.col("name").asc(), F.col("email").asc()], "supplier_id",
                            wh.store.scratch("dim_supplier"), rows=wh.count("stage_supplier_rows"))
     return numbered.select("supplier_id", "name", "contact", "email", "phone", "location_id")
 
@@ -384,21 +400,26 @@ FACT_COLUMNS = ["sale_id", "date_id", "customer_id", "seller_id", "product_id",
                 "supplier_id", "quantity", "total_price"]
 
 
-def build_fact(staging: DataFrame, wh: Warehouse, scratch: str) -> DataFrame:
+def fact_rows(sales: DataFrame, *also: str) -> DataFrame:
+    """Resolved staging rows as facts without ids, after the columns that order them,
+    and the columns ``also``."""
     col = F.col
-    rows = resolvable_sales(staging, wh).select(
+    return sales.select(
         "id", "sale_date", "sale_customer_id", "sale_seller_id", "product_name", "date_id",
         col("sale_customer_id").alias("customer_id"), col("sale_seller_id").alias("seller_id"),
         col("sale_product_id").alias("product_id"), "store_id", "supplier_id",
-        col("sale_quantity").alias("quantity"), two_decimals("sale_total_price").alias("total_price"))
-    order = ["id", "sale_date", "sale_customer_id", "sale_seller_id", "product_name",
-             *FACT_COLUMNS[1:]]
+        col("sale_quantity").alias("quantity"), two_decimals("sale_total_price").alias("total_price"),
+        *also)
+
+
+def build_fact(staging: DataFrame, wh: Warehouse, scratch: str) -> DataFrame:
+    rows = fact_rows(resolvable_sales(staging, wh))
     # Store the resolved rows first: the numbering then samples and shuffles
     # these narrow rows instead of re-running the staging scan and joins, and
     # their stored count decides how they are numbered.
     store = TableStore(staging.sparkSession, scratch)
     resolved = store.write(rows, "resolved")
-    numbered = number_rows(resolved, [col(c).asc() for c in order], "sale_id", store.scratch("numbering"),
+    numbered = number_rows(resolved, [F.col(c).asc() for c in rows.columns], "sale_id", store.scratch("numbering"),
                            id_type="long", split_ties=True, rows=store.count("resolved"))
     return numbered.select(*FACT_COLUMNS)
 
