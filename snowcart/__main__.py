@@ -47,8 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         _print(etl.run_etl_job(read_staging_parquet(spark, args.staging), etl.JobLocations.under(args.root)))
     elif args.command == "append":
         staging = read_staging_parquet(spark, args.staging)
-        lines = csv_files.read_csv_lines(spark, args.csv)
-        _print(etl.append_batch_and_rebuild(staging, lines, f"{args.root}/appended",
+        records, _ = csv_files.ingest_files(spark, args.csv)
+        _print(etl.append_batch_and_rebuild(staging, records, f"{args.root}/appended",
                                             etl.JobLocations.under(args.root)))
     else:
         from snowcart.streaming.file_stream import DeliveredFileStream, rejected_files

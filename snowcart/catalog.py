@@ -231,10 +231,6 @@ def staging_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- delivered CSV files ------------------------------------------------------------------
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ctx(spark, data_dir).table("mock_csv_lines")
-
-
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every accepted delivered file, typed as staging, with file_name."""
     rows, _ = _ctx(spark, data_dir).delivered()
@@ -338,7 +334,7 @@ def append_batch_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the accepted delivered records to staging and rerun the job."""
     ctx = _ctx(spark, data_dir)
     root = ctx.work_dir("etl-append")
-    return etl.append_batch_and_rebuild(ctx.staging(), _lines(spark, data_dir), f"{root}/appended",
+    return etl.append_batch_and_rebuild(ctx.staging(), ctx.delivered()[0], f"{root}/appended",
                                         etl.JobLocations.under(root))
 
 
@@ -350,7 +346,7 @@ def warehouse_incremental_rebuild(spark: SparkSession, data_dir: str) -> DataFra
     locations = etl.JobLocations.under(root)
     etl.publish_marts(ctx.marts(), locations)
     incremental.link_tables(spark, f"{root}/state", ctx.warehouse, f"{ctx.root}/marts")
-    return incremental.append_batch_and_update(ctx.staging(), ctx.table("mock_csv_lines"), f"{root}/appended",
+    return incremental.append_batch_and_update(ctx.staging(), ctx.delivered()[0], f"{root}/appended",
                                                f"{root}/state", locations)
 
 

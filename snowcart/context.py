@@ -8,16 +8,18 @@ stored tables instead of re-planning the build.
 
 from __future__ import annotations
 
+import functools
 import os
 import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snowcart.plans.marts import compute_marts
 from snowcart.plans.warehouse import Warehouse, build_warehouse
 from snowcart.settings import new_work_dir
-from snowcart.sources.csv_files import accepted_records, file_report, parse_records, split_records
+from snowcart.sources.csv_files import accepted_records, file_report, parse_lines
 from snowcart.sources.staging import read_staging_parquet, read_table
 from snowcart.sources.tables import TableStore, if_present
 
@@ -29,7 +31,7 @@ class BuildContext:
     spark: SparkSession
     data_dir: str
     root: str
-    files: frozenset = frozenset()
+    inputs: tuple = ()
     _warehouse: Warehouse | None = None
     _marts: dict[str, DataFrame] | None = None
     published_at: object | None = None  # JobLocations of the published stores, once published
@@ -75,7 +77,7 @@ class BuildContext:
             if self._delivered is None:
                 store = TableStore(self.spark, f"{self.root}/delivered")
                 lines = self.table("mock_csv_lines")
-                parsed = store.write(parse_records(split_records(lines)), "parsed_records")
+                parsed = store.write(parse_lines(lines), "parsed_records")
                 self._delivered = (accepted_records(parsed), store.write(file_report(lines, parsed), "file_report"))
             return self._delivered
 
@@ -87,15 +89,17 @@ _CONTEXTS: dict[tuple[str, str], BuildContext] = {}
 _GUARD = threading.Lock()
 
 
-def _files(spark: SparkSession, data_dir: str) -> frozenset:
-    """Path, size and time of every input file; their contents aren't read."""
-    files = set()
-    for name in INPUTS:
-        found = if_present(lambda: spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                           .load(f"{data_dir}/{name}.parquet"))
-        if found is not None:
-            files |= {tuple(r) for r in found.select("path", "length", "modificationTime").collect()}
-    return frozenset(files)
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Count and hash of the path, size and time of all input files, whose contents
+    aren't read; it differs whenever an input has changed."""
+    files = [if_present(lambda: spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                        .load(f"{data_dir}/{name}.parquet").select("path", "length", "modificationTime"))
+             for name in INPUTS]
+    files = [f for f in files if f is not None]
+    if not files:
+        return ()
+    every = functools.reduce(DataFrame.unionByName, files)
+    return tuple(every.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def context_for(spark: SparkSession, data_dir: str) -> BuildContext:
@@ -104,8 +108,8 @@ def context_for(spark: SparkSession, data_dir: str) -> BuildContext:
     data_dir = os.path.abspath(data_dir) if "://" not in data_dir else data_dir.rstrip("/")
     key = (spark.sparkContext.applicationId, data_dir)
     with _GUARD:
-        ctx, files = _CONTEXTS.get(key), _files(spark, data_dir)
-        if ctx is None or ctx.files != files:
-            ctx = BuildContext(spark, data_dir, new_work_dir(spark, "build"), files)
+        ctx, inputs = _CONTEXTS.get(key), input_state(spark, data_dir)
+        if ctx is None or ctx.inputs != inputs:
+            ctx = BuildContext(spark, data_dir, new_work_dir(spark, "build"), inputs)
             _CONTEXTS[key] = ctx
         return ctx

@@ -20,7 +20,6 @@ from snowcart.operators.literal import literal_rows
 from snowcart.plans.marts import compute_marts
 from snowcart.plans.warehouse import Warehouse, build_warehouse, run_together
 from snowcart.schemas import MART_NAMES, STAGING_SCHEMA
-from snowcart.sources import csv_files
 from snowcart.sources.report_stores import publish_mart, read_lookup, read_sorted
 from snowcart.sources.tables import TableStore
 
@@ -121,25 +120,22 @@ class StagingWithBatches:
     def appended_files(self) -> DataFrame:
         return self.appended().select("file_name").distinct()
 
-    def append(self, lines: DataFrame) -> DataFrame:
-        """Append the records of accepted files not appended before; returns the
-        per-file report of the delivery."""
-        rows, report = csv_files.ingest_lines(lines)
-        rows = rows.join(self.appended_files(), "file_name", "left_anti")
+    def append(self, records: DataFrame) -> None:
+        """Append the accepted ``records`` (with their file_name) of files not appended before."""
+        rows = records.join(self.appended_files(), "file_name", "left_anti")
         (rows.drop("arrived_at").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(self.root))
-        return report
 
     def staging(self) -> DataFrame:
         return self.base.unionByName(self.appended().drop("file_name"))
 
 
-def append_batch_and_rebuild(staging: DataFrame, lines: DataFrame, appended_root: str,
+def append_batch_and_rebuild(staging: DataFrame, records: DataFrame, appended_root: str,
                              locations: JobLocations) -> DataFrame:
-    """Append accepted delivered records to staging, then rerun the whole job
-    over the combined rows."""
+    """Append accepted delivered ``records`` (see ``csv_files.ingest_files``) to staging,
+    then rerun the whole job over the combined rows."""
     batches = StagingWithBatches(staging.sparkSession, staging, appended_root)
-    batches.append(lines)
+    batches.append(records)
     return run_etl_job(batches.staging(), locations)
 
 

@@ -246,16 +246,16 @@ def apply_batch(tables: LinkedTables, staging: DataFrame, batch: DataFrame, loca
     return literal_rows(tables.spark, rows, SUMMARY_SCHEMA)
 
 
-def append_batch_and_update(staging: DataFrame, lines: DataFrame, appended_root: str, state_root: str,
+def append_batch_and_update(staging: DataFrame, records: DataFrame, appended_root: str, state_root: str,
                             locations: JobLocations) -> DataFrame:
-    """Append the accepted records of delivered files to staging, each file name once, and
+    """Append accepted ``records`` of delivered files to staging, each file name once, and
     bring the warehouse and marts catalogued under ``state_root`` up to date with them.
 
     The catalogue also names the files it covers, so files that were appended before a stop
     but never reached the warehouse are taken up by the next run."""
     spark = staging.sparkSession
     batches = StagingWithBatches(spark, staging, appended_root)
-    batches.append(lines)
+    batches.append(records)
     tables = LinkedTables(spark, state_root)
     applied = tables.read(APPLIED)
     covered = staging.unionByName(batches.appended().join(applied, "file_name", "left_semi").drop("file_name"))

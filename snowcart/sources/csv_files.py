@@ -1,31 +1,30 @@
 """Delivered CSV files: records, validation and per-file acceptance.
 
-Input is one row per physical line (file_name, line_no, arrived_at, line), as
-kept in the lines table, or as produced by :func:`read_csv_lines` from files on
-disk.  Parsing stays in the JVM:
-
-1. A line continues the previous record when a quoted field is still open
-   before it, so a quoted field may span lines.  A quote inside an unquoted
-   field is text and opens nothing.
-2. Each record's lines are joined back with line breaks and parsed by
-   ``from_csv`` against a declared all-text schema with a corrupt-record
-   column, which flags records with the wrong number of fields.
-3. Integer and float columns must hold plain numbers (optional minus sign,
-   digits, and for floats one decimal point); anything else marks the record
-   malformed.  An unquoted empty field is NULL, a quoted empty field is ''.
-4. A file with any malformed record contributes no rows: it is rejected as a
-   whole, as one load statement per file would be.
+Spark's CSV reader parses the files (:func:`parse_files`) against a declared all-text
+schema, with quoted fields that may span lines and a corrupt-record column that flags
+records with the wrong number of fields.  Files that are kept as a table of their
+lines (file_name, line_no, arrived_at, line) are first written out as files again.
+
+Integer and float columns must hold plain numbers (optional minus sign, digits,
+and for floats one decimal point); anything else marks the record malformed.  An
+unquoted empty field is NULL, a quoted empty field is ''.  A file with any malformed
+record contributes no rows: it is rejected as a whole, as one load statement per
+file would be.
+
+The reader doesn't tell line numbers.  To name the first bad line of a rejected file, and
+only for that, records are found among its lines (:func:`split_records`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from snowcart.functions import parse_mdy
 from snowcart.schemas import STAGING_SCHEMA
+from snowcart.settings import new_work_dir
 
 _BAD = "_corrupt_record"
 # Parser options: a quote is escaped by doubling it; an unquoted empty field
@@ -57,7 +56,7 @@ def _whole_files(reader) -> DataFrame:
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Physical lines of CSV files on disk, with file name and arrival
     (modification) time; each file is read whole by one task."""
-    return file_text_to_lines(_whole_files(spark.read.option("wholetext", "true").text(paths)))
+    return file_text_to_lines(_whole_files(spark.read.text(paths, wholetext=True)))
 
 
 def stream_csv_lines(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -105,14 +104,14 @@ def _running_state(rows: DataFrame, keys: list[str], order: str) -> tuple[DataFr
 def split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Group physical lines into CSV records.
 
-    Returns (file_name, start_line, arrived_at, text, is_header); the record
+    Returns (file_name, start_line, text, is_header); the record
     starting at line 1 is the header.  A line starts a record unless a quoted
     field is open where the line before it ends.  What a line does to that state
     doesn't depend on other lines, so states follow from running sums per chunk
     of ``chunk_lines`` lines and one row per earlier chunk of the same file."""
     col = F.col
     line = F.when(col("line_no") == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(col("line"))
-    marked = (lines.select("file_name", "line_no", "arrived_at", line.alias("line"),
+    marked = (lines.select("file_name", "line_no", line.alias("line"),
                            F.floor((col("line_no") - 1) / chunk_lines).alias("_chunk"))
               .withColumn("_out", _ends_quoted(col("line"), False)).withColumn("_in", _ends_quoted(col("line"), True))
               .withColumn("_sets", F.when(col("_out") == col("_in"), col("_out")))
@@ -140,43 +139,76 @@ def split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
              .withColumn("start_line", F.coalesce(F.max("_start_here").over(upto), col("_prev_start"))))
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     return (owned.groupBy("file_name", "start_line")
-            .agg(F.first("arrived_at").alias("arrived_at"),
-                 F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("text"))
+            .agg(F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("text"))
             .withColumn("is_header", col("start_line") == 1))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Parse data records (not the header, not empty lines) into typed staging
-    columns plus ``file_name``, ``arrived_at``, ``start_line`` and ``malformed``."""
-    data = records.where(~F.col("is_header") & (F.col("text") != ""))
-    parsed = data.select("file_name", "arrived_at", "start_line",
-                         F.from_csv("text", _TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("r"))
-    bad = F.col(f"r.{_BAD}").isNotNull()
-    typed = []
+def _typed(raw: DataFrame, *also: str) -> DataFrame:
+    """Text columns as staging columns, the columns ``also`` and ``malformed``."""
+    bad, typed = F.col(_BAD).isNotNull(), []
     for f in STAGING_SCHEMA.fields:
-        raw = F.col(f"r.{f.name}")
+        text = F.col(f.name)
         if isinstance(f.dataType, T.IntegerType):
-            value = F.when(raw.rlike(INT_TEXT), raw.try_cast("int"))
+            value = F.when(text.rlike(INT_TEXT), text.try_cast("int"))
         elif isinstance(f.dataType, T.FloatType):
-            value = F.when(raw.rlike(FLOAT_TEXT), raw.try_cast("float"))
+            value = F.when(text.rlike(FLOAT_TEXT), text.try_cast("float"))
         else:
-            typed.append(raw.alias(f.name))
+            typed.append(text)
             continue
-        bad = bad | (raw.isNotNull() & value.isNull())
+        bad = bad | (text.isNotNull() & value.isNull())
         typed.append(value.alias(f.name))
-    return parsed.select(*typed, "file_name", "arrived_at", "start_line", bad.alias("malformed"))
+    return raw.select(*typed, *also, bad.alias("malformed"))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Records of ``split_records`` (not the header, not empty lines) as staging
+    columns, file_name, start_line and malformed."""
+    data = records.where(~F.col("is_header") & (F.col("text") != ""))
+    parsed = data.select("file_name", "start_line", F.from_csv("text", _TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("r"))
+    return _typed(parsed.select("file_name", "start_line", "r.*"), "file_name", "start_line")
+
+
+def _reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
+    # Without all columns the reader couldn't tell how many fields a record has.
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .options(multiLine=True, header=True, enforceSchema=True, columnPruning=False))
+
 
+def parse_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records of CSV files on disk: staging columns, file_name, arrived_at (the
+    file's modification time) and malformed."""
+    raw = _reader(spark, _TEXT_SCHEMA).csv(paths)
+    return _typed(raw.select("*", F.col("_metadata.file_name").alias("file_name"),
+                             F.col("_metadata.file_modification_time").alias("arrived_at")), "file_name", "arrived_at")
 
-def file_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``parse_files`` for files kept as a table of their lines."""
+    spark, folder = lines.sparkSession, new_work_dir(lines.sparkSession, "delivered-files")
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.partitionBy("file_name").text(folder))
+    schema = T.StructType([*_TEXT_SCHEMA.fields, T.StructField("file_name", T.StringType())])
+    arrived = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    return _typed(_reader(spark, schema).option("lineSep", "\n").csv(folder).join(arrived, "file_name"), "file_name", "arrived_at")
+
+
+def first_bad_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """(file_name, first_bad_line): where the first malformed record of each file starts."""
+    parsed = parse_records(split_records(lines, chunk_lines))
+    return parsed.where("malformed").groupBy("file_name").agg(F.min("start_line").cast("int").alias("first_bad_line"))
+
+
+def file_report(lines: DataFrame, parsed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Per file: arrival, physical lines, data records, malformed records, the
     line where the first malformed record starts, and whether the file loads."""
     per_file_lines = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"),
                                                     F.max("arrived_at").alias("arrived_at"))
     per_file_records = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("malformed"), 1)).alias("bad_records"),
-        F.min(F.when(F.col("malformed"), F.col("start_line"))).cast("int").alias("first_bad_line"))
+        F.count(F.when(F.col("malformed"), 1)).alias("bad_records"))
+    rejected = lines.join(per_file_records.where("bad_records > 0"), "file_name", "left_semi")
     return (per_file_lines.join(per_file_records, "file_name", "left")
+            .join(first_bad_lines(rejected, chunk_lines), "file_name", "left")
             .select("file_name", "arrived_at", "lines",
                     F.coalesce("records", F.lit(0)).alias("records"),
                     F.coalesce("bad_records", F.lit(0)).alias("bad_records"),
@@ -197,9 +229,15 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with file_name, per-file report) of a set of delivered files."""
-    parsed = parse_records(split_records(lines, chunk_lines))
-    return accepted_records(parsed), file_report(lines, parsed)
+    """(accepted rows with file_name, per-file report) of files kept as a table of lines."""
+    parsed = parse_lines(lines)
+    return accepted_records(parsed), file_report(lines, parsed, chunk_lines)
+
+
+def ingest_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows with file_name, per-file report) of CSV files on disk."""
+    parsed = parse_files(spark, paths)
+    return accepted_records(parsed), file_report(read_csv_lines(spark, paths), parsed)
 
 
 def csv_ingest(lines: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ class DeliveredFileStream:
         seen_files = self._earlier("files", batch_id)
         if seen_files is not None:
             lines = lines.join(seen_files.select("file_name").distinct(), "file_name", "left_anti")
-        parsed = csv_files.parse_records(csv_files.split_records(lines)).persist()
+        parsed = csv_files.parse_lines(lines).persist()
         try:
             report = csv_files.file_report(lines, parsed)
             accepted = csv_files.accepted_records(parsed)

@@ -191,6 +191,18 @@ def test_stream_reads_landed_csv_files(spark):
     assert report["d1.csv"].lines == 3 and report["d2.csv"].accepted is False
 
 
+def test_files_on_disk_match_their_lines(spark, tmp_path):
+    files = {"windows.csv": [*CLEAN[:1], *CLEAN[3:4]], "unix.csv": CLEAN, "bad.csv": BAD}
+    for name, text_lines in files.items():
+        end = "\r\n" if name == "windows.csv" else "\n"
+        (tmp_path / name).write_bytes((end.join(text_lines) + end).encode())
+    rows, report = csv_files.ingest_files(spark, str(tmp_path))
+    want, _ = csv_files.ingest_lines(spark.createDataFrame(_lines(files), CSV_LINES_SCHEMA))
+    assert sorted(map(str, rows.drop("arrived_at").collect())) == sorted(map(str, want.drop("arrived_at").collect()))
+    got = {r.file_name: (r.records, r.bad_records, r.first_bad_line) for r in report.collect()}
+    assert got == {"windows.csv": (1, 0, None), "unix.csv": (2, 0, None), "bad.csv": (3, 1, 3)}
+
+
 def _parse_text(text: str):
     """Brute-force CSV reader: (start line, [(value, quoted)]) per record, a
     quote doubled inside quotes, quoted fields may span lines."""

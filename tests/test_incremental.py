@@ -12,6 +12,7 @@ from snowcart.plans import etl, incremental
 from snowcart.plans.marts import compute_marts
 from snowcart.plans.warehouse import Warehouse, build_warehouse
 from snowcart.schemas import MART_NAMES, NUMBERED_TABLES
+from snowcart.sources import csv_files
 from snowcart.sources.linked_tables import LinkedTables
 from snowcart.sources.report_stores import read_sorted
 from snowcart.sources.staging import read_staging_parquet
@@ -97,13 +98,13 @@ def test_nothing_new_touches_nothing(updated):
 
 def test_files_are_taken_once_even_after_a_stop(spark, data_root, monkeypatch):
     staging = read_staging_parquet(spark, f"{data_root}/sf0.001/mock_data.parquet")
-    lines = spark.read.parquet(f"{data_root}/sf0.001/mock_csv_lines.parquet")
+    records = csv_files.ingest_lines(spark.read.parquet(f"{data_root}/sf0.001/mock_csv_lines.parquet"))[0]
     root = tempfile.mkdtemp(prefix="snowcart-incremental-")
     locations = etl.JobLocations.under(root)
     old = build_warehouse(staging, TableStore(spark, locations.warehouse))
     compute_marts(old, TableStore(spark, locations.marts))
     incremental.link_tables(spark, f"{root}/state", old, locations.marts)
-    run = (staging, lines, f"{root}/appended", f"{root}/state", locations)
+    run = (staging, records, f"{root}/appended", f"{root}/state", locations)
     with monkeypatch.context() as broken:
         broken.setattr(incremental._Update, "facts", lambda self: 1 / 0)
         with pytest.raises(ZeroDivisionError):

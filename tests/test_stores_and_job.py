@@ -12,6 +12,7 @@ from snowcart.plans import etl
 from snowcart.plans.marts import compute_marts
 from snowcart.plans.keyed_marts import KeyedMart, refreshed, stale_rows, upserted
 from snowcart.schemas import LOOKUP_LAYOUT, MART_NAMES, MART_SCHEMAS
+from snowcart.sources import csv_files
 from snowcart.sources.report_stores import lookup_partition, publish_mart, read_lookup, read_sorted
 from snowcart.sources.staging import read_staging_parquet
 
@@ -104,9 +105,10 @@ def test_append_batch_twice_appends_once(spark, data_root):
     lines = spark.read.parquet(f"{data_dir}/mock_csv_lines.parquet")
     root = tempfile.mkdtemp(prefix="snowcart-append-")
     batches = etl.StagingWithBatches(spark, staging, f"{root}/appended")
-    report = batches.append(lines)
+    records, report = csv_files.ingest_lines(lines)
+    batches.append(records)
     accepted = report.where("accepted").agg(F.sum("records")).first()[0] or 0
-    batches.append(lines)
+    batches.append(records)
     assert batches.staging().count() == staging.count() + accepted
 
 
