@@ -4,21 +4,26 @@ an upsert leaves behind.
 Each mart's primary key is its partition key followed by its clustering columns.
 An append to such a store is an upsert: a new row replaces the old row with the
 same key, and old rows with other keys stay, even when the same product now has
-another rank.  A full refresh empties the table and reloads it.  New versions
-are written to a new folder and then switched to (see ``VersionedTable``), so
-the table being read is never the one being overwritten.
+another rank.  A full refresh empties the table and reloads it.  Partitions are
+written to a new folder and then switched to (see ``PartitionedTable``), so the
+files being read are never the ones being overwritten, and an upsert only writes
+partitions that change.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snowcart.operators.firstrow import first_rows
 from snowcart.plans.warehouse import run_together
 from snowcart.schemas import LOOKUP_LAYOUT, MART_NAMES, MART_SCHEMAS
 from snowcart.sources.report_stores import HASHED_KEYS, bucket_column, key_bucket
-from snowcart.sources.tables import VersionedTable
+from snowcart.sources.tables import PartitionedTable
 
 PRODUCTS = "report_product_sales"
 
@@ -66,33 +71,45 @@ def stale_rows(current: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 class KeyedMart:
-    """One mart of the keyed store, kept as versioned Parquet in the store's
-    layout: partitioned by the partition key (customers by its hash bucket) and
-    clustered by the rest of the primary key."""
+    """One mart of the keyed store, in the store's layout: partitioned by the partition
+    key (customers by its hash bucket) and clustered by the rest of the primary key."""
 
     def __init__(self, spark: SparkSession, root: str, mart: str = PRODUCTS):
-        self.mart = mart
-        self.columns = MART_SCHEMAS[mart].fieldNames()
-        self.table = VersionedTable(spark, root)
+        self.mart, self.columns = mart, MART_SCHEMAS[mart].fieldNames()
+        key = LOOKUP_LAYOUT[mart][0]
+        self.hashed = key in HASHED_KEYS
+        self.part = bucket_column(key) if self.hashed else key
+        self.table = PartitionedTable(spark, root, self.part)
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.columns)
+        return rows.withColumn(self.part, key_bucket(F.col(LOOKUP_LAYOUT[self.mart][0]))) if self.hashed else rows
+
+    def _stored(self) -> DataFrame | None:
+        fields = list(MART_SCHEMAS[self.mart].fields)
+        return self.table.read(T.StructType(fields + [T.StructField(self.part, T.IntegerType())] * self.hashed))
 
     def current(self) -> DataFrame | None:
-        stored = self.table.read(MART_SCHEMAS[self.mart])
+        stored = self._stored()
         return None if stored is None else stored.select(*self.columns)
 
-    def load(self, rows: DataFrame) -> DataFrame:
-        """Set the table's contents (for a new store or a restore)."""
-        rows, partition_by = rows.select(*self.columns), LOOKUP_LAYOUT[self.mart][0]
-        order = primary_key(self.mart)
-        if partition_by in HASHED_KEYS:
-            rows = rows.withColumn(bucket_column(partition_by), key_bucket(F.col(partition_by)))
-            partition_by = bucket_column(partition_by)
-            order = [partition_by, *order]
-        return self.table.replace(rows, partition_by=partition_by,
-                                  order=[F.col(c).asc_nulls_first() for c in order]).select(*self.columns)
+    def load(self, rows: DataFrame, only_parts: bool = False) -> DataFrame:
+        """Set the contents of the table, or of the partitions that ``rows`` belong to."""
+        order = dict.fromkeys([self.part, *primary_key(self.mart)])
+        return self.table.replace(self._with_part(rows), [F.col(c).asc_nulls_first() for c in order],
+                                  only_parts).select(*self.columns)
 
     def upsert(self, fresh: DataFrame) -> DataFrame:
-        current = self.current()
-        return self.load(refreshed(fresh, self.mart) if current is None else upserted(current, fresh, self.mart))
+        """Upsert by primary key.  Partitions in which no row is new or different keep their files."""
+        stored = self._stored()
+        if stored is None:
+            return self.load(refreshed(fresh, self.mart))
+        new = self._with_part(refreshed(fresh, self.mart))
+        same = functools.reduce(operator.and_, [new[c].eqNullSafe(stored[c]) for c in self.columns])
+        parts = new.join(stored, same, "left_anti").select(self.part).distinct()
+        rows = upserted(stored.join(parts, self.part, "left_semi").select(*self.columns),
+                        new.join(parts, self.part, "left_semi").select(*self.columns), self.mart)
+        return self.load(rows, only_parts=True)
 
     def full_refresh(self, fresh: DataFrame) -> DataFrame:
         return self.load(refreshed(fresh, self.mart))

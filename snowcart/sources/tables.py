@@ -107,19 +107,48 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root}/{version}")
 
-    def replace(self, df: DataFrame, partition_by: str | None = None,
-                order: list | None = None) -> DataFrame:
-        """Write ``df`` as a new version (optionally partitioned by one column
-        and range-sorted by ``order`` within it), add it to the log, and
-        return the stored rows."""
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new version, add it to the log, and return the stored rows."""
         version, last = f"v-{uuid.uuid4().hex[:16]}", self._last_entry()
         schema = df.schema
-        if order:
-            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(f"{self.root}/{version}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
         (self.spark.createDataFrame([(1 if last is None else last[0] + 1, version)], "number long, version string")
          .coalesce(1).write.mode("append").json(f"{self.root}/{self.LOG}"))
         return self.spark.read.schema(schema).parquet(f"{self.root}/{version}").select(*schema.fieldNames())
+
+
+class PartitionedTable:
+    """A table whose partitions are replaced one by one.
+
+    Every write adds the new partitions in a folder of its own; a catalogue names the
+    write that holds each partition.  Readers follow the catalogue, which changes in one
+    step, so they never see half a write, and a partition that isn't written keeps its files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str):
+        self.spark, self.partition_by = spark, partition_by
+        self.rows = f"{root.rstrip('/')}/rows"
+        self.catalogue = VersionedTable(spark, f"{root.rstrip('/')}/catalogue")
+
+    def read(self, schema: T.StructType) -> DataFrame | None:
+        parts = self.catalogue.read()
+        if parts is None:
+            return None
+        # No more writes than partitions, so this list is small; it prunes the others' files.
+        writes = [r[0] for r in parts.select("write").distinct().collect()]
+        rows = (self.spark.read.schema(T.StructType([*schema.fields, T.StructField("write", T.StringType())]))
+                .parquet(self.rows).where(F.col("write").isin(writes)))
+        return rows.join(F.broadcast(parts.withColumnRenamed("write", "_write")), (F.col("write") == F.col("_write")) & (
+            F.col(self.partition_by).cast("string") == F.col("_part"))).select(*schema.fieldNames())
+
+    def replace(self, df: DataFrame, order: list, only_parts: bool = False) -> DataFrame:
+        """Store the partitions in ``df``, range-sorted by ``order``, and return the table's
+        rows.  They replace the whole table, or (``only_parts``) the partitions they belong to."""
+        write = uuid.uuid4().hex[:16]
+        df.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(self.partition_by).parquet(
+            f"{self.rows}/write={write}")
+        new = (self.spark.read.schema(df.schema).parquet(f"{self.rows}/write={write}")
+               .select(F.col(self.partition_by).cast("string").alias("_part")).distinct().withColumn("write", F.lit(write)))
+        old = self.catalogue.read() if only_parts else None
+        self.catalogue.replace(new if old is None else new.unionByName(old.join(new, "_part", "left_anti")))
+        return self.read(df.schema)

@@ -46,6 +46,24 @@ def test_keyed_table_switches_versions(spark):
     assert store.full_refresh(_report(spark, [("C", "Toys", 3, 3.0, 3.0, 3, 1)])).count() == 1
 
 
+def test_upsert_writes_changed_partitions_only(spark, tmp_path):
+    store = KeyedMart(spark, str(tmp_path))
+    rows = [("A", "Toys/1 = new", 1, 1.0, None, 1, 1), ("B", "Food", 2, 2.0, 2.0, 2, 1), ("C", "Beds", 3, 3.0, 3.0, 3, 1)]
+    store.load(_report(spark, rows))
+    first = {str(f): f.stat().st_mtime_ns for f in tmp_path.glob("rows/**/*.parquet")}
+    changed = [("B", "Food", 9, 9.0, 2.0, 2, 1), rows[0], ("D", "Cages", 4, 4.0, 4.0, 4, 1)]
+    got = sorted(map(tuple, store.upsert(_report(spark, changed)).collect()))
+    assert got == sorted([rows[0], changed[0], rows[2], changed[2]])
+    added = [f for f in tmp_path.glob("rows/**/*.parquet") if str(f) not in first]
+    assert {f.parent.name for f in added} == {"category_name=Food", "category_name=Cages"}
+    assert all(tmp_path.joinpath(f).stat().st_mtime_ns == at for f, at in first.items())
+    store.upsert(_report(spark, changed))
+    assert len(list(tmp_path.glob("rows/**/*.parquet"))) == len(first) + len(added)
+    customers = KeyedMart(spark, str(tmp_path / "c"), "report_customer_sales")
+    one = spark.createDataFrame([], MART_SCHEMAS["report_customer_sales"])
+    assert customers.upsert(one).count() == customers.upsert(one).count() == 0
+
+
 @pytest.fixture(scope="module")
 def job(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
