@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snowcart.llm.storage import stored
+from snowcart.llm.storage import stored, with_others_packed
 
 WINDOW = 10
 BROADCAST_BYTES = 48 << 20
@@ -132,4 +132,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that repeat any window of a test item."""
-    return _beside(docs, contamination(docs, benchmark).select("doc_id", "text_key"), "left_anti")
+    found = contamination(docs.select("doc_id", "text"), benchmark).select("doc_id", "text_key")
+    return with_others_packed(docs, ("doc_id", "text"), lambda rows: _beside(rows, found, "left_anti"))

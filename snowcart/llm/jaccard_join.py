@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snowcart.llm.components import components
-from snowcart.llm.storage import stored
+from snowcart.llm.storage import stored, with_others_packed
 from snowcart.llm.words import FOLDED, mix, small_batches, split_words, window_hashes
 
 #: N-grams in a block of the matrix, on average.
@@ -262,6 +262,10 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 def keep_one_per_group(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest
     doc_id.  Documents without words all stay."""
+    return with_others_packed(docs, ("doc_id", "text"), lambda rows: _one_per_group(rows, size, percent))
+
+
+def _one_per_group(docs: DataFrame, size: int, percent: int) -> DataFrame:
     groups = similar_groups(docs, size, percent)
     chosen = groups.where("n_shingles > 0 AND doc_id <=> component_id").select("set_id", F.col("doc_id").alias("_id")).distinct()
     marked = with_set_id(docs, size)

@@ -123,7 +123,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                   notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """doc_id, n_words, phrases (label and first word of every place) and notices
     (label, first word and contained share of every matching block) per document."""
-    frequency = word_frequencies(docs, [int(h) for _, text in notices for h in _hashes(text)])
+    frequency = word_frequencies(docs, [int(h) for _, text in notices for h in _hashes(text)]) if notices else {}
     known = [Notice(label, text, frequency) for label, text in notices]
     exact = [(label, _hashes(phrase)) for phrase, label in phrases.items()]
 
@@ -134,7 +134,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
             places: list[list] = [[] for _ in range(batch.num_rows)]
             blocks: list[list] = [[] for _ in range(batch.num_rows)]
             for label, phrase in exact:
-                at = np.flatnonzero(words.hashes[:len(words.hashes) - len(phrase) + 1] == phrase[0])
+                at = np.flatnonzero(words.hashes[:max(0, len(words.hashes) - len(phrase) + 1)] == phrase[0])
                 for k, word in enumerate(phrase):
                     at = at[(words.hashes[at + k] == word) & (text[at + k] == text[at])]
                 for i in at:

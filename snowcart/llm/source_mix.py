@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snowcart.llm.storage import stored
+from snowcart.llm.storage import stored, with_others_packed
 
 BLOCK_WORDS = 512
 SHARD_BLOCKS = 8192
@@ -155,18 +155,25 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float, see
     """``docs`` as the mix holds them: one row per document and pass over its
     source, with the text cut to the drawn words (their spacing kept) and
     ``n_chars``, where present, following it."""
+    return with_others_packed(docs, ("doc_id", "text", "source", "n_chars"),
+                              lambda rows: _mixed(rows, weights, share, seed))
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float], share: float, seed: int) -> DataFrame:
     placed, targets = place_documents(docs, weights, share)
     parts = (mix_sources(placed, targets, seed).groupBy("source_no", "start", "epoch", "doc_id", "text_key", "size")
              .agg(F.sum("words").alias("_taken"),
                   F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_parts"))
-             .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_parts",
+             .join(targets.select("source_no", F.col("source").alias("_source")), "source_no")
+             .select("_source", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_parts",
                      (F.col("_taken") == F.col("size")).alias("_whole")))
-    texts = docs.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"])
+    texts = docs.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key", "source"])
     # Each item is a word with the white space before it.
     spaced = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     cut = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(
         F.col("_words"), (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), "")
-    joined = (texts.join(parts, texts["doc_id"].eqNullSafe(F.col("_id")) & (texts["_text_key"] == F.col("_key")))
+    same = texts["doc_id"].eqNullSafe(F.col("_id")) & texts["source"].eqNullSafe(F.col("_source"))
+    joined = (texts.join(parts, same & (texts["_text_key"] == F.col("_key")))
               .withColumn("_words", F.when(~F.col("_whole"), spaced))
               .withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut)))
     if "n_chars" in docs.columns:
