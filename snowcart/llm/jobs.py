@@ -79,9 +79,8 @@ def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard among 16 of nearly equal bytes, and its place in it."""
     docs = read_table(spark, folder, "documents")
-    path = new_work_dir(spark, "slot-map")
-    virtual_slots.save_map(spark, path, virtual_slots.plan_map(virtual_slots.slot_bytes(docs), SHARDS), version=1)
-    rows = virtual_slots.assign_shards(docs, virtual_slots.load_map(spark, path, version=1)).select(
+    slot_map = virtual_slots.update_map(spark, new_work_dir(spark, "slot-map"), virtual_slots.slot_bytes(docs), SHARDS)
+    rows = virtual_slots.assign_shards(docs, slot_map).select(
         "doc_id", virtual_slots.stored_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "shard", "virtual_slot")
     return virtual_slots.number_in_shard(rows, ["doc_id", "text_crc32", "size"]).select(

@@ -11,12 +11,12 @@ a lookup by key has to find them.
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from snowcart.sources.tables import if_present
+
 SLOTS = 4096
 MAP_SCHEMA = "version int, slot int, shard int"
 
@@ -38,17 +38,6 @@ def slot_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text", slots:
     return {r[0]: r[1] for r in sizes.groupBy("slot").agg(F.sum("size")).collect()}
 
 
-def plan_map(sizes: dict[int, int], shards: int, slots: int = SLOTS) -> dict[int, int]:
-    """A first map: slots by falling size, each to the shard with the fewest bytes so far."""
-    load = [(0, 0, shard) for shard in range(shards)]
-    placed = {}
-    for slot in sorted(range(slots), key=lambda s: (-sizes.get(s, 0), s)):
-        held, count, shard = load[0]
-        heapq.heapreplace(load, (held + sizes.get(slot, 0), count + 1, shard))
-        placed[slot] = shard
-    return placed
-
-
 def rebalance(current: dict[int, int], sizes: dict[int, int], shards: int, slack: float = 0.02) -> dict[int, int]:
     """The map edited for new sizes or another number of shards.
 
@@ -98,6 +87,24 @@ def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
             .parquet(f"{path.rstrip('/')}/version={version:06d}"))
 
 
+def update_map(spark: SparkSession, path: str, sizes: dict[int, int], shards: int, slack: float = 0.001) -> DataFrame:
+    """The map stored at ``path``, edited for the measured ``sizes`` and number of shards.
+
+    A new map deals the slots in turn.  An edit that moves slots is stored as the next
+    version, so readers of an earlier one aren't disturbed."""
+    found = if_present(lambda: spark.read.schema("version int").parquet(path.rstrip("/")))
+    version = found.agg(F.max("version")).first()[0] if found is not None else None
+    if version is None:
+        version = 1
+        save_map(spark, path, {slot: slot % shards for slot in range(SLOTS)}, version)
+    current = {r.slot: r.shard for r in load_map(spark, path, version).collect()}
+    edited = rebalance(current, sizes, shards, slack)
+    if edited != current:
+        version += 1
+        save_map(spark, path, edited, version)
+    return load_map(spark, path, version)
+
+
 def assign_shards(docs: DataFrame, slot_map: DataFrame, key: str = "doc_id", text: str = "text",
                   slots: int = SLOTS) -> DataFrame:
     """Every column of ``docs`` with ``virtual_slot`` and ``shard`` (earlier

@@ -49,7 +49,7 @@ def test_mix_of_nothing(spark):
 def test_shards_are_even_and_moves_are_few(spark):
     docs = documents(spark, [None, "", *[prose(i, i % 90) for i in range(3000)]], [None, None, *range(3000)])
     sizes = virtual_slots.slot_bytes(docs)
-    first = virtual_slots.plan_map(sizes, 16)
+    first = virtual_slots.rebalance({slot: slot % 16 for slot in range(virtual_slots.SLOTS)}, sizes, 16)
     path = new_work_dir(spark, "test-map")
     virtual_slots.save_map(spark, path, first, 1)
     grown = virtual_slots.rebalance(first, sizes, 17)
@@ -66,6 +66,26 @@ def test_shards_are_even_and_moves_are_few(spark):
     assert set(virtual_slots.rebalance(grown, sizes, 3).values()) == {0, 1, 2}
 
 
+def test_stored_map_is_edited(spark):
+    docs = documents(spark, [prose(i, 1 + i * 37 % 300) for i in range(900)])
+    path, sizes = new_work_dir(spark, "test-map"), virtual_slots.slot_bytes(docs)
+
+    def update(sizes, shards):
+        return {r.slot: r.shard for r in virtual_slots.update_map(spark, path, sizes, shards).collect()}
+
+    def versions():
+        return spark.read.parquet(path).agg(F.max("version")).first()[0]
+
+    placed = update(sizes, 8)
+    held = [sum(n for slot, n in sizes.items() if placed[slot] == shard) for shard in range(8)]
+    assert versions() == 2 and max(held) - min(held) < 0.02 * sum(held) / 8
+    assert update(sizes, 8) == placed and versions() == 2  # nothing to move, no new version
+    grown = update(sizes, 9)
+    moved = [s for s in grown if grown[s] != placed[s]]
+    assert versions() == 3 and sum(sizes.get(s, 0) for s in moved) < 0.15 * sum(sizes.values())
+    assert update({}, 9) == grown
+
+
 def test_archive_round_trip(spark, tmp_path):
     warc.register(spark)
     long, other = "é" * 600, "x\r\n\r\nWARC/1.1\r\n" * 100
