@@ -38,9 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document with its shard, shards being of nearly equal bytes."""
-    path = new_work_dir(spark, "slot-map")
-    virtual_slots.save_map(spark, path, virtual_slots.plan_map(virtual_slots.slot_bytes(docs), SHARDS), version=1)
-    return virtual_slots.assign_shards(docs, virtual_slots.load_map(spark, path, version=1))
+    slot_map = virtual_slots.update_map(spark, new_work_dir(spark, "slot-map"), virtual_slots.slot_bytes(docs), SHARDS)
+    return virtual_slots.assign_shards(docs, slot_map)
 
 
 STAGES = [
