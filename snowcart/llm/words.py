@@ -121,6 +121,15 @@ def split_words(texts: pa.Array, alphabet: tuple[np.ndarray, np.ndarray]) -> Wor
                  np.concatenate(ends) if ends else np.empty(0, np.int64), data)
 
 
+def stem_hashes(words: Words, of: np.ndarray, size: int, alphabet: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The hashes of the first ``size`` bytes of the words ``of``, none of them
+    shorter; that of a word's first bytes equals that of a word of just these."""
+    total = np.zeros(len(of), np.uint64)
+    for i in range(size):
+        total += alphabet[1][words.data[words.start[of] + i]] * _power_table(_BASE, size)[i]
+    return mix(total)
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of every ``size`` consecutive words; ``len(hashes) - size + 1``
     of them, whatever texts they span (callers keep those inside one text)."""

@@ -180,3 +180,17 @@ def test_classifier_ignores_which_group_is_named(spark):
     a, b, c, d = [r.toxicity for r in toxicity.add_scores(neutral, model).orderBy("doc_id").collect()]
     assert abs(a - b) < 0.05 and a < 0.5 and c == d  # a third of the labels is toxic
     assert toxicity.add_scores(docs, toxicity.train(docs, labels.limit(0))).agg(F.max("toxicity")).first()[0] < 0.01
+
+
+def test_classifier_knows_new_forms_of_insults(spark):
+    """Made-up words: no ending that a labelled text holds comes back in the texts to be scored."""
+    def text(i, new):
+        bad = i % 4 == 0
+        forms = [f"{'grumbol' if bad else 'petunia'}{'xyz'[k % 3] if new else 'abcdefgh'[(i + k) % 8]}{k}" for k in range(3)]
+        return f"{prose(i, 20)} {' '.join(forms)}"
+
+    docs = documents(spark, [text(i, i >= 400) for i in range(500)] + [None, "", "?!"])
+    model = toxicity.train(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    found = {r.doc_id for r in toxicity.add_scores(docs, model).where("toxicity >= 0.3").collect()}
+    assert found == {i for i in range(500) if i % 4 == 0}
+    assert toxicity.add_scores(docs.limit(0), model).count() == 0
