@@ -6,8 +6,11 @@ measure is built per language and source, and a document is an outlier where it
 lies far beyond the values usual in its own group, so one cutoff need not fit
 both dense prose and tables.  Usual is what lies between the group's lowest and
 highest tenth, and the distance of these from the median says how much further a
-value may lie.  Groups too small for stable quantiles use the merged sketches of
-their language, and small languages those of all documents.
+value may lie.  Most documents have no symbols or repeats at all, which leaves no
+such distance; then the limit follows from what the few others hold.
+Limits of a group are blended with those of its language, and these with the
+limits of all documents, so that a few documents sway them little and a limit
+never jumps as a group grows.
 
 NULL texts count as empty.  A NULL language or source is a group of its own.
 Documents without words have no measures and aren't outliers.  The caller
@@ -21,17 +24,20 @@ from pyspark.sql import functions as F
 
 from snowcart.llm.storage import stored
 
-#: Measures where large values are bad, with the small deviation always allowed
-#: (a group of identical values would otherwise reject any other value).
+#: Measures whose large values are bad, with the small deviation always allowed.
 UPPER = {"symbols_per_word": 0.01, "dup_line_share": 0.01, "repeat_share": 0.01, "mean_word_chars": 0.1}
-#: Measures where small values are bad.
+#: Measures whose small values are bad.
 LOWER = {"mean_word_chars": 0.1}
+#: Prose repeats a line or phrase now and then: what all but this share of a group stay below is allowed.
+RARE = {"dup_line_share": 0.01, "repeat_share": 0.01}
+#: Most texts hold no symbols.  Fewer than this share of what the lowest tenth of the others hold are allowed.
+FEW_SYMBOLS = 0.5
 #: Share of a group's documents below its upper edge, and above its lower one.
 EDGE = 0.9
 #: Distances from the median to an edge that are still normal beyond the edge.
 REACH = 2.0
-#: Documents a group needs for thresholds of its own.
-MIN_GROUP = 200
+#: Documents of its own that a group needs to weigh as much as its language.
+PRIOR = 200.0
 
 _SPACE = " \t\n\x0b\x0c\r"
 _GAP = r"[\x20\x09-\x0D]+"
@@ -92,34 +98,52 @@ def _quantile(sketch: str, rank: float) -> Column:
     return F.expr(f"kll_sketch_get_quantile_double({sketch}, {rank}D)")
 
 
+def _limits(sketches: DataFrame, prefix: str) -> DataFrame:
+    """Limits that follow from the sketches of each row, and the number of documents behind them."""
+    def beyond(m: str, rank: float, margin: float) -> Column:
+        """The limit on the side of the edge at ``rank``."""
+        edge = _quantile(m, rank)
+        return edge + F.signum(F.lit(rank - 0.5)) * F.greatest(REACH * F.abs(edge - _quantile(m, 0.5)), F.lit(margin))
+
+    found = {f"{m}_max": beyond(m, EDGE, margin) for m, margin in UPPER.items()}
+    found |= {f"{m}_min": beyond(m, round(1 - EDGE, 9), margin) for m, margin in LOWER.items()}
+    found |= {f"{m}_rare": _quantile(m, 1 - share) + UPPER[m] for m, share in RARE.items()}
+    found["few_symbols"] = F.when(F.col("with_symbols") > 0, FEW_SYMBOLS * _quantile("symbols", 0.1))
+    kept = [c for c in ("lang", "source", "docs", "with_symbols") if c in sketches.columns]
+    return sketches.select(*[F.col(c).alias(f"{prefix}{c}") for c in kept],
+                           *[c.alias(f"{prefix}{name}") for name, c in found.items()])
+
+
 def adaptive_bounds(ratios: DataFrame, where: Column) -> DataFrame:
     """(lang, source, lower and upper bound per measure) from quantile sketches.
 
-    Only documents that meet ``where`` count.  One sketch per language, source
-    and measure is built in a single pass; those of a language, and of all
+    Only documents that meet ``where`` count.  The sketches of each language and
+    source are built in a single pass; those of a language, and of all
     documents, come from merging them."""
-    sketched = stored(ratios.where(where & (F.col("n_words") > 0)).groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("docs"),
-        *[F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in UPPER]), "quality-sketches")
-    merged = [F.sum("docs").alias("docs"), *[F.expr(f"kll_merge_agg_double({m})").alias(m) for m in UPPER]]
-    by_lang = sketched.groupBy("lang").agg(*merged)
-    total = sketched.agg(*merged)
-
-    def prefixed(df: DataFrame, prefix: str) -> DataFrame:
-        return df.withColumnsRenamed({c: f"{prefix}{c}" for c in df.columns})
-
-    wide = (sketched.join(prefixed(by_lang, "l_"), F.col("lang").eqNullSafe(F.col("l_lang")))
-            .join(F.broadcast(prefixed(total, "t_")), F.lit(True)))  # the total is one row
-    bounds = []
-    for m in UPPER:
-        chosen = (F.when(F.col("docs") >= MIN_GROUP, F.col(m))
-                  .when(F.col("l_docs") >= MIN_GROUP, F.col(f"l_{m}")).otherwise(F.col(f"t_{m}")))
-        wide = wide.withColumn(f"_{m}", chosen)
-        low, middle, high = (_quantile(f"_{m}", rank) for rank in (round(1 - EDGE, 9), 0.5, EDGE))
-        bounds.append((high + F.greatest(REACH * (high - middle), F.lit(UPPER[m]))).alias(f"{m}_max"))
-        if m in LOWER:
-            bounds.append((low - F.greatest(REACH * (middle - low), F.lit(LOWER[m]))).alias(f"{m}_min"))
-    return wide.select("lang", "source", *bounds)
+    sketches = [*UPPER, "symbols"]
+    usable = ratios.where(where & (F.col("n_words") > 0)).withColumn(
+        "symbols", F.nullif(F.col("symbols_per_word"), F.lit(0.0)))
+    sketched = stored(usable.groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("docs"), F.count("symbols").alias("with_symbols"),
+        *[F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in sketches]), "quality-sketches")
+    merged = [F.sum(n).alias(n) for n in ("docs", "with_symbols")] + [
+        F.expr(f"kll_merge_agg_double({m})").alias(m) for m in sketches]
+    wide = (_limits(sketched, "")
+            .join(_limits(sketched.groupBy("lang").agg(*merged), "l_"), F.col("lang").eqNullSafe(F.col("l_lang")))
+            .join(F.broadcast(_limits(sketched.agg(*merged), "t_")), F.lit(True)))  # the last is one row
+
+    def blended(name: str, weight: str = "docs") -> Column:
+        limit = F.coalesce(F.col(f"t_{name}"), F.lit(0.0))
+        for level in ("l_", ""):
+            n = F.col(f"{level}{weight}")
+            limit = (F.coalesce(F.col(f"{level}{name}"), F.lit(0.0)) * n + PRIOR * limit) / (n + PRIOR)
+        return limit
+
+    upper = {m: blended(f"{m}_max") for m in UPPER}
+    upper |= {m: F.greatest(upper[m], blended(f"{m}_rare")) for m in RARE}
+    upper["symbols_per_word"] = F.greatest(upper["symbols_per_word"], blended("few_symbols", "with_symbols"))
+    return wide.select("lang", "source", *[c.alias(f"{m}_max") for m, c in upper.items()],
+                       *[blended(f"{m}_min").alias(f"{m}_min") for m in LOWER])
 
 
 def judge(measured: DataFrame, where: Column) -> DataFrame:

@@ -89,6 +89,20 @@ def test_limits_come_from_the_group_and_lines_count_as_lines(spark):
     assert sorted(r.doc_id for r in judged.where("not typical").collect()) == [300, 301]
 
 
+def test_limits_of_rare_measures_differ_between_groups(spark):
+    """Made-up groups: a tenth of one holds much markup, a tenth of the other a little."""
+    rows = []
+    for i in range(1200):
+        words = prose(i, 100).split()
+        if i % 10 == 0:
+            words[:80 if i < 600 else 20] = [f"{w}#" for w in words[:80 if i < 600 else 20]]
+        rows.append((i, " ".join(words), "en", "heavy" if i < 600 else "light", 0))
+    measured = quality_rules._ratios(quality_rules.measure(spark.createDataFrame(rows, DOCS)))
+    limits = {r.source: r.symbols_per_word_max for r in quality_rules.adaptive_bounds(measured, F.lit(True)).collect()}
+    assert limits["heavy"] > limits["light"] + 0.03 > 0.03
+    assert quality_rules.judge(quality_rules.measure(spark.createDataFrame([], DOCS)), F.lit(True)).count() == 0
+
+
 def test_licence_phrases_and_notices(spark):
     mit = dict(license_scan.NOTICES[::-1])["mit"]
     texts = [prose(1, 33) + "\nReleased under\nthe MIT License.", "Released under the Apache thing", None, "",
