@@ -10,10 +10,11 @@ the marts are built once per Spark application and folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snowcart.context import context_for
 from snowcart.operators import rank_desc
-from snowcart.plans import approx, baskets, blocks, checks, cleansing, insights, modeling, profiling, questions
+from snowcart.plans import approx, baskets, blocks, checks, cleansing, customers, insights, modeling, profiling, questions
 from snowcart.plans import etl, incremental
 from snowcart.plans.keyed_marts import KeyedMart, stale_rows, upsert_marts
 from snowcart.plans.marts import compute_marts
@@ -22,7 +23,7 @@ from snowcart.plans.warehouse import warehouse_counts
 from snowcart.schemas import MART_NAMES, WAREHOUSE_TABLES
 from snowcart.sources import csv_files
 from snowcart.sources.report_stores import lookup_partition, read_lookup, read_sorted
-from snowcart.sources.tables import TableStore
+from snowcart.sources.tables import TableStore, VersionedTable
 
 
 def _ctx(spark: SparkSession, data_dir: str):
@@ -147,6 +148,8 @@ customer_rfm = _on_warehouse(insights.customer_rfm)
 new_vs_returning_by_month = _on_warehouse(insights.new_vs_returning_by_month)
 customer_cohort_retention = _on_warehouse(insights.customer_cohort_retention)
 category_monthly_revenue = _on_warehouse(insights.category_monthly_revenue)
+revenue_change_drivers = _on_warehouse(insights.revenue_change_drivers)
+customer_repurchase_forecast = _on_warehouse(customers.customer_repurchase_forecast)
 supplier_product_mix = _on_warehouse(insights.supplier_product_mix)
 category_brand_cube = _on_warehouse(insights.category_brand_cube)
 fact_sales_wide = _on_warehouse(insights.fact_sales_wide)
@@ -182,6 +185,29 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_recommendations(ctx.warehouse, TableStore(spark, ctx.work_dir("recommendations")))
 
 
+def customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored collection of customer documents, each with all purchases."""
+    ctx = _ctx(spark, data_dir)
+    return VersionedTable(spark, ctx.work_dir("customer-documents")).replace(customers.customer_documents(ctx.warehouse))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer: staging first, then the delivered files as they arrived."""
+    ctx = _ctx(spark, data_dir)
+    history = customers.CustomerHistory(spark, ctx.work_dir("customer-history"))
+    history.load(ctx.staging().withColumns({"file_name": F.lit(None).cast("string"),
+                                            "arrived_at": F.lit(None).cast("timestamp")}))
+    return history.load(ctx.delivered()[0])
+
+
+def inactive_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table without personal data of long inactive customers, after warehouse
+    and report stores were built from it."""
+    ctx = _ctx(spark, data_dir)
+    root = ctx.work_dir("erasure")
+    return customers.erase_and_rebuild(ctx.staging(), TableStore(spark, root), etl.JobLocations.under(f"{root}/job"))
+
+
 def unresolved_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows that never reach the fact, by the first lookup that fails."""
     ctx = _ctx(spark, data_dir)

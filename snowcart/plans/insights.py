@@ -260,6 +260,40 @@ def product_price_history(staging: DataFrame) -> DataFrame:
                           F.date_sub(F.lead("day").over(by_day), 1).alias("valid_to"), "price", "previous_price")
 
 
+def revenue_change_drivers(wh: Warehouse) -> DataFrame:
+    """Per year and category, how prices, units and the product range changed revenue
+    since the year before.
+
+    A product sold in both years splits its change at last year's average price; any
+    other counts as range.  Sums are exact decimals, rounded to cents at the end."""
+    sold = (wh.table("fact_sales").where("quantity IS NOT NULL AND total_price IS NOT NULL")
+            .groupBy("product_id", "date_id").agg(F.sum("quantity").alias("units"), F.sum(cents("total_price")).alias("revenue"))
+            .join(wh.small("dim_date").select("date_id", "year"), "date_id")
+            .groupBy("product_id", "year").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    years = sold.select("year").distinct()
+    compared = years.join(years.select((F.col("year") + 1).alias("year")), "year")
+    later = F.col("_later")
+
+    def total(c: str, when: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0)).cast("decimal(20,2)" if c == "revenue" else "decimal(12,0)")
+
+    pairs = (sold.withColumn("_later", F.explode(F.array(F.lit(True), F.lit(False))))
+             .withColumn("year", F.when(later, F.col("year")).otherwise(F.col("year") + 1))
+             .join(F.broadcast(compared), "year")  # one row per year
+             .groupBy("product_id", "year").agg(total("units", ~later).alias("q0"), total("units", later).alias("q1"),
+                                                total("revenue", ~later).alias("r0"), total("revenue", later).alias("r1")))
+    q0, q1, r0, r1 = (F.col(c) for c in ("q0", "q1", "r0", "r1"))
+    both = (q0 > 0) & (q1 > 0)
+    at_old_price = (r0 * q1).cast("decimal(24,2)") / F.nullif(q0, F.lit(0).cast("decimal(12,0)"))
+    effects = {"price_effect": F.when(both, r1 - at_old_price), "volume_effect": F.when(both, at_old_price - r0),
+               "range_effect": F.when(~both, r1 - r0)}
+    products = (wh.table("dim_product").select("product_id", "category_id").join(wh.small("dim_category"), "category_id"))
+    # The first rounding removes what division left beyond the 10th place, so that halves are seen as such.
+    return (pairs.join(products, "product_id").groupBy("year", "category_name")
+            .agg(F.sum("r0").cast("double").alias("previous_revenue"), F.sum("r1").cast("double").alias("revenue"),
+                 *[F.round(F.round(F.coalesce(F.sum(c), F.lit(0)), 10), 2).cast("double").alias(n) for n, c in effects.items()]))
+
+
 def resolve_sales(staging: DataFrame, wh: Warehouse) -> DataFrame:
     """``staging`` with date_id, store_id, supplier_id and ``reason``: the first
     lookup that fails (sale_date, customer, seller, product, store, supplier),
@@ -295,4 +329,4 @@ __all__ = ["fact_by", "sales_by_pet_type", "sales_by_brand", "seller_performance
            "sales_by_day_of_week", "customer_age_bands", "age_band", "customer_rfm",
            "new_vs_returning_by_month", "category_monthly_revenue", "supplier_product_mix",
            "category_brand_cube", "fact_sales_wide", "unresolved_sales", "resolve_sales", "customer_cohort_retention",
-           "product_price_history"]
+           "product_price_history", "revenue_change_drivers"]

@@ -235,24 +235,23 @@ def _place_location(wh: Warehouse, df: DataFrame, country: str, city: str, state
                   & F.col(address).eqNullSafe(F.col("_l_address"))))
 
 
+def customer_candidates(staging: DataFrame) -> DataFrame:
+    """Staging rows that can give a customer their attributes."""
+    return staging.where(non_blank("customer_country") & non_blank("customer_pet_type") & non_blank("customer_pet_breed"))
+
+
+def customer_fields() -> list[tuple[str, Column]]:
+    """A customer's fields in tie order: id, then the output columns; location and pet
+    ids follow the order of their underlying values, so the raw values order the same way."""
+    return [(name, F.col(source)) for name, source in (
+        ("id", "id"), ("first_name", "customer_first_name"), ("last_name", "customer_last_name"), ("age", "customer_age"),
+        ("email", "customer_email"), ("_country", "customer_country"), ("_postal", "customer_postal_code"),
+        ("_pet_type", "customer_pet_type"), ("_pet_breed", "customer_pet_breed"), ("pet_name", "customer_pet_name"))]
+
+
 def build_customer_dim(staging: DataFrame, wh: Warehouse) -> DataFrame:
     col = F.col
-    candidates = staging.where(non_blank("customer_country") & non_blank("customer_pet_type")
-                               & non_blank("customer_pet_breed"))
-    # Tie order: id, then the output columns; location and pet ids follow the
-    # order of their underlying values, so the raw values order the same way.
-    winners = first_rows(candidates, ["sale_customer_id"], [
-        ("id", col("id")),
-        ("first_name", col("customer_first_name")),
-        ("last_name", col("customer_last_name")),
-        ("age", col("customer_age")),
-        ("email", col("customer_email")),
-        ("_country", col("customer_country")),
-        ("_postal", col("customer_postal_code")),
-        ("_pet_type", col("customer_pet_type")),
-        ("_pet_breed", col("customer_pet_breed")),
-        ("pet_name", col("customer_pet_name")),
-    ])
+    winners = first_rows(customer_candidates(staging), ["sale_customer_id"], customer_fields())
     located = _person_location(wh, winners, "_country", "_postal")
     pet_type, pet_breed, pet = wh.small("dim_pet_type"), wh.small("dim_pet_breed"), wh.small("dim_pet")
     with_pet = (located.join(pet_type, col("_pet_type") == pet_type["type"])
