@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snowcart import catalog
 from snowcart.context import context_for
+from snowcart.plans import baskets
 from snowcart.plans.baskets import product_recommendations
 from snowcart.plans.cleansing import cleanse_staging
 from snowcart.plans.keyed_marts import primary_key, upsert_marts
@@ -41,6 +42,27 @@ def test_recommendations_count_every_companion(spark, tmp_path):
     assert [r.product_id for r in got.where("customer_id = 1 and position = 1").collect()] == [3]
 
 
+def test_recommendations_dont_depend_on_blocks(spark, tmp_path, monkeypatch):
+    sold = sorted({(n * n % 13, n * 7 % 11, n % 5 + 1) for n in range(60)})  # customer, product, day
+    rows = [sale(id=n, sale_customer_id=c, sale_product_id=p, sale_date=f"1/{d}/2021") for n, (c, p, d) in enumerate(sold)]
+    wh = build_warehouse(staging_frame(spark, rows), TableStore(spark, str(tmp_path / "warehouse")))
+    baskets_of, bought_by, own = {}, {}, {}
+    for c, p, d in sold:
+        baskets_of.setdefault(p, set()).add((c, d))
+        bought_by.setdefault(p, set()).add(c)
+        own.setdefault(c, set()).add(p)
+    alike = lambda a, b: len(baskets_of[a] & baskets_of[b]) / (len(baskets_of[a]) * len(baskets_of[b])) ** 0.5
+    want = set()
+    for c, products in own.items():
+        scores = {p: round(sum(alike(p, b) for b in products), 9) for p in baskets_of.keys() - products}
+        best = sorted(scores, key=lambda p: (-scores[p], -len(bought_by[p]), p))[:5]
+        want |= {(c, n, p, scores[p]) for n, p in enumerate(best, 1)}
+    for blocks in ((1, 1), (3, 2)):
+        monkeypatch.setattr(baskets, "_blocks", lambda *_: blocks)
+        got = product_recommendations(wh, TableStore(spark, str(tmp_path / f"work{blocks[0]}"))).collect()
+        assert {(r.customer_id, r.position, r.product_id, round(r.score, 9)) for r in got} == want
+
+
 def test_cleansing_unifies_deduplicates_and_sets_aside(spark, tmp_path):
     rows = [sale(customer_country="peru "), sale(), sale(customer_email=" ANN@example.test "),
             sale(seller_country=None), sale(seller_country=" "), sale(sale_date="2/30/2021"), sale(store_email=None)]
