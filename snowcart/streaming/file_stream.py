@@ -4,9 +4,10 @@ Source: a landing folder that receives either the CSV files themselves
 (``source="csv"``: each file is read whole, its name and modification time
 giving file_name and arrived_at) or line records (``source="lines"``:
 file_name, line_no, arrived_at, line, each landed Parquet file holding whole
-CSV files).  The streaming file source discovers new files in arrival order and
-records its progress in a checkpoint, so a stopped stream resumes where it
-left off.
+CSV files).  The streaming file source records its progress in a checkpoint, so a
+stopped stream resumes where it left off.  A micro-batch takes everything that has
+landed since the one before, so a backlog of many small files costs one round of
+jobs rather than one per file; ``files_per_trigger`` sets a limit, oldest first.
 
 Sink: ``foreachBatch``.  Each micro-batch is parsed and validated exactly as a
 batch load (``snowcart.sources.csv_files``) and its results are written to
@@ -27,10 +28,11 @@ another name is new.
 Three stateful streaming queries consume those outputs, each with its own
 checkpoint:
 
-* deduplication over ``batch_first``: ``dropDuplicates`` keeps every record
-  key seen so far in the state store (no watermark, since no record is ever
-  too late), so each batch costs work in proportion to its own size; with one
-  batch file per trigger the first occurrence in stream order wins;
+* deduplication over ``batch_first``: a grouped aggregation keeps every record
+  seen so far in the state store with its first file (no watermark, since no record
+  is ever too late) and passes on those that are new in a trigger.  Each trigger
+  costs work in proportion to its own size, and the first occurrence in stream
+  order wins however many batches it takes in;
 * running monthly totals over ``records``: a grouped aggregation by sale
   month whose state absorbs late records into old months;
 * running store totals over ``records``: the same by (store name, e-mail).
@@ -68,7 +70,7 @@ def output_schemas() -> dict[str, T.StructType]:
                                T.StructField("accepted", T.BooleanType()), *batch]),
         "records": T.StructType([*record, *batch]),
         "batch_first": T.StructType([*record, *batch]),
-        "distinct": T.StructType(record),
+        "first_seen": T.StructType(record),
         "monthly_state": T.StructType([T.StructField("year", T.IntegerType()),
                                        T.StructField("month", T.IntegerType()),
                                        T.StructField("orders_count", T.LongType()),
@@ -82,10 +84,9 @@ def output_schemas() -> dict[str, T.StructType]:
     }
 
 
-def lines_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def lines_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Streaming line records of delivered files, oldest landed file first."""
-    return (spark.readStream.schema(CSV_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(CSV_LINES_SCHEMA).options(**csv_files.trigger_limit(files_per_trigger))
             .parquet(landing_dir))
 
 
@@ -93,7 +94,7 @@ class DeliveredFileStream:
     """Stream delivered files from ``landing_dir`` into tables under ``output_root``."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, output_root: str,
-                 files_per_trigger: int = 1, source: str = "lines"):
+                 files_per_trigger: int | None = None, source: str = "lines"):
         if source not in ("lines", "csv"):
             raise ValueError(f"unknown source {source!r}")
         self.spark = spark
@@ -116,7 +117,7 @@ class DeliveredFileStream:
 
     @property
     def dedup_checkpoint(self) -> str:
-        return f"{self.root}/checkpoint_dedup"
+        return f"{self.root}/checkpoint_first_seen"
 
     # -- reading results ------------------------------------------------------------
 
@@ -169,15 +170,17 @@ class DeliveredFileStream:
 
     def start_dedup(self, available_now: bool = True) -> StreamingQuery:
         """Start the deduplicating query over the per-batch first records."""
-        schema = T.StructType([*STAGING_SCHEMA.fields, T.StructField("file_name", T.StringType()),
-                               T.StructField("arrived_at", T.TimestampType()),
-                               T.StructField("batch_id", T.IntegerType())])
-        first = (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-                 .parquet(self.path("batch_first")))
-        writer = (first.dropDuplicates(STAGING_NAMES).drop("batch_id").writeStream
-                  .format("parquet").outputMode("append")
-                  .option("checkpointLocation", self.dedup_checkpoint)
-                  .option("path", self.path("distinct")))
+        # All rows of a trigger carry its own time, so a record is new where no other time is known.
+        first = (self.spark.readStream.schema(output_schemas()["batch_first"]).parquet(self.path("batch_first"))
+                 .withColumn("_trigger", F.current_timestamp()))
+        new = (first.groupBy(*STAGING_NAMES)
+               .agg(F.min(F.struct("arrived_at", "file_name")).alias("_first"),
+                    F.min("_trigger").alias("_since"), F.max("_trigger").alias("_last"))
+               .where(F.col("_since") == F.col("_last"))
+               .select(*STAGING_NAMES, "_first.file_name", "_first.arrived_at"))
+        writer = (new.writeStream.outputMode("update")
+                  .foreachBatch(lambda rows, trigger: self._write(rows, "first_seen", trigger))
+                  .option("checkpointLocation", self.dedup_checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
 
@@ -245,7 +248,7 @@ def ingested_records(stream: DeliveredFileStream) -> DataFrame:
 
 def distinct_records(stream: DeliveredFileStream) -> DataFrame:
     """Each distinct record once, with the first file that held it."""
-    return stream.read("distinct").select(*STAGING_NAMES, "file_name")
+    return stream.read("first_seen").select(*STAGING_NAMES, "file_name")
 
 
 def rejected_files(stream: DeliveredFileStream) -> DataFrame:

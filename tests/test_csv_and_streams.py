@@ -129,6 +129,26 @@ def test_stream_with_restart_equals_batch_load(spark):
     assert stores == {"Shop": 4, "Other": 2}
 
 
+def test_a_backlog_of_files_takes_one_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    stream = fs.DeliveredFileStream(spark, landing, str(tmp_path / "out"))
+    for day, ids in ((1, [(1, 2), (2, 3), (1, 3)]), (2, [(3, 4), (4, 5), (5, 1)])):
+        # Later files land first: arrival decides, not the order on disk.
+        files = {f"{day}{n}.csv": [HEADER, *(_record(id=i) for i in pair)] for n, pair in enumerate(ids)}
+        lines = spark.createDataFrame(_lines(files, day), CSV_LINES_SCHEMA)
+        for name in reversed(files):
+            lines.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(landing)
+        stream.run_available()
+    assert sorted(r.files for r in stream.read("commits").collect()) == [3, 3]
+    want = {1: "10.csv", 2: "10.csv", 3: "11.csv", 4: "20.csv", 5: "21.csv"}
+    got = fs.distinct_records(stream).collect()
+    assert len(got) == 5 and {r.id: r.file_name for r in got} == want
+    # Deduplication that takes in both batches at once finds the same first files.
+    late = fs.DeliveredFileStream(spark, landing, str(tmp_path / "late"), files_per_trigger=2)
+    late.run_available()
+    assert late.read("commits").count() == 3 and fs.distinct_records(late).count() == 5
+
+
 def test_record_boundaries_do_not_depend_on_chunking(spark):
     lines = spark.createDataFrame(_lines({"a.csv": CLEAN, "b.csv": BAD}), CSV_LINES_SCHEMA)
     whole = csv_files.ingest_lines(lines)
