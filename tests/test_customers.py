@@ -8,7 +8,7 @@ from snowcart.plans.customers import (
     PERSONAL, CustomerHistory, customer_documents, customer_repurchase_forecast, erase_inactive_customers,
 )
 from snowcart.plans.insights import revenue_change_drivers
-from snowcart.plans.warehouse import build_warehouse
+from snowcart.plans.warehouse import DESCRIBED, build_warehouse, described
 from snowcart.schemas import STAGING_NAMES
 from snowcart.sources.tables import TableStore
 from tests.staging_rows import sale, staging_frame
@@ -75,3 +75,8 @@ def test_erasure_spares_active_customers(spark):
         sale(sale_customer_id=None, sale_date="1/1/2024", **empty), *[sale(sale_customer_id=4, sale_date="?", **empty)] * 2]))
     assert erase_inactive_customers(erased).exceptAll(erased).count() == 0
     assert erase_inactive_customers(staging.where(F.lit(False))).count() == 0
+
+
+def test_lookup_values_come_from_distinct_descriptions(spark):
+    rows = [sale(id=n, sale_quantity=n) for n in range(50)]
+    assert described(staging_frame(spark, rows)).count() == len(DESCRIBED)
