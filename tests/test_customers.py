@@ -77,6 +77,18 @@ def test_erasure_spares_active_customers(spark):
     assert erase_inactive_customers(staging.where(F.lit(False))).count() == 0
 
 
+def test_erasure_leaves_wide_rows_in_place(spark):
+    rows = [sale(id=1, sale_date="1/1/2024"), sale(id=2, sale_customer_id=2, sale_date="1/1/2015")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than Spark broadcasts by itself
+    try:
+        erased = erase_inactive_customers(staging_frame(spark, rows))
+        plan = erased._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.id: r.customer_email is None for r in erased.collect()} == {1: False, 2: True}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_lookup_values_come_from_distinct_descriptions(spark):
     rows = [sale(id=n, sale_quantity=n) for n in range(50)]
     assert described(staging_frame(spark, rows)).count() == len(DESCRIBED)
