@@ -41,10 +41,18 @@ The aggregations run in complete mode and write the whole current result to
 ``monthly_state`` / ``store_state`` on every trigger; both results are small
 (months, stores).  On a cluster, use the RocksDB state store provider for the
 large dedup key set.
+
+Every trigger opens, writes and commits all state partitions of a query, whether or
+not they hold anything new, and their number stays as it was at the first start.  So
+there is one per core, not one per shuffle partition of the session;
+``state_partitions`` sets another number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,7 +102,8 @@ class DeliveredFileStream:
     """Stream delivered files from ``landing_dir`` into tables under ``output_root``."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, output_root: str,
-                 files_per_trigger: int | None = None, source: str = "lines"):
+                 files_per_trigger: int | None = None, source: str = "lines",
+                 state_partitions: int | None = None):
         if source not in ("lines", "csv"):
             raise ValueError(f"unknown source {source!r}")
         self.spark = spark
@@ -102,6 +111,7 @@ class DeliveredFileStream:
         self.root = output_root.rstrip("/")
         self.files_per_trigger = files_per_trigger
         self.source = source
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     def _source_stream(self) -> DataFrame:
         if self.source == "csv":
@@ -160,6 +170,18 @@ class DeliveredFileStream:
 
     # -- running ---------------------------------------------------------------------
 
+    @contextmanager
+    def _few_state_partitions(self) -> Iterator[None]:
+        """Queries started inside keep their state in ``state_partitions`` partitions: each
+        takes over the session's settings when it starts."""
+        setting = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, str(self.state_partitions))
+        try:
+            yield
+        finally:
+            self.spark.conf.set(setting, before)
+
     def start(self, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with ``available_now`` it processes what has landed and stops."""
         writer = (self._source_stream().writeStream
@@ -182,7 +204,8 @@ class DeliveredFileStream:
                   .foreachBatch(lambda rows, trigger: self._write(rows, "first_seen", trigger))
                   .option("checkpointLocation", self.dedup_checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        with self._few_state_partitions():
+            return writer.start()
 
     def _records_stream(self) -> DataFrame:
         return self.spark.readStream.schema(output_schemas()["records"]).parquet(self.path("records"))
@@ -196,7 +219,8 @@ class DeliveredFileStream:
         writer = (totals.writeStream.outputMode("complete").foreachBatch(store)
                   .option("checkpointLocation", f"{self.root}/checkpoint_{name}"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        with self._few_state_partitions():
+            return writer.start()
 
     def start_monthly(self, available_now: bool = True) -> StreamingQuery:
         """Running sale count and revenue per sale month, kept in streaming state."""

@@ -318,3 +318,20 @@ def test_replayed_batches_write_once(spark):
     stream._write(csv_files.csv_ingest(more).withColumn("arrived_at", F.current_timestamp()), "records", 1)
     stream.process_batch(more, 1)
     assert sorted(r.id for r in stream.read("records").collect()) == [1, 2, 3]
+
+
+def test_state_has_a_partition_per_core(spark, tmp_path):
+    landing, setting = str(tmp_path / "landing"), "spark.sql.shuffle.partitions"
+    lines = spark.createDataFrame(_lines({"s1.csv": [HEADER, _record(id=1), _record(id=2)]}), CSV_LINES_SCHEMA)
+    lines.coalesce(1).write.parquet(landing)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "9")
+    try:
+        for root, given in ((tmp_path / "default", None), (tmp_path / "given", 2)):
+            fs.DeliveredFileStream(spark, landing, str(root), state_partitions=given).run_available()
+            for name in ("first_seen", "monthly_state", "store_state"):
+                held = [p for p in os.listdir(root / f"checkpoint_{name}" / "state" / "0") if p.isdigit()]
+                assert len(held) == (given or spark.sparkContext.defaultParallelism)
+        assert spark.conf.get(setting) == "9"
+    finally:
+        spark.conf.set(setting, before)
