@@ -45,7 +45,8 @@ large dedup key set.
 Every trigger opens, writes and commits all state partitions of a query, whether or
 not they hold anything new, and their number stays as it was at the first start.  So
 there is one per core, not one per shuffle partition of the session;
-``state_partitions`` sets another number.
+``state_partitions`` sets another number.  The three queries don't depend on each
+other and run at the same time.
 """
 
 from __future__ import annotations
@@ -59,6 +60,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snowcart.functions import cents, parse_mdy
+from snowcart.plans.warehouse import run_together
 from snowcart.schemas import CSV_LINES_SCHEMA, STAGING_NAMES, STAGING_SCHEMA
 from snowcart.sources import csv_files
 from snowcart.sources.tables import if_present
@@ -232,13 +234,11 @@ class DeliveredFileStream:
 
     def run_available(self) -> None:
         """Process every landed file not processed yet, then return."""
-        for start in (self.start, self.start_dedup, self.start_monthly, self.start_stores):
-            if start != self.start and self.read("commits").limit(1).count() == 0:
-                break  # nothing ingested yet: the downstream queries have no input
-            query = start(available_now=True)
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise query.exception()
+        self.start().awaitTermination()
+        if self.read("commits").limit(1).count() == 0:
+            return  # nothing ingested yet: the downstream queries have no input
+        queries = [start() for start in (self.start_dedup, self.start_monthly, self.start_stores)]
+        run_together(*[query.awaitTermination for query in queries])
 
 
 def batch_first(accepted: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import io
 import os
 import re
 import tempfile
+import threading
 
 import numpy as np
 
@@ -335,3 +336,19 @@ def test_state_has_a_partition_per_core(spark, tmp_path):
         assert spark.conf.get(setting) == "9"
     finally:
         spark.conf.set(setting, before)
+
+
+def test_downstream_queries_run_at_the_same_time(spark, tmp_path, monkeypatch):
+    stream = fs.DeliveredFileStream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    stream.process_batch(spark.createDataFrame(_lines({"p1.csv": [HEADER, _record(id=1)]}), CSV_LINES_SCHEMA), 0)
+    all_running = threading.Barrier(3)
+
+    class Query:
+        def __init__(self, wait):
+            self.awaitTermination, self.exception = wait, lambda: None
+
+    monkeypatch.setattr(stream, "start", lambda available_now=True: Query(lambda: None))
+    for name in ("start_dedup", "start_monthly", "start_stores"):
+        monkeypatch.setattr(stream, name, lambda available_now=True: Query(lambda: all_running.wait(timeout=20)))
+    stream.run_available()
+    assert not all_running.broken
