@@ -160,10 +160,12 @@ class DeliveredFileStream:
         try:
             report = csv_files.file_report(lines, parsed)
             accepted = csv_files.accepted_records(parsed)
-            self._write(report, "files", batch_id)
-            self._write(accepted, "records", batch_id)
-            self._write(batch_first(accepted), "batch_first", batch_id)
-            self._write(report.agg(F.count(F.lit(1)).alias("files")), "commits", batch_id)
+            # None of the three outputs waits for another; the marker waits for all.
+            run_together(lambda: self._write(report, "files", batch_id),
+                         lambda: self._write(accepted, "records", batch_id),
+                         lambda: self._write(batch_first(accepted), "batch_first", batch_id))
+            written = self.read("files").where(F.col("batch_id") == batch_id)
+            self._write(written.agg(F.count(F.lit(1)).alias("files")), "commits", batch_id)
         finally:
             parsed.unpersist()
 

@@ -352,3 +352,29 @@ def test_downstream_queries_run_at_the_same_time(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(stream, name, lambda available_now=True: Query(lambda: all_running.wait(timeout=20)))
     stream.run_available()
     assert not all_running.broken
+
+
+def test_outputs_of_a_batch_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    stream = fs.DeliveredFileStream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    write, all_writing, done = stream._write, threading.Barrier(3), []
+
+    def wait_and_write(df, output, batch_id):
+        if output == "commits":
+            assert sorted(done) == ["batch_first", "files", "records"]
+        else:
+            all_writing.wait(timeout=60)
+        write(df, output, batch_id)
+        done.append(output)
+
+    monkeypatch.setattr(stream, "_write", wait_and_write)
+    lines = spark.createDataFrame(_lines({"w1.csv": [HEADER, _record(id=1)], "w2.csv": BAD}), CSV_LINES_SCHEMA)
+    stream.process_batch(lines, 0)
+    assert [r.files for r in stream.read("commits").collect()] == [2]
+    assert {r.file_name: r.first_bad_line for r in stream.read("files").collect()} == {"w1.csv": None, "w2.csv": 3}
+
+
+def test_record_splitting_reads_the_lines_twice(spark, tmp_path):
+    lines = spark.createDataFrame(_lines({"t1.csv": CLEAN}), CSV_LINES_SCHEMA)
+    lines.write.parquet(str(tmp_path / "lines"))
+    plan = csv_files.split_records(spark.read.parquet(str(tmp_path / "lines")))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
