@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from snowcart.functions import exact_avg, parse_mdy
 from snowcart.operators import first_rows, number_rows, rank_desc, safe_corr
 from snowcart.plans.approx import frequent_items
+from snowcart.sources.tables import TableStore
 
 
 def _values(n, seed):
@@ -72,6 +73,18 @@ def test_first_rows_takes_smallest_with_nulls_first(spark):
     assert got == {1: (None, "b"), 2: (5, None), None: (8, "m")}
 
 
+def test_a_stored_table_is_opened_without_a_job(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write(spark.range(3), "numbers")
+    spark.sparkContext.setJobGroup("open", "open a stored table")
+    try:
+        numbers = store.read("numbers")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("open")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.id for r in numbers.collect()) == [0, 1, 2]
+
+
 def test_safe_corr_matches_numpy_and_degenerates_to_zero(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=200)
