@@ -73,6 +73,17 @@ def test_first_rows_takes_smallest_with_nulls_first(spark):
     assert got == {1: (None, "b"), 2: (5, None), None: (8, "m")}
 
 
+def test_first_rows_merges_repeating_rows_without_sorting_them(spark, tmp_path):
+    rows = [(1, None, "z"), (1, 3, "a"), (1, None, "b"), (1, 2, "b"), (2, 5, None), (2, 4, "x"), (2, 4, "w"),
+            (None, 9, "n"), (None, 8, "n"), (None, 8, "m")] * 3
+    spark.createDataFrame(rows, "k int, id int, v string").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    first = first_rows(df, ["k"], [("id", F.col("id")), ("v", F.col("v"))], repeating=True)
+    assert {r.k: (r.id, r.v) for r in first.collect()} == {1: (None, "b"), 2: (4, "w"), None: (8, "m")}
+    plan = first._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert "HashAggregate" in [line for line in plan if "Aggregate" in line][-1]
+
+
 def test_a_stored_table_is_opened_without_a_job(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write(spark.range(3), "numbers")
