@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snowcart.functions import exact_avg, parse_mdy
+from snowcart.functions import exact_avg, mdy_texts, parse_mdy, two_decimals
 from snowcart.operators import first_rows, number_rows, rank_desc, safe_corr
 from snowcart.plans.approx import frequent_items
 from snowcart.sources.tables import TableStore
@@ -73,6 +73,12 @@ def test_first_rows_takes_smallest_with_nulls_first(spark):
     assert got == {1: (None, "b"), 2: (5, None), None: (8, "m")}
 
 
+def test_first_rows_keeps_one_row_per_key_before_the_shuffle(spark):
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), "id")
+    plan = first_rows(df, ["k"], [("id", F.col("id"))])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and "Aggregate" not in plan
+
+
 def test_first_rows_merges_repeating_rows_without_sorting_them(spark, tmp_path):
     rows = [(1, None, "z"), (1, 3, "a"), (1, None, "b"), (1, 2, "b"), (2, 5, None), (2, 4, "x"), (2, 4, "w"),
             (None, 9, "n"), (None, 8, "n"), (None, 8, "m")] * 3
@@ -134,6 +140,34 @@ def test_parse_mdy(spark):
     assert got == cases
 
 
+def test_mdy_texts_are_all_that_parse_to_the_date(spark):
+    texts = [f"{m}/{d}/{y}" for m in ("2", "02", "12") for d in ("3", "03", "29", "30") for y in ("0004", "2023", "2024")]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select("s", parse_mdy("s").alias("d")).where("d is not null")
+    found = df.select("d").distinct().select("d", F.explode(mdy_texts("d")).alias("s"))
+    assert sorted((r.d, r.s) for r in found.collect()) == sorted((r.d, r.s) for r in df.collect())
+
+
+def test_two_decimals_rounds_like_round(spark):
+    rng = random.Random(3)
+    values = [None, 0.0, -0.001, 0.005, -0.005, 1.005, 2.675, 1e6 + 0.005, 1e9, 1e300, float("nan"), float("-inf")]
+    values += [rng.randint(-10**6, 10**6) / 1000 for _ in range(2000)] + [rng.uniform(-1e8, 1e8) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    df = df.union(df.select(F.col("v").cast("float").cast("double")))
+    # As text, since -0.0 equals 0.0.
+    assert df.where(~two_decimals("v").cast("string").eqNullSafe(F.round("v", 2).cast("string"))).collect() == []
+
+
+def test_numbering_stores_only_the_columns_kept(spark, tmp_path):
+    df = spark.createDataFrame([(n, f"text {n % 10}") for n in range(100)], "k int, s string")
+    order = [F.col("s").asc(), F.col("k").desc()]
+    expected = {k: n for n, k in enumerate(sorted(range(100), key=lambda k: (k % 10, -k)), 1)}
+    for rows in (None, 100):
+        out = number_rows(df, order, "n", str(tmp_path / "stored"), split_ties=True, rows=rows, keep=["k"])
+        assert out.columns == ["k", "n"] and {r.k: r.n for r in out.collect()} == expected
+    stored = spark.read.parquet(str(tmp_path / "stored")).columns
+    assert "k" in stored and "s" not in stored and "_nr_salt" not in stored
+
+
 def test_exact_avg_keeps_precision(spark):
     df = spark.createDataFrame([(686940, 128), (1, 3)], "cents long, n long")
     got = [r.a for r in df.select(exact_avg((F.col("cents") / 100).cast("decimal(18,2)"), "n").alias("a"))

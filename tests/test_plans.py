@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snowcart import catalog
 from snowcart.operators import number_rows, rank_desc
 from snowcart.plans import insights, marts
-from snowcart.plans.warehouse import lookup_values, resolvable_sales
+from snowcart.plans.warehouse import build_product_dim, lookup_values, resolvable_sales
 from snowcart.sources.staging import read_staging_parquet
 
 
@@ -44,6 +44,14 @@ def test_warehouse_and_marts_stay_in_the_jvm(spark, data_root):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_sale_dates_are_looked_up_instead_of_parsed(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    wh = catalog._ctx(spark, data_dir).warehouse
+    staging = read_staging_parquet(spark, f"{data_dir}/mock_data.parquet")
+    for df in (resolvable_sales(staging, wh), build_product_dim(staging, wh)):
+        assert "M/d/yyyy" not in _plan(df) and "RLIKE" not in _plan(df)
+
+
 def test_scans_prune_columns(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     staging = read_staging_parquet(spark, f"{data_dir}/mock_data.parquet")
