@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snowcart.functions import cents, exact_avg, parse_mdy, two_decimals
+from snowcart.functions import cents, exact_avg, exact_sum, parse_mdy, two_decimals
 from snowcart.operators import broadcast_if_small
 from snowcart.plans.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def fact_by(wh: Warehouse, *keys: str) -> DataFrame:
     return (wh.table("fact_sales").groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum("quantity").alias("units"),
-                 F.sum(cents("total_price")).alias("revenue"),
+                 exact_sum("total_price").alias("revenue"),
                  F.count("total_price").alias("priced")))
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snowcart.functions import exact_avg, mdy_texts, parse_mdy, two_decimals
+from snowcart.functions import cents, exact_avg, exact_sum, mdy_texts, parse_mdy, two_decimals
 from snowcart.operators import first_rows, number_rows, rank_desc, safe_corr
 from snowcart.plans.approx import frequent_items
 from snowcart.sources.tables import TableStore
@@ -157,6 +157,13 @@ def test_two_decimals_rounds_like_round(spark):
     assert df.where(~two_decimals("v").cast("string").eqNullSafe(F.round("v", 2).cast("string"))).collect() == []
 
 
+def test_exact_sum_equals_the_sum_of_decimals(spark):
+    df = spark.createDataFrame([(n % 3, None if n % 3 == 2 else n * 0.37 - 500) for n in range(3000)], "k int, v float")
+    both = df.groupBy("k").agg(exact_sum("v").alias("fast"), F.sum(cents("v")).alias("plain"))
+    assert both.schema["fast"].dataType == both.schema["plain"].dataType
+    assert both.where("fast <=> plain").count() == 3
+
+
 def test_numbering_stores_only_the_columns_kept(spark, tmp_path):
     df = spark.createDataFrame([(n, f"text {n % 10}") for n in range(100)], "k int, s string")
     order = [F.col("s").asc(), F.col("k").desc()]

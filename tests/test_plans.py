@@ -52,6 +52,12 @@ def test_sale_dates_are_looked_up_instead_of_parsed(spark, data_root):
         assert "M/d/yyyy" not in _plan(df) and "RLIKE" not in _plan(df)
 
 
+def test_supplier_mart_sums_per_supplier_before_the_shuffle(spark, data_root):
+    wh = catalog._ctx(spark, f"{data_root}/sf0.001").warehouse
+    keys = [line for line in _plan(marts.supplier_sales(wh)).splitlines() if "Aggregate(keys=[" in line]
+    assert keys and not any("product_id" in line.split("], functions")[0] for line in keys)
+
+
 def test_scans_prune_columns(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     staging = read_staging_parquet(spark, f"{data_dir}/mock_data.parquet")
